@@ -11,12 +11,18 @@ to one row per test.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with each task instead of importing it on executors,
+# so the tests run wherever Python workers start, with or without lendwise installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def chi2_upper_tail(x: float | None, dof: int | None) -> float | None:
     """P(X >= x) for X chi-square with ``dof`` degrees; 1 when ``x`` or ``dof`` is 0."""

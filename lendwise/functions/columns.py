@@ -60,24 +60,40 @@ def term_bucket(col: Column, splits: Sequence[float] = PRESET.term_splits) -> Co
     return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(out)
 
 
-def preset_fill_columns(preset: Preset = PRESET) -> dict[str, Column]:
-    """Filled, model-ready columns of the preset, keyed by output name."""
-    out: dict[str, Column] = {}
+def preset_fill_sql(preset: Preset = PRESET) -> dict[str, str]:
+    """SQL expressions of the preset fill, keyed by the column they replace.
+
+    Text NULLs get the preset level (no trimming or case change); credit history
+    and the three money measures become doubles; the term stays an integer.
+    The same text serves DataFrame code and the model's SQL transformer, so
+    training, batch scoring and streaming scoring clean rows identically.
+    """
+    out: dict[str, str] = {}
     for name, value in preset.text_fill.items():
-        out[name] = F.coalesce(F.col(name), F.lit(value))
-    out["credit_history"] = F.coalesce(F.col("credit_history").cast("double"),
-                                       F.lit(preset.credit_history_fill))
-    out["loan_amount_term"] = F.coalesce(F.col("loan_amount_term"), F.lit(preset.term_fill))
+        out[name] = f"coalesce({name}, '{value}')"
+    out["credit_history"] = f"coalesce(CAST(credit_history AS DOUBLE), {float(preset.credit_history_fill)!r})"
+    out["loan_amount_term"] = f"coalesce(loan_amount_term, {int(preset.term_fill)})"
     for name, value in preset.income_fill.items():
-        out[name] = F.coalesce(F.col(name).cast("double"), F.lit(float(value)))
+        out[name] = f"coalesce(CAST({name} AS DOUBLE), {float(value)!r})"
     return out
 
 
+def powered_sql(preset: Preset = PRESET) -> dict[str, str]:
+    """SQL of the power-transformed filled money measures; a negative base gives 0.0."""
+    filled = preset_fill_sql(preset)
+    return {f"{preset.power_prefix}{name}":
+            f"coalesce(nanvl(pow({filled[name]}, {float(preset.power_exponent)!r}), 0D), 0D)"
+            for name in preset.income_fill}
+
+
+def preset_fill_columns(preset: Preset = PRESET) -> dict[str, Column]:
+    """Filled, model-ready columns of the preset, keyed by output name."""
+    return {name: F.expr(sql) for name, sql in preset_fill_sql(preset).items()}
+
+
 def powered_columns(preset: Preset = PRESET) -> dict[str, Column]:
     """Power-transformed filled measures, named with the preset's prefix."""
-    filled = preset_fill_columns(preset)
-    return {f"{preset.power_prefix}{name}": power(filled[name], preset.power_exponent)
-            for name in preset.income_fill}
+    return {name: F.expr(sql) for name, sql in powered_sql(preset).items()}
 
 
 def session_zone(spark: SparkSession) -> str:

@@ -65,13 +65,33 @@ def full_grid(cells: DataFrame, label: str = LABEL, group_cols: Sequence[str] =
             .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint")))
 
 
-def chi_square_tests(cells: DataFrame, label: str = LABEL, group_cols: Sequence[str] = ()) -> DataFrame:
+def chi_square_tests(cells: DataFrame, label: str = LABEL, group_cols: Sequence[str] = (),
+                     features: Sequence[str] | None = None, groups: DataFrame | None = None) -> DataFrame:
     """Pearson chi-square test per feature (and group) from observed cells.
 
     Levels and outcomes without rows are dropped; empty cells count 0.  Returns
     ``(*group, feature, n, statistic, dof, p_value)``; a test left with a single
-    level or outcome is degenerate: statistic 0, dof 0, p_value 1.
+    level or outcome is degenerate: statistic 0, dof 0, p_value 1.  With
+    ``features`` (and ``groups``, one row per group) every feature of every
+    group gets a row, a test without rows counting as degenerate with n 0.
     """
+    tests = _chi_square_observed(cells, label, group_cols)
+    if features is None:
+        return tests
+    names = F.explode(F.array(*[F.lit(f) for f in features])).alias("feature")
+    if group_cols:
+        spine = groups.select(*group_cols, names)
+    else:
+        spine = cells.sparkSession.range(1).select(names)
+    keys = [*group_cols, "feature"]
+    return (join_null_safe(spine, tests, keys, "left")
+            .select(*keys, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+                    F.coalesce(F.col("statistic"), F.lit(0.0)).alias("statistic"),
+                    F.coalesce(F.col("dof"), F.lit(0)).cast("int").alias("dof"),
+                    F.coalesce(F.col("p_value"), F.lit(1.0)).alias("p_value")))
+
+
+def _chi_square_observed(cells: DataFrame, label: str, group_cols: Sequence[str]) -> DataFrame:
     keys = [*group_cols, "feature"]
     grid = full_grid(cells, label, group_cols)
     per_test = Window.partitionBy(*keys)
