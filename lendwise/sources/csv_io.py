@@ -1,51 +1,57 @@
 """Headed CSV export and import that round-trips every value.
 
-Text is always quoted and escaped, the empty string is written as ``""`` while
-NULL is written as nothing, and timestamps carry microseconds and a UTC offset,
-so reading a folder back with the table's schema gives the rows that were
-written.  Writers refuse an existing folder so an export never overwrites
-another one silently.
+The files follow the common convention that an unquoted empty field is NULL
+and a quoted empty field (``""``) is the empty string.  Leading and trailing
+blanks are kept, text with delimiters, quotes or line breaks is quoted (quotes
+doubled), and timestamps carry microseconds and a UTC offset, so reading a
+folder back with the table's schema gives exactly the rows that were written.
+Writers refuse an existing folder so an export never replaces another one.
+
+Reading uses multi-line parsing, so each part file is parsed by one task; a
+large export is therefore written as many part files, one per partition.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-_CSV_OPTIONS = {
+# Stands in for a quoted empty field while parsing; a NUL character never
+# occurs in the text this library writes out from tables of applications.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+_COMMON = {
     "header": "true",
-    "quoteAll": "true",
+    "quote": '"',
     "escape": '"',
-    "multiLine": "true",
-    "emptyValue": '""',
-    "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": _TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
-    "lineSep": "\n",
 }
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as headed CSV part files into ``path``; fail if it exists by default."""
-    df.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**_COMMON, nullValue="", emptyValue='""', lineSep="\n").csv(path)
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read a folder written by :func:`write_csv`.
 
-    With ``schema`` the types are applied as declared; without it every column is
-    read as text, named by the header line.  Types are never inferred.
+    With ``schema`` the types are applied as declared (never inferred);
+    without it every column is read as text, named by the header line.
     """
-    options = dict(_CSV_OPTIONS)
-    options["emptyValue"] = ""
-    options["mode"] = "FAILFAST"
-    reader = spark.read.options(**options)
+    reader = spark.read.options(**_COMMON, multiLine="true", nullValue="", emptyValue=_EMPTY_MARK,
+                                mode="FAILFAST")
     if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", "false")
-    return reader.csv(path)
+        reader = reader.schema(schema)
+    df = reader.csv(path)
+    fixes = {f.name: F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name))
+             for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.withColumns(fixes) if fixes else df
