@@ -107,7 +107,7 @@ def start_ingest(stream: DataFrame, clean_path: str, quarantine_path: str, check
 
 
 def start_intake_counts(stream: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None,
-                        max_delay_hours: float = 48.0, allowed_disorder_hours: int = 24) -> StreamingQuery:
+                        max_delay_hours: float = 48.0, allowed_disorder_hours: int = 168) -> StreamingQuery:
     """Daily counts per property area of rows received within ``max_delay_hours``.
 
     Rows and loans are counted once per UTC day and area through
