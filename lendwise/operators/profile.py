@@ -33,20 +33,28 @@ def schema_report(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def is_missing(col: Column, data_type: T.DataType) -> Column:
+    """NULL, or NaN for floating-point columns (text is never tested for NaN)."""
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        return col.isNull() | F.isnan(col)
+    return col.isNull()
+
+
 def missing_counts(df: DataFrame, cols: Sequence[str], stage: str | None = None,
                    filled: dict[str, Column] | None = None) -> DataFrame:
-    """NULL counts per column in one pass.
+    """Missing values (NULL, and NaN in floating-point columns) per column in one pass.
 
     Returns ``(stage, column_name, n_rows, n_missing)``.  When ``filled`` maps
     column names to filled expressions, a second stage ``filled`` is counted in
     the same pass (columns without an entry keep their raw count).
     """
     filled = filled or {}
+    types = {f.name: f.dataType for f in df.schema.fields}
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for c in cols:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"raw__{c}"))
+        aggs.append(F.count_if(is_missing(F.col(c), types[c])).alias(f"raw__{c}"))
         if filled:
-            aggs.append(F.count_if(filled.get(c, F.col(c)).isNull()).alias(f"filled__{c}"))
+            aggs.append(F.count_if(is_missing(filled.get(c, F.col(c)), types[c])).alias(f"filled__{c}"))
     wide = df.agg(*aggs)
     stages = [("raw" if stage is None else stage, "raw")]
     if filled:
