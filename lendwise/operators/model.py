@@ -88,35 +88,47 @@ class TuningResult:
 
 
 def tune(train: DataFrame, fold_col: str, labels: Sequence[str], preset: Preset = PRESET,
-         parallelism: int = 4) -> TuningResult:
+         parallelism: int = 8, concurrent_folds: int | None = None) -> TuningResult:
     """Mean ROC AUC over folds for each grid point.
 
     Per fold, the feature stages (indexers, selector) are fitted once on that
-    fold's training rows only, the encoded rows are cached, and the grid's
-    classifiers are fitted on them in parallel threads.  The scores of all
-    folds and grid points are then graded in one grouped AUC job.
+    fold's training rows only and the encoded rows are cached; up to
+    ``concurrent_folds`` folds (default: all) are prepared at once, which
+    bounds how many encoded copies are cached together.  The grid's
+    classifiers are then fitted on ``parallelism`` threads: on small inputs
+    concurrent jobs keep the cores busier than finer partitions would, and on
+    large inputs each fit's passes are spread over the input's own splits.
+    The scores of all folds and grid points are graded in one grouped AUC job.
     """
     points = grid(preset)
-    scored = []
-    cached = []
+    folds = list(range(preset.num_folds))
+    cached: list[DataFrame] = []
+
+    def prepare(k: int):
+        fit_rows = train.where(F.col(fold_col) != k)
+        held_out = train.where(F.col(fold_col) == k)
+        features = Pipeline(stages=feature_stages(labels, preset)).fit(fit_rows)
+        enc_fit = features.transform(fit_rows).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+        enc_out = features.transform(held_out).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+        return enc_fit, enc_out
+
     try:
-        for k in range(preset.num_folds):
-            fit_rows = train.where(F.col(fold_col) != k)
-            held_out = train.where(F.col(fold_col) == k)
-            features = Pipeline(stages=feature_stages(labels, preset)).fit(fit_rows)
-            enc_fit = features.transform(fit_rows).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-            enc_out = features.transform(held_out).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-            cached += [enc_fit, enc_out]
-
-            def fit_one(point, data=enc_fit):
-                return classifier(preset, *point).fit(data)
-
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                models = list(pool.map(fit_one, points))
-            for g, m in enumerate(models):
-                scored.append(m.transform(enc_out).select(
-                    F.lit(k).alias("fold"), F.lit(g).alias("point"),
-                    vector_to_array("rawPrediction")[1].alias("score"), "label"))
+        with ThreadPoolExecutor(max_workers=max(1, concurrent_folds or len(folds))) as pool:
+            encoded = list(pool.map(prepare, folds))
+        for pair in encoded:
+            cached.extend(pair)
+        tasks = [(k, g) for k in folds for g in range(len(points))]
+
+        def fit_one(task):
+            k, g = task
+            return classifier(preset, *points[g]).fit(encoded[k][0])
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            models = list(pool.map(fit_one, tasks))
+        scored = [m.transform(encoded[k][1]).select(
+            F.lit(k).alias("fold"), F.lit(g).alias("point"),
+            vector_to_array("rawPrediction")[1].alias("score"), "label")
+            for (k, g), m in zip(tasks, models)]
         union = scored[0]
         for s in scored[1:]:
             union = union.unionByName(s)

@@ -78,19 +78,25 @@ def reason_counts(df: DataFrame, levels: Mapping[str, Sequence[str]] = CANONICAL
 
 def level_audit(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]],
                 levels: Mapping[str, Sequence[str]] = CANONICAL_LEVELS) -> DataFrame:
-    """Every raw spelling per table and column, its canonical level and row count."""
+    """Every raw spelling per table and column, its canonical level and row count.
+
+    Raw values are counted first; the canonical spelling is then derived once
+    per distinct spelling rather than once per row.
+    """
     parts = []
     for name, df in tables.items():
         cols = [c for c in columns[name] if c in df.columns]
-        structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"),
-                            canonical_level(F.col(c), levels[c]).alias("canonical")) for c in cols]
+        structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in cols]
         parts.append(df.select(F.lit(name).alias("table_name"), F.explode(F.array(*structs)).alias("_a"))
                      .select("table_name", "_a.*"))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return (union.groupBy("table_name", "column_name", "raw_value", "canonical")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select("table_name", "column_name", "raw_value", "canonical",
-                    F.coalesce(F.col("raw_value") == F.col("canonical"), F.lit(False)).alias("exact_match"),
-                    F.col("n").cast("bigint").alias("n")))
+    counts = union.groupBy("table_name", "column_name", "raw_value").agg(F.count(F.lit(1)).alias("n"))
+    canonical = F.lit(None).cast("string")
+    for c in sorted({c for cols in columns.values() for c in cols}):
+        canonical = F.when(F.col("column_name") == F.lit(c), canonical_level(F.col("raw_value"), levels[c])) \
+            .otherwise(canonical)
+    return counts.select("table_name", "column_name", "raw_value", canonical.alias("canonical"),
+                         F.coalesce(F.col("raw_value") == canonical, F.lit(False)).alias("exact_match"),
+                         F.col("n").cast("bigint").alias("n"))

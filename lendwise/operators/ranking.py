@@ -80,10 +80,18 @@ def exact_percentiles(df: DataFrame, value_col: str, probs: Sequence[float],
     ``p * (n - 1)`` counted from 0.  Returns one row per group (groups with no
     value are absent) with ``n`` and one double column per probability.
     """
-    group_cols = list(group_cols)
-    names = list(names) if names else [f"p{int(round(p * 100))}" for p in probs]
     counts = (df.where(F.col(value_col).isNotNull())
               .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_cnt")))
+    return percentiles_from_counts(counts, value_col, "_cnt", probs, group_cols, names, n_buckets)
+
+
+def percentiles_from_counts(counts: DataFrame, value_col: str, count_col: str, probs: Sequence[float],
+                            group_cols: Sequence[str] = (), names: Sequence[str] | None = None,
+                            n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """:func:`exact_percentiles` from a table of distinct non-NULL values and their counts."""
+    group_cols = list(group_cols)
+    names = list(names) if names else [f"p{int(round(p * 100))}" for p in probs]
+    counts = counts.select(*group_cols, value_col, F.col(count_col).alias("_cnt"))
     ranked = weights_before(counts, group_cols, value_col, ["_cnt"], n_buckets)
     n = F.col("_cnt_group")
     before = F.col("_cnt_before")

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwise.operators.ranking import exact_percentiles
+from lendwise.operators.ranking import exact_percentiles, percentiles_from_counts
 
 
 def _pairs(cols: Sequence[str], ordered: bool) -> list[tuple[str, str]]:
@@ -81,10 +81,15 @@ def approx_frequent_values(df: DataFrame, cols: Sequence[str], support: float =
 
 
 def exact_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
-    """Tukey fences from exact quartiles and the exact count of values outside them."""
-    long = _measures_long(df, cols)
-    quart = exact_percentiles(long, "value", [0.25, 0.75], ["column_name"], ["q1", "q3"])
-    return _fences(long, quart, cols, k)
+    """Tukey fences from exact quartiles and the exact count of values outside them.
+
+    Both steps read one table of distinct values with their counts, so the
+    rows are scanned and shuffled once.
+    """
+    counts = (_measures_long(df, cols).where(F.col("value").isNotNull())
+              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    quart = percentiles_from_counts(counts, "value", "n", [0.25, 0.75], ["column_name"], ["q1", "q3"])
+    return _fences(counts, quart, cols, k)
 
 
 def approx_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5, accuracy: int = 10000) -> DataFrame:
@@ -94,19 +99,21 @@ def approx_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5, accuracy:
              .agg(F.percentile_approx(F.col("value"), [0.25, 0.75], accuracy).alias("_q"))
              .select("column_name", F.col("_q")[0].cast("double").alias("q1"),
                      F.col("_q")[1].cast("double").alias("q3")))
-    return _fences(long, quart, cols, k)
+    return _fences(long.withColumn("n", F.lit(1)), quart, cols, k)
 
 
-def _fences(long: DataFrame, quart: DataFrame, cols: Sequence[str], k: float) -> DataFrame:
+def _fences(counts: DataFrame, quart: DataFrame, cols: Sequence[str], k: float) -> DataFrame:
+    """Fences from quartiles; outliers summed from ``(column_name, value, n)`` rows."""
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select("column_name", "q1", "q3", (F.col("q1") - F.lit(k) * iqr).alias("low"),
                           (F.col("q3") + F.lit(k) * iqr).alias("high"))
-    spine = long.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    spine = counts.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     fences = spine.join(fences, "column_name", "left")
     x = F.col("value").cast("double")
-    outliers = (long.join(F.broadcast(fences), "column_name")
+    outliers = (counts.join(F.broadcast(fences), "column_name")
                 .groupBy("column_name")
-                .agg(F.count_if((x < F.col("low")) | (x > F.col("high"))).alias("n_outliers")))
+                .agg(F.sum(F.when((x < F.col("low")) | (x > F.col("high")), F.col("n")).otherwise(0))
+                     .alias("n_outliers")))
     return (fences.join(outliers, "column_name", "left")
             .select("column_name", "q1", "q3", "low", "high",
                     F.coalesce(F.col("n_outliers"), F.lit(0)).cast("bigint").alias("n_outliers")))

@@ -53,9 +53,10 @@ def _changed(col: str) -> Column:
 def version_changes(df: DataFrame, key: str, version_col: str, watched: Sequence[str]) -> DataFrame:
     """Keys with at least two distinct versions, their span and which watched columns changed.
 
-    Versions are distinct ``(key, version_col)`` rows; exact repeats do not count.
+    Versions are distinct rows; ``(key, version_col)`` fixes a row, so only the
+    watched columns are carried into the (hash-aggregated) deduplication.
     """
-    versions = df.dropDuplicates([key, version_col])
+    versions = df.select(key, version_col, *watched).distinct()
     stats = versions.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.min(version_col).alias(f"first_{version_col}"),
@@ -67,7 +68,7 @@ def version_changes(df: DataFrame, key: str, version_col: str, watched: Sequence
 def status_changes(df: DataFrame, key: str, order_col: str, status_col: str) -> DataFrame:
     """Per key, the number of consecutive distinct rows (in ``order_col`` order)
     whose status differs, with first and final status; keys with a change only."""
-    rows = df.dropDuplicates([key, order_col])
+    rows = df.select(key, order_col, status_col).distinct()
     w = Window.partitionBy(key).orderBy(order_col)
     flagged = rows.select(key, order_col, status_col,
                           (~F.lag(status_col).over(w).eqNullSafe(F.col(status_col))

@@ -164,7 +164,7 @@ def run_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def run_modelling_job(spark: SparkSession, data_dir: str, run_dir: str, csv_path: str | None = None,
-                      preset: Preset = PRESET, parallelism: int = 4) -> dict:
+                      preset: Preset = PRESET, parallelism: int = 8) -> dict:
     """Clean, tune, refit, grade, save and score; returns a report of what it did.
 
     Writes under ``run_dir``: ``model`` (the fitted pipeline), ``grid_metrics``,

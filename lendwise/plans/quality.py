@@ -34,14 +34,18 @@ def category_level_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.level_audit(tables, columns, CANONICAL_LEVELS)
 
 
-def _distinct_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    # loan_id and received_at fix the whole row, so they identify exact repeats.
-    return read_table(spark, data_dir, "loan_applications").dropDuplicates(["loan_id", "received_at"])
+RULE_COLUMNS = ["loan_id", "received_at", *TEXT_CATEGORIES, LABEL, "applicant_income", "coapplicant_income",
+                "loan_amount", "loan_amount_term", "credit_history"]
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct labelled rows breaking each validation rule."""
-    return quality.reason_counts(_distinct_applications(spark, data_dir))
+    """Distinct labelled rows breaking each validation rule.
+
+    loan_id and received_at fix the whole row, so they identify exact repeats;
+    only the columns the rules read are hashed and shuffled to drop them.
+    """
+    rows = read_table(spark, data_dir, "loan_applications").select(*RULE_COLUMNS)
+    return quality.reason_counts(rows.distinct())
 
 
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +62,7 @@ def ingest(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path
     ``received_at``) all stay.  Both tables are replaced, so a rerun on the same
     input leaves them unchanged.  Returns the counts read, kept and rejected.
     """
-    distinct = raw.dropDuplicates(["loan_id", "received_at"])
+    distinct = raw.distinct()
     tagged = distinct.withColumn("reject_reason", quality.reject_reasons(distinct))
     tagged = tagged.persist()
     try:

@@ -49,7 +49,7 @@ def model_roundtrip_scores(spark: SparkSession, data_dir: str, model_path: str |
     copy_path = workspace.fresh_path(spark, "model_roundtrip")
     in_memory.write().save(copy_path)
     reloaded = PipelineModel.load(copy_path)
-    rows = read_table(spark, data_dir, "score_requests").dropDuplicates(["loan_id", "received_at"])
+    rows = read_table(spark, data_dir, "score_requests").distinct()
     before = model.score(in_memory, rows, rows.columns).withColumnRenamed(
         "probability_y", "probability_before").drop("loan_status")
     after = model.score(reloaded, before, ["loan_id", "received_at", "probability_before"])

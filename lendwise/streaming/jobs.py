@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendwise.functions.columns import hours_between
+from lendwise.functions.columns import bounded_broadcast, hours_between
 from lendwise.operators import independence, model, quality
 from lendwise.operators.merge import merge_latest
 from lendwise.spec import TESTED_LEVELS
@@ -46,10 +46,11 @@ def start_missing_audit(stream: DataFrame, out_path: str, checkpoint: str,
 
 
 def start_approval_rate_by_branch(stream: DataFrame, branches: DataFrame, out_path: str, checkpoint: str,
-                                  trigger: dict | None = None) -> StreamingQuery:
+                                  trigger: dict | None = None, max_branches: int = 100_000) -> StreamingQuery:
     """Running approval rate per branch over distinct rows (exact repeats dropped in state)."""
     distinct = stream.dropDuplicates(KEY)
-    joined = distinct.join(F.broadcast(branches.select("branch_id", "channel")), "branch_id", "left")
+    small = bounded_broadcast(branches.select("branch_id", "channel"), max_branches)
+    joined = distinct.join(small, "branch_id", "left")
     counts = joined.groupBy("branch_id", "channel").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("loan_status").isin("Y", "N")).alias("n_labelled"),
