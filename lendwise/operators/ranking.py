@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions.columns import join_null_safe
+from lendwise.workspace import materialize
 
 DEFAULT_BUCKETS = 256
 
@@ -35,17 +36,22 @@ def weights_before(counts: DataFrame, group_cols: Sequence[str], value_col: str,
     ``<w>_group`` (group total) for each weight column.
 
     ``counts`` must already hold one row per ``(group, value)``; ``value_col``
-    must be orderable and non-NULL.
+    must be orderable and non-NULL.  It is materialised once (it is read by
+    the cut points, the bucket totals and the final pass).
     """
     group_cols = list(group_cols)
+    counts = materialize(counts)
     original = counts.columns
-    if not group_cols:
+    single = not group_cols
+    if single:
         counts = counts.withColumn("_all", F.lit(0))
         group_cols = ["_all"]
     probs = [i / n_buckets for i in range(1, n_buckets)]
     cuts = counts.groupBy(*group_cols).agg(
         F.percentile_approx(F.col(value_col), probs, 4 * n_buckets).alias("_cuts"))
-    bucketed = join_null_safe(counts, cuts, group_cols, "inner")
+    # One row without groups: broadcast it, or the constant join key would meet in one task.
+    # With groups the table has one row per group, and adaptive execution sizes the join.
+    bucketed = join_null_safe(counts, F.broadcast(cuts) if single else cuts, group_cols, "inner")
     bucketed = bucketed.withColumn(
         "_bucket", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(value_col)))).drop("_cuts")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.operators.ranking import exact_percentiles, percentiles_from_counts
+from lendwise.workspace import materialize
 
 
 def _pairs(cols: Sequence[str], ordered: bool) -> list[tuple[str, str]]:
@@ -59,13 +60,15 @@ def _measures_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def frequent_values(df: DataFrame, cols: Sequence[str], support: float = 0.5) -> DataFrame:
-    """Exact heavy hitters: values whose count exceeds ``support`` x all rows (NULL rows included)."""
-    counts = (_measures_long(df, cols).groupBy("column_name", "value")
-              .agg(F.count(F.lit(1)).alias("n")))
-    totals = counts.groupBy("column_name").agg(F.sum("n").alias("_rows"))
-    return (counts.where(F.col("value").isNotNull())
-            .join(F.broadcast(totals), "column_name")
-            .where(F.col("n") > F.lit(support) * F.col("_rows"))
+    """Exact heavy hitters: values whose count exceeds ``support`` x all rows (NULL rows included).
+
+    The row count is one cheap count; the value counts are one map-side
+    combined aggregation.
+    """
+    threshold = float(support) * df.count()
+    counts = (_measures_long(df, cols).where(F.col("value").isNotNull())
+              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    return (counts.where(F.col("n") > F.lit(threshold))
             .select("column_name", "value", F.col("n").cast("bigint").alias("n")))
 
 
@@ -86,8 +89,8 @@ def exact_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFram
     Both steps read one table of distinct values with their counts, so the
     rows are scanned and shuffled once.
     """
-    counts = (_measures_long(df, cols).where(F.col("value").isNotNull())
-              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    counts = materialize(_measures_long(df, cols).where(F.col("value").isNotNull())
+                         .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
     quart = percentiles_from_counts(counts, "value", "n", [0.25, 0.75], ["column_name"], ["q1", "q3"])
     return _fences(counts, quart, cols, k)
 

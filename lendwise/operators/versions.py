@@ -11,6 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendwise.functions.columns import bounded_broadcast
+from lendwise.workspace import materialize
+
 
 def latest_by_key(df: DataFrame, key: str | Sequence[str], version_col: str,
                   extra: Mapping[str, Column] | None = None) -> DataFrame:
@@ -65,16 +68,42 @@ def version_changes(df: DataFrame, key: str, version_col: str, watched: Sequence
     return stats.where(F.col("n_versions") >= 2)
 
 
-def status_changes(df: DataFrame, key: str, order_col: str, status_col: str) -> DataFrame:
+def status_changes(df: DataFrame, key: str, order_col: str, status_col: str,
+                   heavy_rows: int = 1_000_000, n_ranges: int = 64) -> DataFrame:
     """Per key, the number of consecutive distinct rows (in ``order_col`` order)
-    whose status differs, with first and final status; keys with a change only."""
-    rows = df.select(key, order_col, status_col).distinct()
-    w = Window.partitionBy(key).orderBy(order_col)
-    flagged = rows.select(key, order_col, status_col,
-                          (~F.lag(status_col).over(w).eqNullSafe(F.col(status_col))
-                           & F.lag(order_col).over(w).isNotNull()).cast("int").alias("_chg"))
-    return (flagged.groupBy(key).agg(
-        F.min_by(status_col, order_col).alias("first_status"),
-        F.max_by(status_col, order_col).alias("final_status"),
-        F.sum("_chg").cast("int").alias("n_changes"))
+    whose status differs, with first and final status; keys with a change only.
+
+    Each key's rows are ordered in a window.  A key with more than
+    ``heavy_rows`` rows is first cut into ``n_ranges`` ranges of
+    ``order_col`` at approximate quantiles, so its rows are ordered by many
+    tasks; the ranges are then stitched together by comparing each range's
+    first status with the previous range's last one (at most ``n_ranges``
+    rows per key).
+    """
+    rows = materialize(df.select(key, order_col, status_col).distinct())
+    t = F.unix_micros(F.col(order_col)).cast("double")
+    heavy = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(heavy_rows))
+    probs = [i / n_ranges for i in range(1, n_ranges)]
+    cuts = (rows.join(heavy.select(key), key, "left_semi").groupBy(key)
+            .agg(F.percentile_approx(t, probs, 4 * n_ranges).alias("_cuts")))
+    ranged = (rows.join(bounded_broadcast(cuts, 100_000), key, "left")
+              .withColumn("_range", F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c < t)), F.lit(0)))
+              .drop("_cuts"))
+    in_range = Window.partitionBy(key, "_range").orderBy(order_col)
+    flagged = ranged.select(key, "_range", order_col, status_col,
+                            (~F.lag(status_col).over(in_range).eqNullSafe(F.col(status_col))
+                             & F.lag(order_col).over(in_range).isNotNull()).cast("int").alias("_chg"))
+    per_range = flagged.groupBy(key, "_range").agg(
+        F.sum("_chg").alias("_inner"),
+        F.min_by(status_col, order_col).alias("_first"),
+        F.max_by(status_col, order_col).alias("_last"))
+    across = Window.partitionBy(key).orderBy("_range")
+    stitched = per_range.select(
+        key, "_range", "_inner", "_first", "_last",
+        F.when(F.lag("_range").over(across).isNotNull()
+               & ~F.lag("_last").over(across).eqNullSafe(F.col("_first")), 1).otherwise(0).alias("_edge"))
+    return (stitched.groupBy(key).agg(
+        F.min_by("_first", "_range").alias("first_status"),
+        F.max_by("_last", "_range").alias("final_status"),
+        (F.sum("_inner") + F.sum("_edge")).cast("int").alias("n_changes"))
         .where(F.col("n_changes") >= 1))

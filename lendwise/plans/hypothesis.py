@@ -10,6 +10,7 @@ from lendwise.functions.columns import term_bucket, utc_month
 from lendwise.operators import cleaning, independence, statistics
 from lendwise.operators.ranking import roc_auc
 from lendwise.sources.tables import read_table
+from lendwise.workspace import materialize
 from lendwise.spec import LABEL, MEASURES, OUTCOMES, PRESET, TESTED_LEVELS
 
 TESTED_FEATURES = list(TESTED_LEVELS)
@@ -32,14 +33,14 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome-by-level counts behind the seven tests, empty cells as 0."""
-    cells = independence.outcome_level_counts(_applications(spark, data_dir), TESTED_LEVELS)
-    return independence.full_grid(cells, outcomes=OUTCOMES).select("feature", "level", LABEL, "n")
+    table = independence.outcome_table(_applications(spark, data_dir), TESTED_LEVELS)
+    return independence.contingency_long(table)
 
 
 def independence_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hypothesis job: Pearson chi-square test of each attribute against the outcome."""
-    cells = independence.outcome_level_counts(_applications(spark, data_dir), TESTED_LEVELS)
-    return independence.chi_square_tests(cells, features=TESTED_FEATURES)
+    table = independence.outcome_table(_applications(spark, data_dir), TESTED_LEVELS)
+    return independence.chi_square_tests(table, features=TESTED_FEATURES)
 
 
 def feature_verdicts(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
@@ -52,9 +53,9 @@ def independence_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The independence tests repeated within each property area."""
     df = _applications(spark, data_dir).where(F.col("property_area").isNotNull())
     levels = {f: lv for f, lv in TESTED_LEVELS.items() if f != "property_area"}
-    cells = independence.outcome_level_counts(df, levels, group_cols=["property_area"])
+    table = independence.outcome_table(df, levels, group_cols=["property_area"])
     groups = df.select("property_area").distinct()
-    return independence.chi_square_tests(cells, group_cols=["property_area"], features=list(levels),
+    return independence.chi_square_tests(table, group_cols=["property_area"], features=list(levels),
                                          groups=groups)
 
 
@@ -69,8 +70,8 @@ def chi_select_ranking(spark: SparkSession, data_dir: str, k: int = PRESET.selec
     """Rank the eight model candidates by chi-square p-value on filled rows; mark the top ``k``."""
     cleaned = cleaning.clean(_labelled(spark, data_dir)).withColumn(
         "term_bucket", term_bucket(F.col("loan_amount_term")))
-    cells = independence.outcome_level_counts(cleaned, {f: None for f in SELECTOR_CANDIDATES})
-    tests = independence.chi_square_tests(cells, features=SELECTOR_CANDIDATES)
+    table = independence.outcome_table(cleaned, {f: None for f in SELECTOR_CANDIDATES})
+    tests = independence.chi_square_tests(table, features=SELECTOR_CANDIDATES)
     order = F.create_map(*[x for i, f in enumerate(SELECTOR_CANDIDATES) for x in (F.lit(f), F.lit(i))])
     p_rank = F.when(F.col("p_value") < F.lit(tie_below), F.lit(0.0)).otherwise(F.col("p_value"))
     ranked = tests.withColumn("rank", F.row_number().over(
@@ -88,19 +89,26 @@ def approval_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approval_rate_by_income_bin(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
-    """Approval rate over ``bins`` equal-width bins of each measure."""
+    """Approval rate over ``bins`` equal-width bins of each measure.
+
+    Rows collapse to distinct values with their counts first; that table is
+    materialised once and gives both the ranges and the binned counts.
+    """
     df = _labelled(spark, data_dir)
     structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in MEASURES]
-    long = (df.select(F.col(LABEL), F.explode(F.array(*structs)).alias("_m"))
-            .select("_m.column_name", "_m.x", LABEL).where(F.col("x").isNotNull()))
-    bounds = long.groupBy("column_name").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
+    values = materialize(
+        df.select(F.col(LABEL), F.explode(F.array(*structs)).alias("_m"))
+        .select("_m.column_name", "_m.x", LABEL).where(F.col("x").isNotNull())
+        .groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("_n"),
+                                         F.count_if(F.col(LABEL) == "Y").alias("_y")))
+    bounds = values.groupBy("column_name").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     width = F.col("hi") - F.col("lo")
     raw_bin = F.floor(F.lit(float(bins)) * (F.col("x") - F.col("lo")) / width).cast("int") + 1
-    binned = long.join(F.broadcast(bounds), "column_name").select(
-        "column_name", LABEL, "lo", "hi",
+    binned = values.join(F.broadcast(bounds), "column_name").select(
+        "column_name", "_n", "_y", "lo", "hi",
         F.when(width == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).alias("bin"))
     counts = binned.groupBy("column_name", "bin", "lo", "hi").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == "Y").alias("n_approved"))
+        F.sum("_n").alias("n"), F.sum("_y").alias("n_approved"))
     step = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     return counts.select(
         "column_name", F.col("bin").cast("int").alias("bin"),

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lendwise import workspace
 from lendwise.functions.columns import hours_between
 from lendwise.operators import versions
-from lendwise.operators.ranking import exact_percentiles
+from lendwise.operators.ranking import percentiles_from_counts
 from lendwise.sources.csv_io import read_csv, write_csv
 from lendwise.sources.tables import read_table
+from lendwise.workspace import materialize
 
 
 def current_decisions(outcomes: DataFrame) -> DataFrame:
@@ -45,16 +46,22 @@ def outcome_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decision_lag_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours from first submission to current decision, per decision source."""
+    """Hours from first submission to current decision, per decision source.
+
+    Lags collapse to distinct values with counts once; count, mean, maximum
+    and the exact median all come from that table.
+    """
     current = current_decisions(read_table(spark, data_dir, "loan_outcomes"))
     first_submitted = (read_table(spark, data_dir, "score_requests")
                        .groupBy("loan_id").agg(F.min("submitted_at").alias("submitted_at")))
     lags = current.join(first_submitted, "loan_id").select(
         "decision_source", hours_between(F.col("decided_at"), F.col("submitted_at")).alias("lag_hours"))
-    stats = lags.groupBy("decision_source").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("lag_hours").alias("mean_lag_hours"),
+    counts = materialize(lags.groupBy("decision_source", "lag_hours").agg(F.count(F.lit(1)).alias("_c")))
+    stats = counts.groupBy("decision_source").agg(
+        F.sum("_c").cast("bigint").alias("n"),
+        (F.sum(F.col("lag_hours") * F.col("_c")) / F.sum("_c")).alias("mean_lag_hours"),
         F.max("lag_hours").alias("max_lag_hours"))
-    median = exact_percentiles(lags, "lag_hours", [0.5], ["decision_source"], ["median_lag_hours"])
+    median = percentiles_from_counts(counts, "lag_hours", "_c", [0.5], ["decision_source"], ["median_lag_hours"])
     return (stats.join(median.drop("n"), "decision_source", "left")
             .select("decision_source", "n", "mean_lag_hours", "median_lag_hours", "max_lag_hours"))
 

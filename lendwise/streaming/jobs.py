@@ -70,8 +70,8 @@ def start_approval_rate_by_branch(stream: DataFrame, branches: DataFrame, out_pa
 def start_independence_cells(stream: DataFrame, out_path: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Running outcome-by-level counts of the seven tested attributes (every row counted)."""
-    cells = independence.outcome_level_counts(stream, TESTED_LEVELS)
-    return (_writer(cells, checkpoint, trigger, "complete")
+    table = independence.outcome_table(stream, TESTED_LEVELS)
+    return (_writer(table, checkpoint, trigger, "complete")
             .foreachBatch(_overwrite_whole(out_path)).start())
 
 

@@ -12,7 +12,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -48,3 +48,15 @@ def stable_path(spark: SparkSession, job: str, *inputs: str) -> str:
     """A path fixed by the job name and its inputs, so a rerun replaces its own output."""
     digest = hashlib.sha256("\x1f".join(inputs).encode("utf-8")).hexdigest()[:16]
     return f"{work_root(spark)}/lendwise/{job}/{digest}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
+
+    Used for intermediate tables that a plan reads several times (for example
+    a table of distinct values joined back to itself), so the input behind
+    them is scanned and shuffled once, and a lost executor recomputes nothing
+    upstream of the checkpoint.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -35,9 +35,8 @@ def test_approx_frequent_values_never_miss(spark):
 
 def test_contingency_fills_empty_cells_and_drops_null_level(spark):
     df = spark.createDataFrame([("Y", "a"), ("Y", "b"), ("N", "a"), ("N", None)], "loan_status string, f string")
-    cells = independence.outcome_level_counts(df, {"f": None})
-    grid = {(r["level"], r["loan_status"]): r["n"]
-            for r in independence.full_grid(cells, outcomes=["Y", "N"]).collect()}
+    table = independence.outcome_table(df, {"f": None})
+    grid = {(r["level"], r["loan_status"]): r["n"] for r in independence.contingency_long(table).collect()}
     assert grid == {("a", "Y"): 1, ("a", "N"): 1, ("b", "Y"): 1, ("b", "N"): 0}
 
 
@@ -49,12 +48,8 @@ def test_correlation_of_constant_column_is_null(spark):
 
 
 def _cells(spark, table):
-    rows = []
-    for li, level in enumerate("abcd"[:len(table[0])]):
-        for oi, outcome in enumerate(["Y", "N"]):
-            if table[oi][li]:
-                rows.append(("f", level, outcome, table[oi][li]))
-    return spark.createDataFrame(rows, "feature string, level string, loan_status string, n bigint")
+    rows = [("f", level, table[0][li], table[1][li]) for li, level in enumerate("abcd"[:len(table[0])])]
+    return spark.createDataFrame(rows, "feature string, level string, n__Y bigint, n__N bigint")
 
 
 @pytest.mark.parametrize("table, stat, dof, p", [
@@ -62,6 +57,7 @@ def _cells(spark, table):
     ([[10, 20, 30], [30, 20, 10]], 20.0, 2, 4.539993e-5),
     ([[10, 20, 30, 40], [20, 20, 20, 40]], 5.333333, 3, 0.148954),
     ([[10], [30]], 0.0, 0, 1.0),
+    ([[10, 20], [0, 0]], 0.0, 0, 1.0),
 ])
 def test_chi_square_known_tables(spark, table, stat, dof, p):
     r = independence.chi_square_tests(_cells(spark, table)).first()

@@ -175,3 +175,23 @@ def test_csv_round_trip_keeps_every_value(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     with pytest.raises(Exception):
         write_csv(df, path)
+
+
+def test_status_changes_split_hot_key_matches_brute_force(spark):
+    from lendwise.operators.versions import status_changes
+    rnd = random.Random(11)
+    rows = []
+    for loan, n in [("hot", 500), ("b", 5), ("c", 1), ("d", 3)]:
+        for i in range(n):
+            rows.append((loan, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=7 * i), rnd.choice(["Y", "N"])))
+    rows += rows[:20]
+    df = spark.createDataFrame(rows, "loan_id string, decided_at timestamp, loan_status string")
+    got = {r["loan_id"]: tuple(r)[1:] for r in status_changes(df, "loan_id", "decided_at", "loan_status",
+                                                                heavy_rows=50, n_ranges=8).collect()}
+    expected = {}
+    for loan in {r[0] for r in rows}:
+        seq = [s for _, _, s in sorted({r for r in rows if r[0] == loan}, key=lambda r: r[1])]
+        changes = sum(1 for a, b in zip(seq, seq[1:]) if a != b)
+        if changes:
+            expected[loan] = (seq[0], seq[-1], changes)
+    assert got == expected

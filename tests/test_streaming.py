@@ -72,7 +72,7 @@ def test_ingest_restart(spark, apps):
 
 def test_independence_cells_restart(spark, apps):
     base = _run_in_two_stops(spark, apps, 3, lambda s, b, c: jobs.start_independence_cells(s, f"{b}/out", c))
-    expected = independence.outcome_level_counts(apps, TESTED_LEVELS)
+    expected = independence.outcome_table(apps, TESTED_LEVELS)
     assert_same_rows(spark.read.parquet(f"{base}/out").collect(), expected.collect())
 
 
