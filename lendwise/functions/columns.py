@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from lendwise.spec import LABEL, OUTCOMES, PRESET, Preset
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# The white-space characters trimmed from category text: blank, tab, line feed,
+# carriage return, vertical tab and form feed.
+_EDGE_SPACE = " \t\n\r\u000b\f"
 
 
 def strip_edges(col: Column) -> Column:
     """Remove surrounding white space (blanks, tabs, line breaks), keeping inner text."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.trim(col, F.lit(_EDGE_SPACE))
 
 
 def canonical_level(col: Column, levels: Sequence[str]) -> Column:
