@@ -18,7 +18,8 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import (Bucketizer, IndexToString, SQLTransformer, StringIndexer,
-                                StringIndexerModel, UnivariateFeatureSelector, VectorAssembler)
+                                StringIndexerModel, UnivariateFeatureSelector, UnivariateFeatureSelectorModel,
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -175,3 +176,19 @@ def chosen_params(model: PipelineModel) -> tuple[float, float]:
         if isinstance(stage, LogisticRegressionModel):
             return stage.getRegParam(), stage.getElasticNetParam()
     raise ValueError("pipeline has no logistic regression")
+
+
+def coefficients_by_input(model_: PipelineModel) -> list[tuple[str, float]]:
+    """The classifier's intercept and coefficients named by model input.
+
+    The selector keeps candidates in input order (its ``selectedFeatures`` are
+    ranked, the output vector is not), so the names are the kept candidates in
+    candidate order followed by the two income inputs.
+    """
+    selector = next(s for s in model_.stages if isinstance(s, UnivariateFeatureSelectorModel))
+    classifier_ = next(s for s in model_.stages if isinstance(s, LogisticRegressionModel))
+    kept = [CANDIDATE_NAMES[i] for i in sorted(selector.selectedFeatures)]
+    names = kept + INCOME_INPUTS
+    values = [("intercept", float(classifier_.intercept))]
+    values += [(n, float(c)) for n, c in zip(names, classifier_.coefficients.toArray())]
+    return values

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendwise.functions.columns import bounded_broadcast, join_null_safe, utc_date
+from lendwise.functions.columns import bounded_broadcast, join_null_safe, utc_date, utc_month
 from lendwise.sources.tables import read_table
 from lendwise.spec import LABEL
 
@@ -77,3 +77,21 @@ def daily_intake_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.groupBy("day", "channel").agg(
         F.count_distinct("loan_id").cast("bigint").alias("n_loans"),
         F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+
+
+def approval_rate_by_channel_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly labelled volume and approval rate per channel, to watch channel mix drift.
+
+    Months are UTC months of submission; rows whose branch is NULL or unknown
+    form the NULL channel.  Repeats are counted as stored.
+    """
+    apps = read_table(spark, data_dir, "loan_applications").select("branch_id", "submitted_at", LABEL)
+    per_branch = apps.groupBy("branch_id", utc_month(F.col("submitted_at"), spark).alias("month")).agg(
+        F.count_if(F.col(LABEL).isin("Y", "N")).alias("n_labelled"),
+        F.count_if(F.col(LABEL) == "Y").alias("n_approved"))
+    branches = _branches(spark, data_dir).select("branch_id", "channel")
+    per_channel = per_branch.join(branches, "branch_id", "left").groupBy("month", "channel").agg(
+        F.sum("n_labelled").cast("bigint").alias("n_labelled"), F.sum("n_approved").cast("bigint").alias("n_approved"))
+    return per_channel.select("month", "channel", "n_labelled", "n_approved",
+                              F.when(F.col("n_labelled") > 0, F.col("n_approved") / F.col("n_labelled"))
+                              .alias("approval_rate"))

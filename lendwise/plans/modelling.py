@@ -9,6 +9,7 @@ reporting jobs load what it saved instead of refitting.
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -246,3 +247,15 @@ def best_model_params(spark: SparkSession, data_dir: str) -> DataFrame:
     reg, enet = model.chosen_params(PipelineModel.load(f"{run_dir}/model"))
     return spark.read.parquet(f"{run_dir}/holdout").select(
         F.lit(reg).alias("reg_param"), F.lit(enet).alias("elastic_net_param"))
+
+
+def model_coefficients_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned model's coefficients by input name, with odds ratios.
+
+    Coefficients are on the inputs' own scale and describe the log odds of the
+    rarer outcome (class 1); an input the selector dropped is not listed.
+    """
+    fitted = PipelineModel.load(f"{ensure_run(spark, data_dir)}/model")
+    rows = [(name, value, None if name == "intercept" else math.exp(value))
+            for name, value in model.coefficients_by_input(fitted)]
+    return spark.createDataFrame(rows, "feature string, coefficient double, odds_ratio double")

@@ -17,6 +17,7 @@ from lendwise.plans.outcomes import current_decisions
 from lendwise.sources.csv_io import read_csv, write_csv
 from lendwise.sources.tables import read_table
 from lendwise.spec import LOAN_APPLICATIONS_SCHEMA, OUTCOMES
+from lendwise.workspace import materialize
 
 
 def saved_model_path(spark: SparkSession, data_dir: str) -> str:
@@ -107,3 +108,28 @@ def csv_roundtrip_applications(spark: SparkSession, data_dir: str, out_path: str
     out_path = out_path or workspace.fresh_path(spark, "csv_roundtrip_applications")
     write_csv(read_table(spark, data_dir, "loan_applications"), out_path)
     return read_csv(spark, out_path, LOAN_APPLICATIONS_SCHEMA)
+
+
+def calibration_by_decile(spark: SparkSession, data_dir: str, n_bins: int = 10,
+                          accuracy: int = 10000) -> DataFrame:
+    """Calibration of the deployed model: predicted against observed approval per score decile.
+
+    Loans scored by the batch job that have a current decision are cut into
+    ``n_bins`` bins at approximate quantiles of ``probability_y`` (rank error
+    about 1/accuracy; ties stay in one bin).  Per bin: loans, mean predicted
+    probability of approval and observed approval rate.
+    """
+    joined = _predictions_with_outcomes(spark, data_dir).where(F.col("actual").isin(*OUTCOMES))
+    joined = materialize(joined.select("probability_y", "actual"))
+    probs = [i / n_bins for i in range(1, n_bins)]
+    # The n_bins - 1 cut points are a bounded summary; they come back as literals.
+    cuts = joined.agg(F.percentile_approx("probability_y", probs, accuracy)).first()[0] or []
+    edges = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
+    binned = joined.select(
+        (F.size(F.filter(edges, lambda c: c < F.col("probability_y"))) + 1).alias("bin"),
+        "probability_y", "actual")
+    return binned.groupBy("bin").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.avg("probability_y").alias("mean_probability_y"),
+        F.avg((F.col("actual") == "Y").cast("double")).alias("approval_rate")).withColumn(
+        "bin", F.col("bin").cast("int"))

@@ -109,3 +109,21 @@ def test_elastic_net_fit_meets_optimality_conditions(spark, small_dir):
             assert grad + reg * alpha * np.sign(ws) == pytest.approx(0.0, abs=1e-4)
         else:
             assert abs(grad) <= reg * alpha + 1e-4
+
+
+def test_coefficients_by_input_names_selected_candidates(fitted):
+    pipeline, _ = fitted
+    values = model.coefficients_by_input(pipeline)
+    names = [n for n, _ in values]
+    assert names[0] == "intercept" and names[-2:] == model.INCOME_INPUTS
+    assert len(names) == 1 + 7 + 2 and set(names[1:-2]) <= set(model.CANDIDATE_NAMES)
+    order = [model.CANDIDATE_NAMES.index(n) for n in names[1:-2]]
+    assert order == sorted(order)
+
+
+def test_calibration_bins_cover_every_decided_loan(spark, small_dir):
+    from lendwise.plans import scoring
+    bins = scoring.calibration_by_decile(spark, small_dir).collect()
+    joined = scoring._predictions_with_outcomes(spark, small_dir).where(F.col("actual").isin(*OUTCOMES)).count()
+    assert sum(r["n"] for r in bins) == joined
+    assert all(1 <= r["bin"] <= 10 and 0.0 <= r["approval_rate"] <= 1.0 for r in bins)
