@@ -3,6 +3,7 @@ monitoring against late decisions, and CSV round trips."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,24 +60,34 @@ def model_roundtrip_scores(spark: SparkSession, data_dir: str, model_path: str |
 
 
 def upsert_predictions(spark: SparkSession, data_dir: str, table_path: str | None = None,
-                       batch_unit: str = "month", model_path: str | None = None) -> DataFrame:
+                       batch_unit: str = "month", model_path: str | None = None,
+                       n_buckets: int = 16) -> DataFrame:
     """Score pending applications batch by batch and merge each batch into a
     prediction table keyed by loan_id; a later ``received_at`` wins.
 
     Batches are the rows received in one UTC ``day`` or ``month``; the final
     table does not depend on batch size or order, and replaying a batch
-    changes nothing.
+    changes nothing.  The table is split into ``n_buckets`` hash buckets of
+    loan_id and a merge rewrites only the buckets its batch touches, so size
+    the buckets to the table (a batch much larger than the bucket count
+    touches every bucket).
     """
     fitted = PipelineModel.load(model_path or saved_model_path(spark, data_dir))
     table_path = table_path or workspace.fresh_path(spark, "upsert_predictions")
     requests = read_table(spark, data_dir, "score_requests")
     day = utc_date(F.col("received_at"), spark)
     unit = F.trunc(day, "month") if batch_unit == "month" else day
-    tagged = requests.withColumn("_batch", unit)
-    for (batch,) in tagged.select("_batch").distinct().orderBy("_batch").collect():
-        rows = tagged.where(F.col("_batch") == F.lit(batch)).drop("_batch")
-        scored = model.score(fitted, rows, ["loan_id", "received_at"])
-        merge_latest(spark, table_path, scored, "loan_id", "received_at")
+    tagged = requests.withColumn("_batch", unit).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for (batch,) in tagged.select("_batch").distinct().orderBy("_batch").collect():
+            rows = tagged.where(F.col("_batch") == F.lit(batch)).drop("_batch")
+            scored = model.score(fitted, rows, ["loan_id", "received_at"]).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                merge_latest(spark, table_path, scored, "loan_id", "received_at", n_buckets=n_buckets)
+            finally:
+                scored.unpersist()
+    finally:
+        tagged.unpersist()
     return read_merged(spark, table_path).select("loan_id", "received_at", "loan_status", "probability_y")
 
 
