@@ -1,5 +1,5 @@
 """The modelling job and its parts: dictionaries, encoded rows, split and folds,
-reference fits, tuning, hold-out grading and the saved model.
+closed-form fits, tuning, hold-out grading and the saved model.
 
 The full job (``train_tune_score_job``) saves its model, tuning metrics and
 hold-out report under one run folder fixed by the input tables, so scoring and

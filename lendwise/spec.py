@@ -1,7 +1,7 @@
 """Table layouts and the modelling preset.
 
-The schemas are the contract with upstream systems: every reader applies them
-explicitly instead of inferring types.  The preset holds the fixed settings of the
+The schemas describe the tables upstream systems deliver: every reader applies
+them explicitly instead of inferring types.  The preset holds the fixed settings of the
 loan model (fill constants, power exponent, term splits, tuning grid); callers may
 build their own ``Preset`` for other tables.
 """

@@ -12,18 +12,18 @@ from importlib import resources
 _FOLDERS = ("lendwise.plans", "lendwise.streaming")
 
 
-def reference_sql(name: str) -> str:
+def job_sql(name: str) -> str:
     """The SQL text that states what job ``name`` returns."""
     for package in _FOLDERS:
         candidate = resources.files(package).joinpath("sql", f"{name}.sql")
         if candidate.is_file():
             return candidate.read_text(encoding="utf-8")
-    raise KeyError(f"no reference SQL for {name}")
+    raise KeyError(f"no SQL statement for {name}")
 
 
-def has_reference_sql(name: str) -> bool:
+def has_job_sql(name: str) -> bool:
     try:
-        reference_sql(name)
+        job_sql(name)
         return True
     except KeyError:
         return False

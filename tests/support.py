@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: find a job by name, run reference SQL in DuckDB,
+"""Helpers shared by the tests: find a job by name, run job SQL in DuckDB,
 and compare result sets as multisets with a float tolerance."""
 
 import datetime as dt

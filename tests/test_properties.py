@@ -91,6 +91,7 @@ APP_COLS = [f.name for f in LOAN_APPLICATIONS_SCHEMA.fields]
 
 
 def _app(loan_id, received, **kw):
+    # A made-up application row for the tests; keyword arguments override fields.
     base = dict(loan_id=loan_id, gender="Male", married="Yes", dependents="0", education="Graduate",
                 self_employed="No", applicant_income=4000, coapplicant_income=0, loan_amount=120,
                 loan_amount_term=360, credit_history=1, property_area="Urban", loan_status="Y", branch_id=1,
@@ -100,6 +101,7 @@ def _app(loan_id, received, **kw):
 
 
 def test_validation_rules_and_normalisation(spark):
+    # Made-up rows, each breaking one rule (or two), not real applications.
     t = dt.datetime(2024, 1, 2)
     rows = [
         _app("LP1", t, gender=" male "),
@@ -140,6 +142,7 @@ def test_ingest_rerun_leaves_tables_unchanged(spark, small_dir):
 
 
 def test_keyed_merge_is_order_free_and_idempotent(spark):
+    # Made-up predictions in three batches, with a repeat inside a batch.
     t = lambda d: dt.datetime(2024, 1, d)
     schema = "loan_id string, received_at timestamp, score double"
     b1 = spark.createDataFrame([("a", t(1), 0.1), ("b", t(1), 0.2), ("a", t(1), 0.1)], schema)
