@@ -127,3 +127,22 @@ def test_calibration_bins_cover_every_decided_loan(spark, small_dir):
     joined = scoring._predictions_with_outcomes(spark, small_dir).where(F.col("actual").isin(*OUTCOMES)).count()
     assert sum(r["n"] for r in bins) == joined
     assert all(1 <= r["bin"] <= 10 and 0.0 <= r["approval_rate"] <= 1.0 for r in bins)
+
+
+def test_streaming_scores_equal_batch_scores(spark, fitted, small_dir):
+    from lendwise.sources.tables import stream_folder
+    from lendwise.streaming import jobs
+    pipeline, _ = fitted
+    requests = read_table(spark, small_dir, "score_requests")
+    landing = fresh_path(spark, "test_score_landing")
+    requests.write.parquet(f"{landing}/a")
+    requests.limit(50).write.parquet(f"{landing}/b")
+    out = fresh_path(spark, "test_score_out")
+    query = jobs.start_scoring(stream_folder(spark, f"{landing}/*", SCORE_REQUESTS_SCHEMA, 1), pipeline,
+                               f"{out}/table", f"{out}/checkpoint")
+    jobs.await_completion(query)
+    streamed = {(r["loan_id"], r["received_at"]): (r["loan_status"], r["probability_y"])
+                for r in spark.read.parquet(f"{out}/table").collect()}
+    batch = model.score(pipeline, requests.distinct(), ["loan_id", "received_at"]).collect()
+    assert spark.read.parquet(f"{out}/table").count() == len(batch)
+    assert all(streamed[(r["loan_id"], r["received_at"])] == (r["loan_status"], r["probability_y"]) for r in batch)
