@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.spec import LABEL, OUTCOMES, PRESET, Preset
+from lendwise.spec import PRESET, Preset
 
 # The white-space characters trimmed from category text: blank, tab, line feed,
 # carriage return, vertical tab and form feed.
@@ -38,11 +38,6 @@ def is_blank(col: Column) -> Column:
     return col.isNotNull() & (strip_edges(col) == F.lit(""))
 
 
-def is_labelled(label: str = LABEL) -> Column:
-    """Rows whose outcome is exactly one of the two labels."""
-    return F.col(label).isin(*OUTCOMES)
-
-
 def power(col: Column, exponent: float) -> Column:
     """``col ** exponent``; a negative base (NaN) or NULL gives 0.0."""
     raised = F.pow(col.cast("double"), F.lit(exponent))

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from lendwise.functions.columns import utc_month
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
 def _unpivot(row_df: DataFrame, names: Sequence[str], fields: Sequence[tuple[str, str]],

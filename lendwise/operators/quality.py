@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from lendwise.functions.columns import canonical_level, is_blank
 from lendwise.spec import CANONICAL_LEVELS, LABEL, MONEY_MEASURES
 
-REJECT_REASONS = ["unknown_level", "missing_label", "negative_amount", "bad_term", "bad_credit_history"]
 
 
 def normalised_columns(df: DataFrame, levels: Mapping[str, Sequence[str]] = CANONICAL_LEVELS) -> dict[str, Column]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendwise.functions.columns import bounded_broadcast, join_null_safe, utc_date, utc_month
+from lendwise.functions.columns import bounded_broadcast, utc_date, utc_month
 from lendwise.sources.tables import read_table
 from lendwise.spec import LABEL
 

@@ -25,7 +25,7 @@ from lendwise.operators.ranking import roc_auc
 from lendwise.operators.splitting import fold_of, split_side
 from lendwise.sources.csv_io import write_csv
 from lendwise.sources.tables import read_table
-from lendwise.spec import ENCODED_FEATURES, LABEL, NEGATIVE_OUTCOME, OUTCOMES, PRESET, TEXT_CATEGORIES, Preset
+from lendwise.spec import ENCODED_FEATURES, LABEL, OUTCOMES, PRESET, TEXT_CATEGORIES, Preset
 
 log = logging.getLogger(__name__)
 

@@ -2,8 +2,6 @@
 are processed once, state carries repeats across runs, and the final output
 equals the batch job over all files."""
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from lendwise.operators import independence, quality
 from lendwise.operators.merge import read_merged
 from lendwise.plans.outcomes import current_decisions
 from lendwise.sources.tables import read_table, stream_folder
-from lendwise.spec import LOAN_APPLICATIONS_SCHEMA, LOAN_OUTCOMES_SCHEMA, TESTED_LEVELS
+from lendwise.spec import LOAN_OUTCOMES_SCHEMA, TESTED_LEVELS
 from lendwise.streaming import jobs
 from lendwise.workspace import fresh_path
 from tests.support import assert_same_rows
