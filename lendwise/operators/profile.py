@@ -122,8 +122,13 @@ def column_roles(df: DataFrame, max_levels: int = 10) -> DataFrame:
     return wide.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")
 
 
-def approx_distinct_levels(df: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ distinct estimates and exact non-NULL counts per column, in one pass."""
+def approx_distinct_levels(df: DataFrame, rsd: float = 0.025) -> DataFrame:
+    """HyperLogLog++ distinct estimates and exact non-NULL counts per column, in one pass.
+
+    The default precision (2048 registers, about 2.3% standard error) keeps
+    the estimate well within 10% while the 17 sketches stay small enough for
+    generated code; a finer one slows the aggregation sharply.
+    """
     cols = df.columns
     wide = df.agg(*[F.count(c).alias(f"n_values__{c}") for c in cols],
                   *[F.approx_count_distinct(c, rsd).alias(f"n_distinct_approx__{c}") for c in cols])
