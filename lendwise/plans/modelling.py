@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise import workspace
+from lendwise import __version__, workspace
 from lendwise.operators import cleaning, encoding, model, versions
 from lendwise.operators.ranking import roc_auc
 from lendwise.operators.splitting import fold_of, split_side
@@ -160,14 +160,19 @@ def data_version(spark: SparkSession, data_dir: str) -> str:
 
 
 def run_folder(spark: SparkSession, data_dir: str) -> str:
-    from lendwise import __version__
     return workspace.stable_path(spark, "loan_model", data_dir, data_version(spark, data_dir), __version__)
 
 
 def run_modelling_job(spark: SparkSession, data_dir: str, run_dir: str, csv_path: str | None = None,
-                      preset: Preset = PRESET, parallelism: int = 8) -> dict:
+                      preset: Preset = PRESET, parallelism: int = 8,
+                      concurrent_folds: int | None = None) -> dict:
     """Clean, tune, refit, grade, save and score; returns a report of what it did.
 
+    ``parallelism`` bounds the classifier fits run at once and
+    ``concurrent_folds`` the folds whose encoded rows are cached together (all
+    by default; lower it when five encoded copies of the training side do not
+    fit the cluster's memory and disk).
+
     Writes under ``run_dir``: ``model`` (the fitted pipeline), ``grid_metrics``,
     ``holdout`` and ``predictions`` (one row per loan awaiting decision, from its
     latest version); and the submission CSV to ``csv_path``, which must not exist.
@@ -180,7 +185,7 @@ def run_modelling_job(spark: SparkSession, data_dir: str, run_dir: str, csv_path
     train = tagged.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     validation = tagged.where(F.col("split") == "validation")
     try:
-        tuning = model.tune(train, "fold", labels, preset, parallelism)
+        tuning = model.tune(train, "fold", labels, preset, parallelism, concurrent_folds)
         fitted = model.fit_pipeline(train, labels, *tuning.best, preset=preset)
         n_train = train.count()
     finally:
