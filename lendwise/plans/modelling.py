@@ -8,6 +8,8 @@ reporting jobs load what it saved instead of refitting.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 import logging
 import math
 
@@ -19,8 +21,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise import __version__, workspace
-from lendwise.operators import cleaning, encoding, model, versions
+from lendwise import __version__, spec, workspace
+from lendwise.functions import columns
+from lendwise.operators import cleaning, encoding, model, splitting, versions
 from lendwise.operators.ranking import roc_auc
 from lendwise.operators.splitting import fold_of, split_side
 from lendwise.sources.csv_io import write_csv
@@ -159,8 +162,17 @@ def data_version(spark: SparkSession, data_dir: str) -> str:
     return "|".join(parts)
 
 
+def model_code_version() -> str:
+    """A digest of the code that defines the model, so a changed model is never reused."""
+    parts = [inspect.getsource(m) for m in (spec, columns, model, encoding, splitting)]
+    parts.append(inspect.getsource(run_modelling_job))
+    return hashlib.sha256("\x1f".join(parts).encode("utf-8")).hexdigest()[:16]
+
+
 def run_folder(spark: SparkSession, data_dir: str) -> str:
-    return workspace.stable_path(spark, "loan_model", data_dir, data_version(spark, data_dir), __version__)
+    """The folder of the saved model for these tables and this version of the model code."""
+    return workspace.stable_path(spark, "loan_model", data_dir, data_version(spark, data_dir), __version__,
+                                 model_code_version())
 
 
 def run_modelling_job(spark: SparkSession, data_dir: str, run_dir: str, csv_path: str | None = None,
