@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendwise.spec import LOAN_APPLICATIONS_SCHEMA
+
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Stands in for a quoted empty field while parsing; a NUL character never
@@ -41,17 +43,58 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read a folder written by :func:`write_csv`.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
+             infer_schema: bool = False) -> DataFrame:
+    """Read headed CSV, such as a folder written by :func:`write_csv`.
 
-    With ``schema`` the types are applied as declared (never inferred);
-    without it every column is read as text, named by the header line.
+    With ``schema`` the types are applied as declared; without it every column
+    is read as text named by the header line, unless ``infer_schema`` asks
+    Spark to infer types (an extra pass over the files, meant for exploration).
     """
     reader = spark.read.options(**_COMMON, multiLine="true", nullValue="", emptyValue=_EMPTY_MARK,
                                 mode="FAILFAST")
     if schema is not None:
         reader = reader.schema(schema)
+    elif infer_schema:
+        reader = reader.option("inferSchema", "true")
     df = reader.csv(path)
     fixes = {f.name: F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name))
              for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
     return df.withColumns(fixes) if fixes else df
+
+
+# Header names of application CSV files in the original upstream layout, and the
+# table columns they load into.
+APPLICATION_CSV_HEADERS = {
+    "Loan_ID": "loan_id",
+    "Gender": "gender",
+    "Married": "married",
+    "Dependents": "dependents",
+    "Education": "education",
+    "Self_Employed": "self_employed",
+    "ApplicantIncome": "applicant_income",
+    "CoapplicantIncome": "coapplicant_income",
+    "LoanAmount": "loan_amount",
+    "Loan_Amount_Term": "loan_amount_term",
+    "Credit_History": "credit_history",
+    "Property_Area": "property_area",
+    "Loan_Status": "loan_status",
+}
+
+
+def read_application_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read application CSV files with the upstream headers (``Loan_ID``, ``ApplicantIncome``, ...).
+
+    Columns are typed by the table schema and renamed to the table's names;
+    ``Loan_Status`` is optional (files of applications awaiting a decision
+    lack it).  Text is kept exactly as written, ``3+`` included; an empty
+    field is NULL.
+    """
+    types = {f.name: f.dataType for f in LOAN_APPLICATIONS_SCHEMA.fields}
+    header = spark.read.option("header", "true").csv(path).columns
+    unknown = [h for h in header if h not in APPLICATION_CSV_HEADERS]
+    if unknown:
+        raise ValueError(f"unexpected CSV columns: {unknown}")
+    schema = T.StructType([T.StructField(h, types[APPLICATION_CSV_HEADERS[h]]) for h in header])
+    df = spark.read.options(header="true", mode="FAILFAST", enforceSchema="false").schema(schema).csv(path)
+    return df.select(*[F.col(h).alias(APPLICATION_CSV_HEADERS[h]) for h in header])

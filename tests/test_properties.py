@@ -198,3 +198,27 @@ def test_status_changes_split_hot_key_matches_brute_force(spark):
         if changes:
             expected[loan] = (seq[0], seq[-1], changes)
     assert got == expected
+
+
+def test_application_csv_in_upstream_layout(spark, tmp_path):
+    # Made-up applications in the upstream CSV layout: a "3+", empty fields, zero income.
+    text = ("Loan_ID,Gender,Married,Dependents,Education,Self_Employed,ApplicantIncome,CoapplicantIncome,"
+            "LoanAmount,Loan_Amount_Term,Credit_History,Property_Area\n"
+            "LP9000001,Male,Yes,3+,Graduate,No,5720,0,110,360,1,Urban\n"
+            "LP9000002,,No,0,Not Graduate,,0,1500,,350,,Rural\n")
+    path = tmp_path / "pending.csv"
+    path.write_text(text)
+    from lendwise.sources.csv_io import read_application_csv
+    df = read_application_csv(spark, str(path))
+    rows = {r["loan_id"]: r for r in df.collect()}
+    assert df.columns[:3] == ["loan_id", "gender", "married"] and "loan_status" not in df.columns
+    assert rows["LP9000001"]["dependents"] == "3+" and rows["LP9000001"]["applicant_income"] == 5720
+    assert rows["LP9000002"]["gender"] is None and rows["LP9000002"]["loan_amount"] is None
+    assert rows["LP9000002"]["loan_amount_term"] == 350 and rows["LP9000002"]["applicant_income"] == 0
+
+
+def test_read_csv_can_infer_types(spark):
+    path = fresh_path(spark, "test_infer")
+    spark.createDataFrame([(1, "a"), (2, "b")], "x int, y string").write.option("header", "true").csv(path)
+    assert read_csv(spark, path).schema["x"].dataType.simpleString() == "string"
+    assert read_csv(spark, path, infer_schema=True).schema["x"].dataType.simpleString() == "int"
