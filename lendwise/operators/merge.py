@@ -31,6 +31,7 @@ def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame, key: st
     """Merge ``batch`` into the table at ``table_path``: a row replaces the stored row of
     its key only if its ``version_col`` is later (rows tied on key and version are identical)."""
     incoming = batch.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int"))
+    # At most n_buckets small ints; as literals they prune the stored table's partitions statically.
     touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
     if not touched:
         return
