@@ -130,3 +130,26 @@ def late_arrivals(spark: SparkSession, data_dir: str, late_hours: float = 24.0)
         .select("table_name", "month", F.col("n_rows").cast("bigint").alias("n_rows"),
                 F.col("n_late").cast("bigint").alias("n_late"),
                 (F.col("n_late") / F.col("n_rows")).alias("late_share"), "max_delay_hours"))
+
+
+def resubmission_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What resubmission changes: outcomes of the first and final version of resubmitted loans.
+
+    Versions are distinct ``(loan_id, received_at)`` rows; a loan counts when it
+    has at least two.  One row: loans, approval rate of first and of final
+    versions among those labelled Y or N, and loans whose outcome went from N
+    to Y and from Y to N.
+    """
+    rows = read_table(spark, data_dir, "loan_applications").select("loan_id", "received_at", LABEL).distinct()
+    per_loan = rows.groupBy("loan_id").agg(
+        F.count(F.lit(1)).alias("_versions"),
+        F.min_by(LABEL, "received_at").alias("_first"),
+        F.max_by(LABEL, "received_at").alias("_final")).where(F.col("_versions") >= 2)
+    first_ok = F.col("_first").isin("Y", "N")
+    final_ok = F.col("_final").isin("Y", "N")
+    return per_loan.agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_loans"),
+        (F.count_if(F.col("_first") == "Y") / F.count_if(first_ok)).alias("first_approval_rate"),
+        (F.count_if(F.col("_final") == "Y") / F.count_if(final_ok)).alias("final_approval_rate"),
+        F.count_if((F.col("_first") == "N") & (F.col("_final") == "Y")).cast("bigint").alias("n_now_approved"),
+        F.count_if((F.col("_first") == "Y") & (F.col("_final") == "N")).cast("bigint").alias("n_now_rejected"))
