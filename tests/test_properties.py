@@ -222,3 +222,17 @@ def test_read_csv_can_infer_types(spark):
     spark.createDataFrame([(1, "a"), (2, "b")], "x int, y string").write.option("header", "true").csv(path)
     assert read_csv(spark, path).schema["x"].dataType.simpleString() == "string"
     assert read_csv(spark, path, infer_schema=True).schema["x"].dataType.simpleString() == "int"
+
+
+def test_calendar_reports_do_not_depend_on_session_time_zone(spark, small_dir):
+    from lendwise.plans import hypothesis
+    from lendwise.plans import quality as quality_plans
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    utc_months = sorted(map(tuple, hypothesis.label_balance_by_month(spark, small_dir).collect()))
+    utc_late = sorted(map(tuple, quality_plans.late_arrivals(spark, small_dir).collect()))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        assert sorted(map(tuple, hypothesis.label_balance_by_month(spark, small_dir).collect())) == utc_months
+        assert sorted(map(tuple, quality_plans.late_arrivals(spark, small_dir).collect())) == utc_late
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
