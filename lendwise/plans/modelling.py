@@ -171,7 +171,7 @@ def model_code_version() -> str:
 
 def run_folder(spark: SparkSession, data_dir: str) -> str:
     """The folder of the saved model for these tables and this version of the model code."""
-    return workspace.stable_path(spark, "loan_model", data_dir, data_version(spark, data_dir), __version__,
+    return workspace.stable_path(spark, "loan_model", data_dir.rstrip("/"), data_version(spark, data_dir), __version__,
                                  model_code_version())
 
 
