@@ -91,7 +91,8 @@ def test_held_out_labels_never_change_fold_stages(labelled):
 
 def test_elastic_net_fit_meets_optimality_conditions(spark, small_dir):
     reg, alpha = 0.01, 0.5
-    coefs = {r["feature"]: r["coefficient"] for r in modelling.logistic_coefficients(spark, small_dir, reg, alpha).collect()}
+    fit = modelling.logistic_coefficients(spark, small_dir, reg, alpha)
+    coefs = {r["feature"]: r["coefficient"] for r in fit.collect()}
     rows = modelling.encoded_rows(spark, small_dir).select("label", *ENCODED_FEATURES).toPandas()
     x = rows[ENCODED_FEATURES].to_numpy(dtype=float)
     y = rows["label"].to_numpy(dtype=float)
