@@ -17,7 +17,12 @@ from lendwise.spec import LABEL, OUTCOMES
 
 
 def category_dictionary(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``(feature, level, n, idx)`` for each non-NULL level of each feature."""
+    """``(feature, level, n, idx)`` for each non-NULL level of each feature.
+
+    Meant for categorical columns: the levels of one feature are numbered in
+    one task (and an indexer brings them to the driver), so screen id-like
+    columns out first, for example with ``profile.approx_distinct_levels``.
+    """
     structs = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("level")) for f in features]
     counts = (df.select(F.explode(F.array(*structs)).alias("_f")).select("_f.*")
               .where(F.col("level").isNotNull())

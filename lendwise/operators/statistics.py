@@ -138,6 +138,8 @@ def psi_by_feature(expected: DataFrame, actual: DataFrame, features: Sequence[st
     Levels are the raw values as text, NULL a level of its own.  With ``L``
     levels seen in either table, a level's share in a table is
     ``(count + s) / (rows + s * L)``, and ``psi = sum (q - p) * ln(q / p)``.
+    Both tables are read in one pass; the per-feature totals are windows over
+    the table of distinct levels, so features should be categorical.
     """
     def tagged(df: DataFrame, side: str) -> DataFrame:
         structs = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("level")) for f in features]
