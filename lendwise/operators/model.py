@@ -10,6 +10,8 @@ any fit, so encoding, decoding and every fold agree on which outcome is class 1.
 from __future__ import annotations
 
 import itertools
+import logging
+import time
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -17,6 +19,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (Bucketizer, IndexToString, SQLTransformer, StringIndexer,
                                 StringIndexerModel, UnivariateFeatureSelector, UnivariateFeatureSelectorModel,
                                 VectorAssembler)
@@ -25,9 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.functions.columns import powered_sql, preset_fill_sql
-from lendwise.operators.ranking import roc_auc
 from lendwise.spec import LABEL, POSITIVE_OUTCOME, PRESET, TEXT_CATEGORIES, Preset
 
+log = logging.getLogger(__name__)
+
 FILLED = "filled_"
 INDEX_COLUMNS = [f"{c}_idx" for c in TEXT_CATEGORIES]
 CANDIDATE_COLUMNS = [*INDEX_COLUMNS, f"{FILLED}credit_history", "term_bucket"]
@@ -96,10 +100,12 @@ def tune(train: DataFrame, fold_col: str, labels: Sequence[str], preset: Preset
     fold's training rows only and the encoded rows are cached; up to
     ``concurrent_folds`` folds (default: all) are prepared at once, which
     bounds how many encoded copies are cached together.  The grid's
-    classifiers are then fitted on ``parallelism`` threads: on small inputs
-    concurrent jobs keep the cores busier than finer partitions would, and on
-    large inputs each fit's passes are spread over the input's own splits.
-    The scores of all folds and grid points are graded in one grouped AUC job.
+    classifiers are then fitted and graded on ``parallelism`` threads: on
+    small inputs concurrent jobs keep the cores busier than finer partitions
+    would, and on large inputs each fit's passes are spread over the input's
+    own splits.  Each fit is graded by exact ROC AUC of its raw score on the
+    held-out fold (Spark's evaluator without binning: a distributed sort of
+    the scores, ties counted one half).
     """
     points = grid(preset)
     folds = list(range(preset.num_folds))
@@ -113,33 +119,32 @@ def tune(train: DataFrame, fold_col: str, labels: Sequence[str], preset: Preset
         enc_out = features.transform(held_out).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
         return enc_fit, enc_out
 
+    started = time.monotonic()
     try:
         with ThreadPoolExecutor(max_workers=max(1, concurrent_folds or len(folds))) as pool:
             encoded = list(pool.map(prepare, folds))
+        prepared = time.monotonic()
         for pair in encoded:
             cached.extend(pair)
         tasks = [(k, g) for k in folds for g in range(len(points))]
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
+                                                  metricName="areaUnderROC", numBins=0)
 
-        def fit_one(task):
+        def fit_and_grade(task):
             k, g = task
-            return classifier(preset, *points[g]).fit(encoded[k][0])
+            fitted_model = classifier(preset, *points[g]).fit(encoded[k][0])
+            return evaluator.evaluate(fitted_model.transform(encoded[k][1]))
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            models = list(pool.map(fit_one, tasks))
-        scored = [m.transform(encoded[k][1]).select(
-            F.lit(k).alias("fold"), F.lit(g).alias("point"),
-            vector_to_array("rawPrediction")[1].alias("score"), "label")
-            for (k, g), m in zip(tasks, models)]
-        union = scored[0]
-        for s in scored[1:]:
-            union = union.unionByName(s)
-        aucs = roc_auc(union, "score", F.col("label") == 1.0, ["fold", "point"]).collect()
+            aucs = list(pool.map(fit_and_grade, tasks))
+        log.info("tuning: folds prepared in %.1fs, %d fits graded in %.1fs",
+                 prepared - started, len(tasks), time.monotonic() - prepared)
     finally:
         for c in cached:
             c.unpersist()
     per_point: dict[int, list[float]] = {}
-    for r in aucs:
-        per_point.setdefault(r["point"], []).append(r["auc"] if r["auc"] is not None else 0.5)
+    for (k, g), auc in zip(tasks, aucs):
+        per_point.setdefault(g, []).append(auc)
     means = [sum(per_point[g]) / len(per_point[g]) for g in range(len(points))]
     best_g = max(range(len(points)), key=lambda g: (means[g], -g))
     metrics = [(p[0], p[1], means[g], g == best_g) for g, p in enumerate(points)]

@@ -19,28 +19,55 @@ Step 2 only balances the work; the result is exact whatever the cut points.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.functions.columns import join_null_safe
 from lendwise.workspace import materialize
 
-DEFAULT_BUCKETS = 256
+ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS, MAX_BUCKETS = 8, 1024
+MAX_BROADCAST_GROUPS = 10_000
+
+
+def bucket_count(n_rows: int) -> int:
+    """Ranges to cut a table of ``n_rows`` distinct values into: a power of two
+    giving about a million values per range, at least 8 and at most 1024."""
+    want = max(1, math.ceil(n_rows / ROWS_PER_BUCKET))
+    return min(MAX_BUCKETS, max(MIN_BUCKETS, 1 << (want - 1).bit_length()))
+
+
+def cuts_below(cuts: Column, value: Column, n_cuts: int) -> Column:
+    """How many of ``n_cuts`` ascending cut points lie strictly below ``value``.
+
+    A balanced binary search written as nested conditions: about log2(n_cuts)
+    comparisons per row, all in generated code.
+    """
+    def search(lo: int, hi: int) -> Column:
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(cuts.getItem(mid) < value, search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, n_cuts)
 
 
 def weights_before(counts: DataFrame, group_cols: Sequence[str], value_col: str,
-                   weight_cols: Sequence[str], n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   weight_cols: Sequence[str], n_buckets: int | None = None) -> DataFrame:
     """Add ``<w>_before`` (weight of strictly smaller values in the group) and
     ``<w>_group`` (group total) for each weight column.
 
     ``counts`` must already hold one row per ``(group, value)``; ``value_col``
     must be orderable and non-NULL.  It is materialised once (it is read by
-    the cut points, the bucket totals and the final pass).
+    the cut points, the bucket totals and the final pass); by default its size
+    sets the number of ranges (see :func:`bucket_count`).
     """
     group_cols = list(group_cols)
     counts = materialize(counts)
+    n_buckets = n_buckets or bucket_count(counts.count())
     original = counts.columns
     single = not group_cols
     if single:
@@ -49,11 +76,15 @@ def weights_before(counts: DataFrame, group_cols: Sequence[str], value_col: str,
     probs = [i / n_buckets for i in range(1, n_buckets)]
     cuts = counts.groupBy(*group_cols).agg(
         F.percentile_approx(F.col(value_col), probs, 4 * n_buckets).alias("_cuts"))
-    # One row without groups: broadcast it, or the constant join key would meet in one task.
-    # With groups the table has one row per group, and adaptive execution sizes the join.
-    bucketed = join_null_safe(counts, F.broadcast(cuts) if single else cuts, group_cols, "inner")
+    # One row per group.  Broadcast it when there are few groups (always without groups,
+    # where the constant join key would otherwise meet in one task), so a hot group's
+    # values are never shuffled together just to look up its cut points.
+    cuts = materialize(cuts)
+    if single or cuts.count() <= MAX_BROADCAST_GROUPS:
+        cuts = F.broadcast(cuts)
+    bucketed = join_null_safe(counts, cuts, group_cols, "inner")
     bucketed = bucketed.withColumn(
-        "_bucket", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(value_col)))).drop("_cuts")
+        "_bucket", cuts_below(F.col("_cuts"), F.col(value_col), n_buckets - 1)).drop("_cuts")
 
     totals = bucketed.groupBy(*group_cols, "_bucket").agg(
         *[F.sum(w).alias(f"_btot_{w}") for w in weight_cols])
@@ -79,7 +110,7 @@ def weights_before(counts: DataFrame, group_cols: Sequence[str], value_col: str,
 
 def exact_percentiles(df: DataFrame, value_col: str, probs: Sequence[float],
                       group_cols: Sequence[str] = (), names: Sequence[str] | None = None,
-                      n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      n_buckets: int | None = None) -> DataFrame:
     """Exact percentiles with linear interpolation between closest ranks.
 
     The percentile ``p`` of ``n`` sorted non-NULL values sits at position
@@ -93,7 +124,7 @@ def exact_percentiles(df: DataFrame, value_col: str, probs: Sequence[float],
 
 def percentiles_from_counts(counts: DataFrame, value_col: str, count_col: str, probs: Sequence[float],
                             group_cols: Sequence[str] = (), names: Sequence[str] | None = None,
-                            n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                            n_buckets: int | None = None) -> DataFrame:
     """:func:`exact_percentiles` from a table of distinct non-NULL values and their counts."""
     group_cols = list(group_cols)
     names = list(names) if names else [f"p{int(round(p * 100))}" for p in probs]
@@ -117,7 +148,7 @@ def percentiles_from_counts(counts: DataFrame, value_col: str, count_col: str, p
 
 
 def roc_auc(df: DataFrame, score_col: str, positive: F.Column, group_cols: Sequence[str] = (),
-            n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+            n_buckets: int | None = None) -> DataFrame:
     """Exact ROC AUC per group: P(score of a positive > score of a negative),
     ties counting one half.  Rows with a NULL score are left out.
 
