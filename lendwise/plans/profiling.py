@@ -151,20 +151,22 @@ def approx_fill_values(spark: SparkSession, data_dir: str, accuracy: int = 10000
 def profile_training_job(spark: SparkSession, data_dir: str, show: bool = False) -> DataFrame:
     """The exploration job over the raw labelled table.
 
-    Reports the schema, the first ten rows, frequent measure values at support
-    0.5 and the Pearson matrix after the exploration fill (logged, or printed
-    with ``show``), and returns the per-column summary with missing counts.
+    Reports the schema, the first ten rows, the values filling more than half
+    of each measure (one-pass candidates verified by exact counts) and the
+    Pearson matrix after the exploration fill: all small, they are logged (or
+    printed with ``show``).  Returns the per-column summary with missing counts.
     """
     df = applications(spark, data_dir)
-    schema = profile.schema_report(spark, df)
-    first_rows = profile.preview(df, 10)
-    frequent = statistics.approx_frequent_values(df, MEASURES, 0.5)
-    corr = statistics.correlation_matrix(exploration_filled(df), MEASURES)
-    if show:
-        schema.show(truncate=False)
-        first_rows.show(truncate=False)
-        frequent.show(truncate=False)
-        corr.show(truncate=False)
-    else:
-        log.info("schema: %s", df.schema.simpleString())
+    reports = {
+        "schema": profile.schema_report(spark, df),
+        "first rows": profile.preview(df, 10),
+        "frequent values": statistics.frequent_values(df, MEASURES, 0.5),
+        "correlations": statistics.correlation_matrix(exploration_filled(df), MEASURES),
+    }
+    for title, report in reports.items():
+        if show:
+            print(title)
+            report.show(truncate=False)
+        else:
+            log.info("%s: %s", title, [tuple(r) for r in report.collect()])
     return profile.describe_columns(df, APPLICATION_COLUMNS, with_missing=True)
