@@ -152,7 +152,7 @@ def profile_training_job(spark: SparkSession, data_dir: str, show: bool = False)
     """The exploration job over the raw labelled table.
 
     Reports the schema, the first ten rows, the values filling more than half
-    of each measure (one-pass candidates verified by exact counts) and the
+    of each measure (by exact counts) and the
     Pearson matrix after the exploration fill: all small, they are logged (or
     printed with ``show``).  Returns the per-column summary with missing counts.
     """
