@@ -1,6 +1,6 @@
 """Run one lendwise job from the command line.
 
-    spark-submit --py-files lendwise.zip -m lendwise JOB DATA_DIR [--out PATH] [--show N]
+    spark-submit --py-files lendwise.zip lendwise/__main__.py JOB DATA_DIR [--out PATH] [--show N]
     python -m lendwise independence_test_job /data/lending --show 20
 
 The job's result is written as Parquet to ``--out`` (replacing it) or shown.
