@@ -62,19 +62,22 @@ def ingest(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path
     ``received_at``) all stay.  Both tables are replaced, so a rerun on the same
     input leaves them unchanged.  Returns the counts read, kept and rejected.
     """
-    distinct = raw.distinct()
+    # One aggregation removes exact repeats and counts them, so the rows read
+    # need no second scan of the input.
+    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     tagged = distinct.withColumn("reject_reason", quality.reject_reasons(distinct))
     tagged = tagged.persist()
     try:
-        kept = (tagged.where(F.col("reject_reason") == "").drop("reject_reason")
+        kept = (tagged.where(F.col("reject_reason") == "")
                 .withColumns(quality.normalised_columns(raw)).select(*raw.columns))
-        rejected = tagged.where(F.col("reject_reason") != "")
+        rejected = tagged.where(F.col("reject_reason") != "").drop("_copies")
         kept.write.mode("overwrite").parquet(clean_path)
         rejected.write.mode("overwrite").parquet(quarantine_path)
+        rows_read = tagged.agg(F.sum("_copies")).first()[0] or 0
     finally:
         tagged.unpersist()
     report = {
-        "rows_read": raw.count(),
+        "rows_read": int(rows_read),
         "rows_kept": spark.read.parquet(clean_path).count(),
         "rows_rejected": spark.read.parquet(quarantine_path).count(),
     }
