@@ -138,3 +138,22 @@ def test_most_frequent_breaks_ties_by_smallest_value(spark):
     r = statistics.most_frequent(df, ["f"]).first()
     assert r["value"] == "a"
     assert not math.isnan(1.0)
+
+
+def test_column_roles_by_type_and_distinct_count(spark):
+    import datetime as dt
+    # Made-up rows: a low-cardinality text column, an id-like text column, numbers and times.
+    rows = [(f"id{i}", "a" if i % 2 else "A", i, dt.datetime(2024, 1, 1) + dt.timedelta(hours=i)) for i in range(12)]
+    df = spark.createDataFrame(rows, "loan_id string, flag string, amount int, at timestamp")
+    roles = {r["column_name"]: (r["data_type"], r["n_distinct"], r["role"])
+             for r in profile.column_roles(df, max_levels=10).collect()}
+    assert roles == {"loan_id": ("string", 12, "text"), "flag": ("string", 2, "categorical"),
+                     "amount": ("int", 12, "continuous"), "at": ("timestamp", 12, "temporal")}
+
+
+def test_describe_orders_text_by_code_point_and_numbers_by_value(spark):
+    df = spark.createDataFrame([(" Male", 9), ("male", 10), ("Male", -3), (None, None)], "g string, x int")
+    r = {row["column_name"]: row for row in profile.describe_columns(df, ["g", "x"]).collect()}
+    assert (r["g"]["min_text"], r["g"]["max_text"], r["g"]["mean"]) == (" Male", "male", None)
+    assert (r["x"]["min_text"], r["x"]["max_text"], r["x"]["n_values"]) == ("-3", "10", 3)
+    assert r["x"]["mean"] == pytest.approx(16 / 3)
