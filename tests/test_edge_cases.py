@@ -1,6 +1,8 @@
 """Small hand-built inputs with known answers: powers, heavy hitters, contingency
 cells, correlations, chi-square tests, dictionaries, buckets, AUC and moments."""
 
+import contextlib
+import io
 import math
 
 import pytest
@@ -157,3 +159,27 @@ def test_describe_orders_text_by_code_point_and_numbers_by_value(spark):
     assert (r["g"]["min_text"], r["g"]["max_text"], r["g"]["mean"]) == (" Male", "male", None)
     assert (r["x"]["min_text"], r["x"]["max_text"], r["x"]["n_values"]) == ("-3", "10", 3)
     assert r["x"]["mean"] == pytest.approx(16 / 3)
+
+
+def test_null_safe_join_matches_null_keys(spark):
+    from lendwise.functions.columns import join_null_safe
+    left = spark.createDataFrame([(None, 1), ("a", 2)], "k string, x int")
+    right = spark.createDataFrame([(None, 10), ("b", 20)], "k string, y int")
+    assert [tuple(r) for r in join_null_safe(left, right, ["k"]).collect()] == [(None, 1, 10)]
+    full = {tuple(r) for r in join_null_safe(left, right, ["k"], "full").collect()}
+    assert full == {(None, 1, 10), ("a", 2, None), ("b", None, 20)}
+
+
+def test_broadcast_only_below_the_row_limit(spark):
+    from lendwise.functions.columns import bounded_broadcast
+    small = spark.range(5)
+    big = spark.range(50)
+    probe = spark.range(100)
+    def plan(side):
+        text = io.StringIO()
+        with contextlib.redirect_stdout(text):
+            probe.join(side, "id").explain(extended=True)
+        return text.getvalue().lower()
+
+    assert "broadcast" in plan(bounded_broadcast(small, 10))
+    assert "strategy=broadcast" not in plan(bounded_broadcast(big, 10))
