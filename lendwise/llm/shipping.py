@@ -7,11 +7,13 @@ import zipfile
 from collections.abc import Callable
 from pathlib import Path
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 import lendwise
 
 _SHIPPED: set[str] = set()
+_BUILT: dict[str, tuple[object, object]] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -32,3 +34,11 @@ def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``df.mapInArrow`` for a function of this package."""
     ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)
+
+
+def cached(build: Callable, shared: Broadcast) -> object:
+    """``build(shared.value)``, kept by the worker process for the tasks that follow."""
+    key, value = f"{build.__module__}.{build.__qualname__}", shared.value
+    if key not in _BUILT or _BUILT[key][0] is not value:
+        _BUILT[key] = (value, build(value))
+    return _BUILT[key][1]

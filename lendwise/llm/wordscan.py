@@ -71,17 +71,28 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
 
 class Words(NamedTuple):
     """Words of a block: first byte, end, 64-bit hash, and for each row the number of its first word
-    (one more entry than rows)."""
+    (one more entry than rows).  ``sums`` are the running totals that the hashes come from."""
     start: np.ndarray
     end: np.ndarray
     hash: np.ndarray
     first: np.ndarray
+    sums: np.ndarray
+
+    def prefix_hash(self, length: int) -> np.ndarray:
+        """The hash of each word's first ``length`` bytes, or of all of a shorter word."""
+        with np.errstate(over="ignore"):
+            return _hash(self.sums, self.start, np.minimum(self.end, self.start + length))
+
 
+def _hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return mix((sums[end] - sums[start]) * _powers(len(sums))[1][start])
 
-def scan_words(block: Block) -> Words:
-    """Find and hash every word of a block; equal words have equal hashes, whatever their case in A-Z."""
+
+def scan_words(block: Block, in_word: np.ndarray = IN_WORD) -> Words:
+    """Find and hash every word of a block; equal words have equal hashes, whatever their case in A-Z.
+    ``in_word`` tells for each byte whether it belongs to words."""
     inside = np.zeros(len(block.data) + 2, bool)
-    inside[1:-1] = IN_WORD[block.data]
+    inside[1:-1] = in_word[block.data]
     begins = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     # A word ends with its row even if the next row goes on with a letter.
@@ -90,15 +101,23 @@ def scan_words(block: Block) -> Words:
     begins[edges] = inside[edges + 1]
     ends[edges - 1] = inside[edges]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    powers, back = _powers(len(block.data) + 1)
+    powers, _ = _powers(len(block.data) + 1)
     with np.errstate(over="ignore"):
         total = np.zeros(len(block.data) + 1, np.uint64)
         np.cumsum(_VALUE[block.data] * powers[:len(block.data)], out=total[1:])
-        hashed = mix((total[end] - total[start]) * back[start])
-    return Words(start, end, hashed, np.searchsorted(start, block.offsets))
+        hashed = _hash(total, start, end)
+    return Words(start, end, hashed, np.searchsorted(start, block.offsets), total)
 
 
 def hash_word(word: str) -> int:
     """The hash that ``scan_words`` gives a word."""
     data = np.frombuffer(word.encode(), np.uint8)
     return int(scan_words(Block(0, data, np.array([0, len(data)]))).hash[0])
+
+
+def position_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Where each value stands in a sorted array, or -1."""
+    if not len(ordered):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    return np.where(ordered[at] == values, at, -1)
