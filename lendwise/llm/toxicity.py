@@ -111,7 +111,7 @@ def label_model(votes: np.ndarray, fired: np.ndarray, share: float, rounds: int
         if step == 0:
             # Voters that agree beyond what the label explains share one vote.
             rest = votes - np.outer(posterior, rate[1]) - np.outer(1 - posterior, rate[0])
-            scale = votes.std(axis=0) + 1e-9  # of all votes, so that what the label explains counts as nothing
+            scale = np.maximum(votes.std(axis=0), 0.01)  # of all votes: what the label explains counts as nothing
             together = (rest.T @ rest) / rows / np.outer(scale, scale)
             np.fill_diagonal(together, 0)
             weight = 1 / (1 + np.where(together > 0.1, together, 0).sum(axis=1))
