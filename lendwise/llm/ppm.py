@@ -129,7 +129,7 @@ def _scored(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa
             n = len(block.offsets) - 1
             codes, row = context_codes(block)
             distinct, which = np.unique(codes, return_inverse=True)
-            score = np.bincount(row, model.log10(distinct)[which], n)
+            score = np.bincount(row, model.log10(distinct)[which], n).astype(float)
             words = scan_words(block, _IN_TOKEN)
             word_row = np.repeat(np.arange(n), np.diff(words.first))
             at = position_in(words.hash.view(np.int64), frequent)
@@ -138,7 +138,7 @@ def _scored(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa
             bounds = np.concatenate([[0], np.cumsum(np.bincount(word_row[~known], minlength=n))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(block.row, n), pa.array(np.diff(words.first) + 1), pa.array(np.bincount(word_row[known], minlength=n)),
-                pa.array(np.bincount(word_row[known], logs[at[known]], n)), pa.array(score),
+                pa.array(np.bincount(word_row[known], logs[at[known]], n).astype(float)), pa.array(score),
                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(rare))], ["id", "n_tokens", "n_known", "base", "score", "rare"])
 
 

@@ -109,12 +109,12 @@ def label_model(votes: np.ndarray, fired: np.ndarray, share: float, rounds: int
             rate[label] = np.clip((p @ votes + 50 * fired[label]) / (p.sum() + 50), 1e-6, 1 - 1e-6)
         share = float(np.clip(posterior.mean(), 1 / (rows + 2), 0.5))
         if step == 0:
-            # Voters that agree beyond what the label explains share one vote.
+            # Voters that mostly fire together whatever the label share one vote.
             rest = votes - np.outer(posterior, rate[1]) - np.outer(1 - posterior, rate[0])
             scale = np.maximum(votes.std(axis=0), 0.01)  # of all votes: what the label explains counts as nothing
             together = (rest.T @ rest) / rows / np.outer(scale, scale)
             np.fill_diagonal(together, 0)
-            weight = 1 / (1 + np.where(together > 0.1, together, 0).sum(axis=1))
+            weight = 1 / (1 + np.where(together > 0.5, together, 0).sum(axis=1))
     return posterior
 
 
