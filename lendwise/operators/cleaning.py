@@ -12,6 +12,16 @@ CLEAN_COLUMNS = ["gender", "married", "dependents", "education", "credit_history
                  "property_area", "loan_amount_term"]
 
 
+def fill_missing(df: DataFrame, values: dict[str, object]) -> DataFrame:
+    """Replace NULL and NaN in each column of ``values`` by its constant; other values and columns stay."""
+    kinds = dict(df.dtypes)
+    filled = {}
+    for name, value in values.items():
+        known = F.col(name).isNotNull() & ~F.isnan(name) if kinds[name] in ("double", "float") else F.col(name).isNotNull()
+        filled[name] = F.when(known, F.col(name)).otherwise(F.lit(value).cast(kinds[name]))
+    return df.withColumns(filled)
+
+
 def clean(df: DataFrame, preset: Preset = PRESET, keep: tuple[str, ...] = ("loan_id", "received_at"),
           label: str | None = LABEL) -> DataFrame:
     """Model-ready rows: one output row per input row, text as stored.

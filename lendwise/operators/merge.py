@@ -1,52 +1,66 @@
 """Keyed upserts into a Parquet table without a table format.
 
-The table is partitioned by a hash bucket of its key.  Merging a batch reads
-only the buckets the batch touches (partition pruning), keeps the row with the
-latest version per key, stages the result, and replaces just those bucket
-partitions (dynamic partition overwrite).  Replaying a batch, or merging
-batches in another order, leaves the same table.
+The table is a folder of numbered versions, each a complete table.  A merge joins the newest
+complete version with the batch, keeps the row with the latest version column per key, and
+writes the result as the next version.  The new version counts once its success marker is
+there, so readers see the old table or the new one, never a part: a merge that stops half way
+loses nothing and can be repeated.  Replaying a batch, or merging batches in another order,
+leaves the same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendwise import workspace
 from lendwise.operators.versions import latest_by_key
 
-BUCKET = "key_bucket"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
-def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame, key: str, version_col: str,
-                 n_buckets: int = 64) -> None:
-    """Merge ``batch`` into the table at ``table_path``: a row replaces the stored row of
-    its key only if its ``version_col`` is later (rows tied on key and version are identical)."""
-    incoming = batch.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int"))
-    # At most n_buckets small ints; as literals they prune the stored table's partitions statically.
-    touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    if _exists(spark, table_path):
-        stored = spark.read.parquet(table_path).where(F.col(BUCKET).isin(*touched))
-        combined = stored.select(*incoming.columns).unionByName(incoming)
-    else:
-        combined = incoming
-    merged = latest_by_key(combined, key, version_col)
-    staging = workspace.fresh_path(spark, "merge_staging")
-    merged.write.parquet(staging)
-    (spark.read.parquet(staging).repartition(BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table_path))
+#: Versions that this process wrote; only these are ever removed.
+_WRITTEN: set[str] = set()
+
+
+def _numbers(spark: SparkSession, table_path: str) -> list[int]:
+    """Numbers of all versions, complete or not.  Errors of the store are raised: a table that
+    can't be read is not a missing table."""
+    if workspace.path_kind(spark, table_path) is None:
+        return []
+    target = spark._jvm.org.apache.hadoop.fs.Path(table_path)
+    listed = target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)
+    names = [f.getPath().getName() for f in listed]
+    return sorted(int(n.removeprefix("v")) for n in names if n.startswith("v") and n[1:].isdigit())
+
+
+def _newest(spark: SparkSession, table_path: str) -> str | None:
+    for number in reversed(_numbers(spark, table_path)):
+        if workspace.is_written(spark, f"{table_path}/v{number}"):
+            return f"{table_path}/v{number}"
+    return None
+
+
+def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame, key: str, version_col: str) -> None:
+    """Merge ``batch`` into the table at ``table_path``: a row replaces the stored row of its key only
+    if its ``version_col`` is later (rows tied on key and version are identical).
+
+    One merge runs at a time.  The version before the last stays for readers that still use it;
+    older ones are removed if this process wrote them.
+    """
+    current = _newest(spark, table_path)
+    combined = batch if current is None else spark.read.parquet(current).select(*batch.columns).unionByName(batch)
+    numbers = _numbers(spark, table_path)
+    written = f"{table_path}/v{numbers[-1] + 1 if numbers else 1}"
+    latest_by_key(combined, key, version_col).write.parquet(written)
+    _WRITTEN.add(written)
+    for number in numbers[:-1]:
+        old = f"{table_path}/v{number}"
+        if old in _WRITTEN and old != current:
+            path = spark._jvm.org.apache.hadoop.fs.Path(old)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            _WRITTEN.discard(old)
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged table without its bucket column."""
-    return spark.read.parquet(table_path).drop(BUCKET)
+    """The newest complete version of a merged table."""
+    current = _newest(spark, table_path)
+    if current is None:
+        raise FileNotFoundError(f"no merged table at {table_path}")
+    return spark.read.parquet(current)

@@ -93,14 +93,13 @@ class TuningResult:
 
 
 def tune(train: DataFrame, fold_col: str, labels: Sequence[str], preset: Preset = PRESET,
-         parallelism: int = 8, concurrent_folds: int | None = None) -> TuningResult:
+         parallelism: int = 8, concurrent_folds: int = 2) -> TuningResult:
     """Mean ROC AUC over folds for each grid point.
 
     Per fold, the feature stages (indexers, selector) are fitted once on that
     fold's training rows only and the encoded rows are cached; up to
-    ``concurrent_folds`` folds (default: all) are prepared at once, which
-    bounds how many encoded copies are cached together.  The grid's
-    classifiers are then fitted and graded on ``parallelism`` threads: on
+    ``concurrent_folds`` folds are cached together and released before the next
+    ones are prepared.  The grid's classifiers are fitted and graded on ``parallelism`` threads: on
     small inputs concurrent jobs keep the cores busier than finer partitions
     would, and on large inputs each fit's passes are spread over the input's
     own splits.  Each fit is graded by exact ROC AUC of its raw score on the
@@ -109,7 +108,6 @@ def tune(train: DataFrame, fold_col: str, labels: Sequence[str], preset: Preset
     """
     points = grid(preset)
     folds = list(range(preset.num_folds))
-    cached: list[DataFrame] = []
 
     def prepare(k: int):
         fit_rows = train.where(F.col(fold_col) != k)
@@ -119,29 +117,30 @@ def tune(train: DataFrame, fold_col: str, labels: Sequence[str], preset: Preset
         enc_out = features.transform(held_out).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
         return enc_fit, enc_out
 
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
+                                              metricName="areaUnderROC", numBins=0)
     started = time.monotonic()
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, concurrent_folds or len(folds))) as pool:
-            encoded = list(pool.map(prepare, folds))
-        prepared = time.monotonic()
-        for pair in encoded:
-            cached.extend(pair)
-        tasks = [(k, g) for k in folds for g in range(len(points))]
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
-                                                  metricName="areaUnderROC", numBins=0)
-
-        def fit_and_grade(task):
+    tasks, aucs = [], []
+    for at in range(0, len(folds), concurrent_folds):
+        group = folds[at:at + concurrent_folds]
+        with ThreadPoolExecutor(max_workers=len(group)) as pool:
+            encoded = dict(zip(group, pool.map(prepare, group)))
+
+        def fit_and_grade(task, encoded=encoded):
             k, g = task
             fitted_model = classifier(preset, *points[g]).fit(encoded[k][0])
             return evaluator.evaluate(fitted_model.transform(encoded[k][1]))
 
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            aucs = list(pool.map(fit_and_grade, tasks))
-        log.info("tuning: folds prepared in %.1fs, %d fits graded in %.1fs",
-                 prepared - started, len(tasks), time.monotonic() - prepared)
-    finally:
-        for c in cached:
-            c.unpersist()
+        own = [(k, g) for k in group for g in range(len(points))]
+        try:
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                aucs += pool.map(fit_and_grade, own)
+        finally:
+            for pair in encoded.values():
+                for rows in pair:
+                    rows.unpersist()
+        tasks += own
+    log.info("tuning: %d fits graded in %.1fs", len(tasks), time.monotonic() - started)
     per_point: dict[int, list[float]] = {}
     for (k, g), auc in zip(tasks, aucs):
         per_point.setdefault(g, []).append(auc)

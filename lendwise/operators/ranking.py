@@ -164,7 +164,7 @@ def roc_auc(df: DataFrame, score_col: str, positive: F.Column, group_cols: Seque
     ranked = weights_before(counts, group_cols, "_score", ["_p", "_n"], n_buckets)
     wins = F.col("_p").cast("double") * (F.col("_n_before").cast("double") + F.col("_n").cast("double") / 2)
     stats = ranked.groupBy(*group_cols).agg(
-        F.sum("_p").alias("n_pos"), F.sum("_n").alias("n_neg"), F.sum(wins).alias("_wins"))
+        F.coalesce(F.sum("_p"), F.lit(0)).alias("n_pos"), F.coalesce(F.sum("_n"), F.lit(0)).alias("n_neg"), F.sum(wins).alias("_wins"))
     denom = F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
     return stats.select(
         *group_cols, F.col("n_pos").cast("bigint").alias("n_pos"), F.col("n_neg").cast("bigint").alias("n_neg"),

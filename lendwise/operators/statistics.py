@@ -29,23 +29,20 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], group_cols: Sequence[
     """
     cols = list(cols)
     aggs = [F.count(F.lit(1)).alias("_n")]
-    for c in cols:
-        aggs.append(F.stddev_samp(F.col(c).cast("double")).alias(f"_sd__{c}"))
     pairs = _pairs(cols, ordered)
     for a, b in pairs:
-        if a < b or not ordered:
-            aggs.append(F.covar_samp(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"_cov__{a}__{b}"))
+        if a <= b or not ordered:
+            x, y = F.col(a).cast("double"), F.col(b).cast("double")
+            both = x.isNotNull() & y.isNotNull()  # deviations and covariance over the same rows
+            aggs += [F.stddev_samp(F.when(both, x)).alias(f"_x__{a}__{b}"), F.stddev_samp(F.when(both, y)).alias(f"_y__{a}__{b}"),
+                     F.covar_samp(x, y).alias(f"_cov__{a}__{b}")]
     wide = df.groupBy(*group_cols).agg(*aggs)
     structs = []
     for a, b in pairs:
-        sd = F.col(f"_sd__{a}") * F.col(f"_sd__{b}")
-        defined = F.col(f"_sd__{a}").isNotNull() & (F.col(f"_sd__{a}") > 0) & \
-            F.col(f"_sd__{b}").isNotNull() & (F.col(f"_sd__{b}") > 0)
-        if a == b:
-            r = F.when(defined, F.lit(1.0))
-        else:
-            x, y = (a, b) if (a < b or not ordered) else (b, a)
-            r = F.when(defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"_cov__{x}__{y}") / sd)))
+        x, y = (a, b) if (a <= b or not ordered) else (b, a)
+        sd = F.col(f"_x__{x}__{y}") * F.col(f"_y__{x}__{y}")
+        r = F.lit(1.0) if a == b else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"_cov__{x}__{y}") / sd))
+        r = F.when(sd > 0, r)
         parts = [F.lit(a).alias("col_a"), F.lit(b).alias("col_b")]
         if with_n:
             parts.append(F.col("_n").cast("bigint").alias("n"))

@@ -38,8 +38,8 @@ def duplicate_audit(df: DataFrame, key: str, table_name: str) -> DataFrame:
     per_key = distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"),
                                              F.sum("_copies").alias("_rows"))
     return per_key.agg(
-        F.sum("_rows").cast("bigint").alias("n_rows"),
-        F.sum("_versions").cast("bigint").alias("n_distinct_rows"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum("_versions"), F.lit(0)).cast("bigint").alias("n_distinct_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_loans"),
         F.count_if(F.col("_versions") > 1).cast("bigint").alias("n_multi_version_loans"),
     ).select(F.lit(table_name).alias("table_name"), "n_rows", "n_distinct_rows",

@@ -157,7 +157,9 @@ def income_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     structs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("score")) for c in AUC_SCORES]
     long = df.select(F.col(LABEL), F.explode(F.array(*structs)).alias("_s")).select(
         "_s.column_name", "_s.score", LABEL)
-    return roc_auc(long, "score", F.col(LABEL) == "Y", ["column_name"])
+    found = roc_auc(long, "score", F.col(LABEL) == "Y", ["column_name"])
+    columns = spark.createDataFrame([(c,) for c in AUC_SCORES], "column_name string")  # also those without a value
+    return columns.join(found, "column_name", "left").fillna(0, ["n_pos", "n_neg"])
 
 
 def train_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,16 +102,15 @@ def keyed_folds(spark: SparkSession, data_dir: str, preset: Preset = PRESET) ->
 
 
 def credit_history_logit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpenalised logistic fit of the rarer outcome on credit history alone.
+    """Unpenalised logistic fit of refusal (class 1 is N) on credit history alone.
 
     The rows reduce to four weighted cells (credit history x outcome), and the
     maximum-likelihood fit on those cells equals the fit on all rows.  Without
     all four cells the estimate does not exist and both values are NULL.
     """
     labelled = _labelled(spark, data_dir)
-    positive = encoding.label_order(labelled)[1]
     clean = cleaning.clean(labelled).where(F.col("credit_history").isin(0.0, 1.0))
-    cells = (clean.groupBy("credit_history", (F.col(LABEL) == F.lit(positive)).cast("double").alias("label"))
+    cells = (clean.groupBy("credit_history", (F.col(LABEL) == F.lit("N")).cast("double").alias("label"))
              .agg(F.count(F.lit(1)).cast("double").alias("weight"))).persist()
     try:
         rows = cells.collect()
@@ -152,14 +151,16 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, reg_param: float =
 # The modelling job
 # ---------------------------------------------------------------------------
 
+#: Columns of the labelled table that no model input, label or split comes from.
+NOT_LEARNED = ("remarks", "branch_id", "submitted_at", "received_at")
+
+
 def data_version(spark: SparkSession, data_dir: str) -> str:
-    """A cheap fingerprint of the input tables (row counts and latest arrival)."""
-    parts = []
-    for name in ("loan_applications", "score_requests"):
-        r = read_table(spark, data_dir, name).agg(F.count(F.lit(1)).alias("n"),
-                                                   F.max("received_at").alias("t")).first()
-        parts.append(f"{name}:{r['n']}:{r['t']}")
-    return "|".join(parts)
+    """A fingerprint of the rows that the model learns from, whatever their order: a corrected
+    value changes it, new applications awaiting a decision don't."""
+    rows = read_table(spark, data_dir, "loan_applications").drop(*NOT_LEARNED)
+    total = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).alias("sum")).first()
+    return f"{total['n']}:{total['sum']}"
 
 
 def model_code_version() -> str:
@@ -177,13 +178,11 @@ def run_folder(spark: SparkSession, data_dir: str) -> str:
 
 def run_modelling_job(spark: SparkSession, data_dir: str, run_dir: str, csv_path: str | None = None,
                       preset: Preset = PRESET, parallelism: int = 8,
-                      concurrent_folds: int | None = None) -> dict:
+                      concurrent_folds: int = 2) -> dict:
     """Clean, tune, refit, grade, save and score; returns a report of what it did.
 
     ``parallelism`` bounds the classifier fits run at once and
-    ``concurrent_folds`` the folds whose encoded rows are cached together (all
-    by default; lower it when five encoded copies of the training side do not
-    fit the cluster's memory and disk).
+    ``concurrent_folds`` the folds whose encoded rows are cached together.
 
     Writes under ``run_dir``: ``model`` (the fitted pipeline), ``grid_metrics``,
     ``holdout`` and ``predictions`` (one row per loan awaiting decision, from its
@@ -191,7 +190,9 @@ def run_modelling_job(spark: SparkSession, data_dir: str, run_dir: str, csv_path
     """
     apps = read_table(spark, data_dir, "loan_applications")
     requests = read_table(spark, data_dir, "score_requests")
-    labelled = apps.where(F.col(LABEL).isin(*OUTCOMES))
+    if csv_path and workspace.path_kind(spark, csv_path):
+        raise FileExistsError(f"{csv_path} exists")
+    labelled = apps.where(F.col(LABEL).isin(*OUTCOMES)).drop(*NOT_LEARNED)
     labels = encoding.label_order(labelled)
     tagged = with_split(labelled, preset)
     train = tagged.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
@@ -227,15 +228,22 @@ def run_modelling_job(spark: SparkSession, data_dir: str, run_dir: str, csv_path
 def ensure_run(spark: SparkSession, data_dir: str) -> str:
     """The run folder of the current tables, running the modelling job if it has no model yet."""
     run_dir = run_folder(spark, data_dir)
-    try:
-        spark.read.parquet(f"{run_dir}/holdout").count()
-        spark.read.parquet(f"{run_dir}/predictions").limit(1).count()
-        PipelineModel.load(f"{run_dir}/model")
-    except Exception:
+    if not workspace.is_written(spark, f"{run_dir}/predictions"):  # the last table that the job writes
         run_modelling_job(spark, data_dir, run_dir)
     return run_dir
 
 
+def fit_again(spark: SparkSession, data_dir: str, preset: Preset = PRESET) -> PipelineModel:
+    """Fit the tuned model anew on the training side, without tuning it again; nothing is saved."""
+    params = model.chosen_params(PipelineModel.load(f"{ensure_run(spark, data_dir)}/model"))
+    labelled = read_table(spark, data_dir, "loan_applications").where(F.col(LABEL).isin(*OUTCOMES)).drop(*NOT_LEARNED)
+    train = with_split(labelled, preset).where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return model.fit_pipeline(train, encoding.label_order(labelled), *params, preset=preset)
+    finally:
+        train.unpersist()
+
+
 def train_tune_score_job(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
     """The modelling job: tune on the 80% side, save the model, predict every pending loan.
 

@@ -50,8 +50,10 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeats and multi-version loans per incoming table."""
-    parts = [versions.duplicate_audit(read_table(spark, data_dir, name), "loan_id", name)
-             for name in ("loan_applications", "score_requests", "loan_outcomes")]
+    # A loan and its arrival (or decision) time fix the row, so these two columns tell copies apart.
+    times = {"loan_applications": "received_at", "score_requests": "received_at", "loan_outcomes": "decided_at"}
+    parts = [versions.duplicate_audit(read_table(spark, data_dir, name).select("loan_id", time), "loan_id", name)
+             for name, time in times.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

@@ -13,7 +13,7 @@ from lendwise.functions.columns import utc_date
 from lendwise.operators import model, versions
 from lendwise.operators.merge import merge_latest, read_merged
 from lendwise.operators.ranking import roc_auc
-from lendwise.plans.modelling import ensure_run
+from lendwise.plans.modelling import ensure_run, fit_again
 from lendwise.plans.outcomes import current_decisions
 from lendwise.sources.csv_io import read_csv, write_csv
 from lendwise.sources.tables import read_table
@@ -44,10 +44,11 @@ def batch_score_job(spark: SparkSession, data_dir: str, model_path: str | None =
 def model_roundtrip_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score raw pending rows with a model before and after a save and reload.
 
-    Both probabilities are computed in one pass: the reloaded model scores the
-    rows that already carry the in-memory model's probability.
+    The first model is fitted here and never saved before it scores; ``model_path``
+    takes a saved one instead.  Both probabilities are computed in one pass: the
+    reloaded model scores the rows that already carry the first one's probability.
     """
-    in_memory = PipelineModel.load(model_path or saved_model_path(spark, data_dir))
+    in_memory = PipelineModel.load(model_path) if model_path else fit_again(spark, data_dir)
     copy_path = workspace.fresh_path(spark, "model_roundtrip")
     in_memory.write().save(copy_path)
     reloaded = PipelineModel.load(copy_path)
@@ -60,17 +61,14 @@ def model_roundtrip_scores(spark: SparkSession, data_dir: str, model_path: str |
 
 
 def upsert_predictions(spark: SparkSession, data_dir: str, table_path: str | None = None,
-                       batch_unit: str = "month", model_path: str | None = None,
-                       n_buckets: int = 16) -> DataFrame:
+                       batch_unit: str = "month", model_path: str | None = None) -> DataFrame:
     """Score pending applications batch by batch and merge each batch into a
     prediction table keyed by loan_id; a later ``received_at`` wins.
 
     Batches are the rows received in one UTC ``day`` or ``month``; the final
     table does not depend on batch size or order, and replaying a batch
-    changes nothing.  The table is split into ``n_buckets`` hash buckets of
-    loan_id and a merge rewrites only the buckets its batch touches, so size
-    the buckets to the table (a batch much larger than the bucket count
-    touches every bucket).
+    changes nothing.  Every merge writes the table anew, so larger batches are
+    cheaper.
     """
     fitted = PipelineModel.load(model_path or saved_model_path(spark, data_dir))
     table_path = table_path or workspace.fresh_path(spark, "upsert_predictions")
@@ -83,7 +81,7 @@ def upsert_predictions(spark: SparkSession, data_dir: str, table_path: str | Non
             rows = tagged.where(F.col("_batch") == F.lit(batch)).drop("_batch")
             scored = model.score(fitted, rows, ["loan_id", "received_at"]).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                merge_latest(spark, table_path, scored, "loan_id", "received_at", n_buckets=n_buckets)
+                merge_latest(spark, table_path, scored, "loan_id", "received_at")
             finally:
                 scored.unpersist()
     finally:

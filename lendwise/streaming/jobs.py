@@ -108,18 +108,19 @@ def start_ingest(stream: DataFrame, clean_path: str, quarantine_path: str, check
 
 
 def start_intake_counts(stream: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None,
-                        max_delay_hours: float = 48.0, allowed_disorder_hours: int = 168) -> StreamingQuery:
+                        max_delay_hours: float = 48.0, allowed_disorder_hours: int | None = None) -> StreamingQuery:
     """Daily counts per property area of rows received within ``max_delay_hours``.
 
     Rows and loans are counted once per UTC day and area through
-    deduplication state; a watermark on the submission day (the lateness limit
-    plus a day, plus ``allowed_disorder_hours`` for rows arriving out of order)
-    lets Spark evict that state.
+    deduplication state, in whatever order they arrive.  ``allowed_disorder_hours``
+    bounds that state: rows that arrive so much behind the newest ones (beyond the
+    lateness limit and a day) are then left out.
     """
     on_time = stream.where(hours_between(F.col("received_at"), F.col("submitted_at")) <= F.lit(max_delay_hours))
     day_start = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("submitted_at")) / F.lit(86400)) * F.lit(86400))
-    delay = int(max_delay_hours) + 24 + int(allowed_disorder_hours)
-    dayed = on_time.withColumn("window_start", day_start).withWatermark("window_start", f"{delay} hours")
+    dayed = on_time.withColumn("window_start", day_start)
+    if allowed_disorder_hours is not None:
+        dayed = dayed.withWatermark("window_start", f"{int(max_delay_hours) + 24 + allowed_disorder_hours} hours")
     # Each row yields a row key (its version) and a loan key ("*"), deduplicated per day and area.
     keyed = dayed.select("window_start", "property_area", "loan_id",
                          F.explode(F.array(F.col("received_at").cast("string"), F.lit("*"))).alias("_version"))

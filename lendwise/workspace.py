@@ -50,6 +50,21 @@ def stable_path(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{work_root(spark)}/lendwise/{job}/{digest}"
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """"folder", "file", or None if nothing is there; works for every store that Spark reads.
+    A store that can't be reached raises its error."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(target):
+        return None
+    return "folder" if files.getFileStatus(target).isDirectory() else "file"
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table at ``path`` was written to its end."""
+    return path_kind(spark, f"{path}/_SUCCESS") is not None
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
 

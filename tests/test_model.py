@@ -7,7 +7,6 @@ import datetime as dt
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexerModel, UnivariateFeatureSelectorModel
 from pyspark.sql import functions as F
 
 from lendwise.operators import encoding, model
@@ -72,21 +71,18 @@ def test_tuning_grades_every_point(spark, labelled):
     assert result.best == (best[0], best[1])
 
 
-def _fold_stages(rows, labels):
-    fitted = Pipeline(stages=model.feature_stages(labels)).fit(rows)
-    idx = next(s for s in fitted.stages if isinstance(s, StringIndexerModel) and s.getOutputCols())
-    sel = next(s for s in fitted.stages if isinstance(s, UnivariateFeatureSelectorModel))
-    return idx.labelsArray, sel.selectedFeatures
+def test_tuning_fits_feature_stages_without_the_held_out_fold(labelled, monkeypatch):
+    fitted_on = []
 
+    class Recorder(Pipeline):
+        def fit(self, rows):
+            fitted_on.append(sorted(r["fold"] for r in rows.select("fold").distinct().collect()))
+            return super().fit(rows)
 
-def test_held_out_labels_never_change_fold_stages(labelled):
-    labels = encoding.label_order(labelled)
-    tagged = modelling.with_split(labelled, SMALL)
-    flipped = tagged.withColumn("loan_status", F.when(
-        F.col("fold") == 0, F.when(F.col("loan_status") == "Y", "N").otherwise("Y")).otherwise(F.col("loan_status")))
-    a = _fold_stages(tagged.where(F.col("fold") != 0), labels)
-    b = _fold_stages(flipped.where(F.col("fold") != 0), labels)
-    assert a == b
+    monkeypatch.setattr(model, "Pipeline", Recorder)
+    train = modelling.with_split(labelled, SMALL).where(F.col("split") == "train")
+    model.tune(train, "fold", encoding.label_order(labelled), SMALL, parallelism=2)
+    assert sorted(fitted_on) == [[0], [1]]
 
 
 def test_elastic_net_fit_meets_optimality_conditions(spark, small_dir):
