@@ -24,7 +24,9 @@ from lendwise.llm.wordscan import Block, blocks, position_in, scan_words
 #: Labelled documents that the voters and models learn from, at most; chosen by a hash of their id.
 LABELLED_DOCUMENTS = 30_000
 #: Word voters at most, labelled toxic documents that each needs, and how much likelier it must make them.
-MAX_VOTERS, MIN_DOCUMENTS, MIN_LIFT = 600, 4, 8.0
+MAX_VOTERS, MIN_DOCUMENTS, MIN_LIFT = 600, 4, 30.0
+#: Toxic documents times the logarithm of that factor: rare words reach less by chance.
+MIN_EVIDENCE = 25.0
 #: Word beginnings that can be voters, in bytes.
 PREFIXES = (4, 5, 6, 7)
 #: Votes besides words: mostly capitals, many exclamation marks, many question marks, no word voter fired.
@@ -98,16 +100,16 @@ def label_model(votes: np.ndarray, fired: np.ndarray, share: float, rounds: int
     ``share`` the first estimate of the positive share.
     """
     rows = len(votes)
-    rate = fired.copy()
+    rate, first = fired.copy(), share
     weight = np.ones(votes.shape[1])
     for step in range(rounds):
         evidence = votes * np.log(rate[1] / rate[0])  # a voter that doesn't fire abstains
         odds = np.log(share / (1 - share)) + evidence @ weight
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        # First estimates count as 50 rows, so voters that seldom fire keep theirs.
-        for label, p in ((1, posterior), (0, 1 - posterior)):
-            rate[label] = np.clip((p @ votes + 50 * fired[label]) / (p.sum() + 50), 1e-6, 1 - 1e-6)
-        share = float(np.clip(posterior.mean(), 1 / (rows + 2), 0.5))
+        # First estimates weigh as much as the rows themselves, so the hidden label keeps its meaning.
+        for label, p, known in ((1, posterior, first * rows), (0, 1 - posterior, (1 - first) * rows)):
+            rate[label] = np.clip((p @ votes + known * fired[label]) / (p.sum() + known), 1e-6, 1 - 1e-6)
+        share = (first + float(posterior.mean())) / 2
         if step == 0:
             # Voters that mostly fire together whatever the label share one vote.
             rest = votes - np.outer(posterior, rate[1]) - np.outer(1 - posterior, rate[0])
@@ -155,7 +157,7 @@ def learn(labelled: DataFrame, text_col: str = "text", toxic_col: str = "toxic")
     terms = map_arrow(rows, _term_counts, "term long, toxic long, other long").groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where(F.col("toxic") >= MIN_DOCUMENTS)
     lift = (F.col("toxic") / n_toxic) / ((F.col("other") + 0.5) / n_other)
-    best = terms.where(lift >= MIN_LIFT).orderBy(F.desc(F.col("toxic") * F.log(lift)), "term").limit(MAX_VOTERS).collect()
+    best = terms.where((lift >= MIN_LIFT) & (F.col("toxic") * F.log(lift) >= MIN_EVIDENCE)).orderBy(F.desc(F.col("toxic") * F.log(lift)), "term").limit(MAX_VOTERS).collect()
     best.sort(key=lambda r: r["term"] % (1 << 64))
     voters = np.array([r["term"] % (1 << 64) for r in best], np.uint64)
     shared = labelled.sparkSession.sparkContext.broadcast(voters)
