@@ -166,7 +166,7 @@ def data_version(spark: SparkSession, data_dir: str) -> str:
 def model_code_version() -> str:
     """A digest of the code that defines the model, so a changed model is never reused."""
     parts = [inspect.getsource(m) for m in (spec, columns, model, encoding, splitting)]
-    parts.append(inspect.getsource(run_modelling_job))
+    parts += [inspect.getsource(f) for f in (tune_and_grade, run_modelling_job)]
     return hashlib.sha256("\x1f".join(parts).encode("utf-8")).hexdigest()[:16]
 
 
@@ -176,23 +176,16 @@ def run_folder(spark: SparkSession, data_dir: str) -> str:
                                  model_code_version())
 
 
-def run_modelling_job(spark: SparkSession, data_dir: str, run_dir: str, csv_path: str | None = None,
-                      preset: Preset = PRESET, parallelism: int = 8,
-                      concurrent_folds: int = 2) -> dict:
-    """Clean, tune, refit, grade, save and score; returns a report of what it did.
+def tune_and_grade(labelled: DataFrame, preset: Preset = PRESET, parallelism: int = 8,
+                   concurrent_folds: int = 2) -> tuple[PipelineModel, list[tuple[float, float, float, bool]], dict]:
+    """Tune on the training side of ``labelled``, refit there with the winner and grade the rest.
 
     ``parallelism`` bounds the classifier fits run at once and
     ``concurrent_folds`` the folds whose encoded rows are cached together.
 
-    Writes under ``run_dir``: ``model`` (the fitted pipeline), ``grid_metrics``,
-    ``holdout`` and ``predictions`` (one row per loan awaiting decision, from its
-    latest version); and the submission CSV to ``csv_path``, which must not exist.
+    Returns the fitted pipeline, the metrics of every grid point and a report.
     """
-    apps = read_table(spark, data_dir, "loan_applications")
-    requests = read_table(spark, data_dir, "score_requests")
-    if csv_path and workspace.path_kind(spark, csv_path):
-        raise FileExistsError(f"{csv_path} exists")
-    labelled = apps.where(F.col(LABEL).isin(*OUTCOMES)).drop(*NOT_LEARNED)
+    labelled = labelled.where(F.col(LABEL).isin(*OUTCOMES)).drop(*NOT_LEARNED)
     labels = encoding.label_order(labelled)
     tagged = with_split(labelled, preset)
     train = tagged.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
@@ -205,16 +198,36 @@ def run_modelling_job(spark: SparkSession, data_dir: str, run_dir: str, csv_path
         train.unpersist()
     graded = fitted.transform(validation).select(vector_to_array("rawPrediction")[1].alias("score"), "label")
     holdout = roc_auc(graded, "score", F.col("label") == 1.0).first()
+    return fitted, tuning.metrics, {
+        "n_train": n_train, "n_validation": int(holdout["n_pos"] + holdout["n_neg"]), "auc": holdout["auc"],
+        "reg_param": tuning.best[0], "elastic_net_param": tuning.best[1], "positive_class": labels[1]}
+
+
+def write_holdout(spark: SparkSession, report: dict, path: str) -> None:
+    """Keep the hold-out AUC and the chosen parameters of ``tune_and_grade`` as a table of one row."""
+    row = tuple(report[c] for c in ("n_train", "n_validation", "auc", "reg_param", "elastic_net_param"))
+    spark.createDataFrame([row], "n_train bigint, n_validation bigint, auc double, reg_param double, "
+                                 "elastic_net_param double").write.mode("overwrite").parquet(path)
+
+
+def run_modelling_job(spark: SparkSession, data_dir: str, run_dir: str, csv_path: str | None = None,
+                      preset: Preset = PRESET, parallelism: int = 8,
+                      concurrent_folds: int = 2) -> dict:
+    """Clean, tune, refit, grade, save and score; returns a report of what it did.
+
+    Writes under ``run_dir``: ``model`` (the fitted pipeline), ``grid_metrics``,
+    ``holdout`` and ``predictions`` (one row per loan awaiting decision, from its
+    latest version); and the submission CSV to ``csv_path``, which must not exist.
+    """
+    apps = read_table(spark, data_dir, "loan_applications")
+    requests = read_table(spark, data_dir, "score_requests")
+    if csv_path and workspace.path_kind(spark, csv_path):
+        raise FileExistsError(f"{csv_path} exists")
+    fitted, metrics, report = tune_and_grade(apps, preset, parallelism, concurrent_folds)
     fitted.write().overwrite().save(f"{run_dir}/model")
-    spark.createDataFrame(tuning.metrics, "reg_param double, elastic_net_param double, mean_auc double, "
-                                          "is_best boolean").write.mode("overwrite").parquet(f"{run_dir}/grid_metrics")
-    report = {"n_train": n_train, "n_validation": int(holdout["n_pos"] + holdout["n_neg"]),
-              "auc": holdout["auc"], "reg_param": tuning.best[0], "elastic_net_param": tuning.best[1],
-              "positive_class": labels[1]}
-    spark.createDataFrame([(report["n_train"], report["n_validation"], report["auc"], report["reg_param"],
-                            report["elastic_net_param"])],
-                          "n_train bigint, n_validation bigint, auc double, reg_param double, "
-                          "elastic_net_param double").write.mode("overwrite").parquet(f"{run_dir}/holdout")
+    spark.createDataFrame(metrics, "reg_param double, elastic_net_param double, mean_auc double, "
+                                   "is_best boolean").write.mode("overwrite").parquet(f"{run_dir}/grid_metrics")
+    write_holdout(spark, report, f"{run_dir}/holdout")
     latest = versions.latest_by_key(requests, "loan_id", "received_at")
     predictions = model.score(fitted, latest, ["loan_id", "received_at"])
     predictions.write.mode("overwrite").parquet(f"{run_dir}/predictions")

@@ -44,17 +44,18 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-             infer_schema: bool = False) -> DataFrame:
+             infer_schema: bool = False, check_header: bool = False) -> DataFrame:
     """Read headed CSV, such as a folder written by :func:`write_csv`.
 
     With ``schema`` the types are applied as declared; without it every column
     is read as text named by the header line, unless ``infer_schema`` asks
     Spark to infer types (an extra pass over the files, meant for exploration).
+    ``check_header`` fails on a file whose header line differs from ``schema``.
     """
     reader = spark.read.options(**_COMMON, multiLine="true", nullValue="", emptyValue=_EMPTY_MARK,
                                 mode="FAILFAST")
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("enforceSchema", str(not check_header).lower())
     elif infer_schema:
         reader = reader.option("inferSchema", "true")
     df = reader.csv(path)
@@ -87,8 +88,9 @@ def read_application_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Columns are typed by the table schema and renamed to the table's names;
     ``Loan_Status`` is optional (files of applications awaiting a decision
-    lack it).  Text is kept exactly as written, ``3+`` included; an empty
-    field is NULL.
+    lack it).  Columns may stand in any order, the same in every file of a
+    folder.  Text is kept exactly as written, ``3+`` included; an empty field is
+    NULL and a quoted empty field the empty text.
     """
     types = {f.name: f.dataType for f in LOAN_APPLICATIONS_SCHEMA.fields}
     header = spark.read.option("header", "true").csv(path).columns
@@ -96,5 +98,5 @@ def read_application_csv(spark: SparkSession, path: str) -> DataFrame:
     if unknown:
         raise ValueError(f"unexpected CSV columns: {unknown}")
     schema = T.StructType([T.StructField(h, types[APPLICATION_CSV_HEADERS[h]]) for h in header])
-    df = spark.read.options(header="true", mode="FAILFAST", enforceSchema="false").schema(schema).csv(path)
+    df = read_csv(spark, path, schema, check_header=True)
     return df.select(*[F.col(h).alias(APPLICATION_CSV_HEADERS[h]) for h in header])
