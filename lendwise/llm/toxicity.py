@@ -197,6 +197,7 @@ def learn_and_score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     usable = labels.where(F.col(toxic_col).isNotNull() & (bucket(F.col(id_col), 5) != 0)).groupBy(id_col).agg(F.max(toxic_col).alias("known_toxic"))
     share = min(1.0, LABELLED_DOCUMENTS / max(1, usable.count()))
     chosen = usable.where(F.pmod(F.xxhash64(F.lit("labelled"), F.col(id_col)), F.lit(1_000_000)) < int(share * 1_000_000))
-    labelled = chosen.select(F.col(id_col).alias("known_id"), "known_toxic").join(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), F.col("known_id") == F.col("id"))
+    # About LABELLED_DOCUMENTS ids at every size, so they go to the texts and no text is shuffled.
+    labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
+        F.broadcast(chosen.select(F.col(id_col).alias("known_id"), "known_toxic")), F.col("known_id") == F.col("id"))
     return score(docs, learn(labelled, "text", "known_toxic"), id_col, text_col)
