@@ -141,19 +141,20 @@ def alignment(a: np.ndarray, b: np.ndarray, least: float) -> int:
     return 0 if abs(len(a) - len(b)) > band else common_in_order(a, b, band)
 
 
+def _runs_of(column: pa.Array) -> Iterator[np.ndarray]:
+    """The k-mers of every text of a column."""
+    for block in blocks(column):
+        words = scan_words(block)
+        runs, bounds = kmers(words.hash, words.first)
+        yield from (runs[i:j] for i, j in zip(bounds[:-1], bounds[1:]))
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shared k-mers and sizes for pairs of texts."""
+    """Shared k-mers and sizes for pairs of texts, a block of texts at a time."""
     for batch in batches:
-        sides = [[], []]
-        for side in (0, 1):
-            for block in blocks(batch.column(2 + side)):
-                words = scan_words(block)
-                runs, bounds = kmers(words.hash, words.first)
-                sides[side] += [runs[i:j] for i, j in zip(bounds[:-1], bounds[1:])]
-        shared = [alignment(a, b, SIMILARITY / 2) for a, b in zip(*sides)]
-        yield pa.RecordBatch.from_arrays([
-            batch.column(0), batch.column(1), pa.array(shared, pa.int64()),
-            *(pa.array([len(x) for x in side], pa.int64()) for side in sides)], ["a", "b", "shared", "n_a", "n_b"])
+        found = [(alignment(a, b, SIMILARITY / 2), len(a), len(b)) for a, b in zip(_runs_of(batch.column(2)), _runs_of(batch.column(3)))]
+        numbers = np.array(found, np.int64).reshape(-1, 3)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, numbers.T.copy())], ["a", "b", "shared", "n_a", "n_b"])
 
 
 def _align(pairs: DataFrame, texts: DataFrame) -> DataFrame:

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 import lendwise
 
 _SHIPPED: set[str] = set()
-_BUILT: dict[str, tuple[object, object]] = {}
+_BUILT: dict[tuple[str, str], tuple[object, object]] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -31,14 +32,31 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``df.mapInArrow`` for a function of this package."""
+    """``df.mapInArrow`` for a function of this package.
+
+    Worker processes serve one operator after another, so each task first frees what ``cached``
+    keeps for other operators.
+    """
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    owner = function.__module__
+    return df.mapInArrow(lambda batches: _run(function, owner, batches), schema)
+
+
+def _run(function: Callable, owner: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_others(owner)
+    return function(batches)
+
+
+def release_others(owner: str) -> None:
+    """Forget what ``cached`` built for modules other than ``owner``."""
+    for key in [k for k in _BUILT if k[0] != owner]:
+        del _BUILT[key]
 
 
 def cached(build: Callable, shared: Broadcast) -> object:
-    """``build(shared.value)``, kept by the worker process for the tasks that follow."""
-    key, value = f"{build.__module__}.{build.__qualname__}", shared.value
+    """``build(shared.value)``, kept by the worker process for the tasks that follow, until another
+    module's operator runs there."""
+    key, value = (build.__module__, build.__qualname__), shared.value
     if key not in _BUILT or _BUILT[key][0] is not value:
         _BUILT[key] = (value, build(value))
     return _BUILT[key][1]

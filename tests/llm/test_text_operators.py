@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendwise.llm import (bpe, cross_parsing, decontamination, licence_index, line_windows, order_minhash, ppm,
-                          secret_scan, syncmers, toxicity)
+                          secret_scan, shipping, syncmers, toxicity)
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 ODD = ["", None, "   \n\n", "!!! ???", "Über Straße, ÉCOLE 12", "x", "a b", "word " * 3000, "emoji \U0001F600 end"]
@@ -205,6 +205,17 @@ def test_toxic_documents_are_found_in_held_out_rows(spark):
     assert found[600]["score"] == found[601]["score"] < 0.5
 
 
+def test_workers_keep_the_models_of_one_operator():
+    class Shared:  # stands for a broadcast variable
+        value = {"en": b"some text"}
+
+    built = shipping.cached(cross_parsing._parsers, Shared)
+    shipping.release_others("lendwise.llm.cross_parsing")
+    assert shipping.cached(cross_parsing._parsers, Shared) is built
+    shipping.release_others("lendwise.llm.order_minhash")
+    assert shipping.cached(cross_parsing._parsers, Shared) is not built
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, [], lang=[]).withColumn("item_id", F.col("doc_id"))
     labels = spark.createDataFrame([], "doc_id long, toxic int")
