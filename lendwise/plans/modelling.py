@@ -246,13 +246,18 @@ def ensure_run(spark: SparkSession, data_dir: str) -> str:
     return run_dir
 
 
+def training_rows(spark: SparkSession, data_dir: str, preset: Preset = PRESET) -> DataFrame:
+    """The rows that the saved model was trained on."""
+    labelled = read_table(spark, data_dir, "loan_applications").where(F.col(LABEL).isin(*OUTCOMES)).drop(*NOT_LEARNED)
+    return with_split(labelled, preset).where(F.col("split") == "train")
+
+
 def fit_again(spark: SparkSession, data_dir: str, preset: Preset = PRESET) -> PipelineModel:
     """Fit the tuned model anew on the training side, without tuning it again; nothing is saved."""
     params = model.chosen_params(PipelineModel.load(f"{ensure_run(spark, data_dir)}/model"))
-    labelled = read_table(spark, data_dir, "loan_applications").where(F.col(LABEL).isin(*OUTCOMES)).drop(*NOT_LEARNED)
-    train = with_split(labelled, preset).where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    train = training_rows(spark, data_dir, preset).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return model.fit_pipeline(train, encoding.label_order(labelled), *params, preset=preset)
+        return model.fit_pipeline(train, encoding.label_order(_labelled(spark, data_dir)), *params, preset=preset)
     finally:
         train.unpersist()
 

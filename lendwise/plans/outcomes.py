@@ -77,3 +77,25 @@ def export_decisions_csv(spark: SparkSession, data_dir: str, out_path: str | Non
     write_csv(current.select(F.col("loan_id").alias("Loan_ID"), F.col("loan_status").alias("Loan_Status")),
               out_path)
     return read_csv(spark, out_path, "Loan_ID string, Loan_Status string")
+
+
+def extend_training_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn decided requests into labelled applications and add them to the training history.
+
+    Each loan takes the outcome of its current decision and the last version that had arrived by
+    then, so nothing learned after the decision gets into training.  Writes under ``out_dir``,
+    replacing an earlier run: ``added`` (returned), ``history`` (all labelled applications with
+    the added ones) and ``set_aside`` (loans whose every request arrived after the decision).
+    """
+    out_dir = out_dir or workspace.stable_path(spark, "extend_training_history", data_dir)
+    applications = read_table(spark, data_dir, "loan_applications")
+    decisions = current_decisions(read_table(spark, data_dir, "loan_outcomes")).select("loan_id", "loan_status", "decided_at")
+    decided = read_table(spark, data_dir, "score_requests").join(decisions, "loan_id")
+    in_time = decided.where(F.col("received_at") <= F.col("decided_at"))
+    added = versions.latest_by_key(in_time, "loan_id", "received_at").withColumn("remarks", F.lit(None).cast("string"))
+    added.select(*applications.columns).write.mode("overwrite").parquet(f"{out_dir}/added")
+    late = decided.groupBy("loan_id", "decided_at").agg(F.min("received_at").alias("first_received_at"))
+    late.where("first_received_at > decided_at").write.mode("overwrite").parquet(f"{out_dir}/set_aside")
+    added = spark.read.schema(applications.schema).parquet(f"{out_dir}/added")
+    applications.unionByName(added).write.mode("overwrite").parquet(f"{out_dir}/history")
+    return added

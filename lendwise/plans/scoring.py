@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +14,11 @@ from lendwise.functions.columns import utc_date
 from lendwise.operators import model, versions
 from lendwise.operators.merge import merge_latest, read_merged
 from lendwise.operators.ranking import roc_auc
-from lendwise.plans.modelling import ensure_run, fit_again
+from lendwise.plans.modelling import ensure_run, fit_again, training_rows
 from lendwise.plans.outcomes import current_decisions
 from lendwise.sources.csv_io import read_csv, write_csv
 from lendwise.sources.tables import read_table
-from lendwise.spec import LOAN_APPLICATIONS_SCHEMA, OUTCOMES
+from lendwise.spec import LOAN_APPLICATIONS_SCHEMA, OUTCOMES, PRESET
 from lendwise.workspace import materialize
 
 
@@ -142,3 +143,39 @@ def calibration_by_decile(spark: SparkSession, data_dir: str, n_bins: int = 10,
         F.avg("probability_y").alias("mean_probability_y"),
         F.avg((F.col("actual") == "Y").cast("double")).alias("approval_rate")).withColumn(
         "bin", F.col("bin").cast("int"))
+
+
+def _raw_column(model_input: str) -> str:
+    """The application field that a model input is made from."""
+    if model_input == "term_bucket":
+        return "loan_amount_term"
+    return model_input.removesuffix("_idx").removeprefix(PRESET.power_prefix)
+
+
+def explain_refusals(fitted: PipelineModel, rows: DataFrame, train: DataFrame, key: str = "loan_id") -> DataFrame:
+    """How strongly each model input speaks for refusal, for every row that is predicted N.
+
+    A contribution is the input's weight times its distance from its mean over ``train``, in
+    log-odds of N; ``baseline`` is the log-odds with every input at its mean.  One row per
+    refused row and input, ranked by falling contribution and then by name.
+    """
+    refusal = model.positive_index(fitted, "N")
+    sign = 1.0 if refusal == 1 else -1.0
+    (_, intercept), *weights = model.coefficients_by_input(fitted)
+    column = dict(zip([*model.CANDIDATE_NAMES, *model.INCOME_INPUTS], [*model.CANDIDATE_COLUMNS, *model.INCOME_INPUTS]))
+    means = fitted.transform(train).agg(*[F.avg(column[name]).alias(name) for name, _ in weights]).first()
+    baseline = sign * (intercept + sum(weight * means[name] for name, weight in weights))
+    parts = [F.struct((F.lit(-sign * weight) * (F.col(column[name]) - F.lit(means[name]))).alias("against"),
+                      F.lit(_raw_column(name)).alias("input")) for name, weight in weights]
+    refused = fitted.transform(rows).where(F.col("predicted_status") == "N")
+    return refused.select(key, vector_to_array("probability")[refusal].alias("probability_n"),
+                          F.posexplode(F.array_sort(F.array(*parts))).alias("place", "part")).select(
+        key, "part.input", (F.col("place") + 1).alias("rank"), (-F.col("part.against")).alias("contribution"),
+        F.lit(baseline).alias("baseline"), "probability_n")
+
+
+def decline_reasons(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Why the deployed model refuses a pending loan, as notices to refused applicants need it."""
+    fitted = PipelineModel.load(model_path or saved_model_path(spark, data_dir))
+    latest = versions.latest_by_key(read_table(spark, data_dir, "score_requests"), "loan_id", "received_at")
+    return explain_refusals(fitted, latest, training_rows(spark, data_dir))

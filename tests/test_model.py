@@ -3,14 +3,16 @@ and reloaded model scores identically, tuning grades every grid point, fold
 stages never see held-out labels, and the elastic-net fit is optimal."""
 
 import datetime as dt
+import math
+from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from lendwise.operators import encoding, model
-from lendwise.plans import modelling
+from lendwise.operators import encoding, model, versions
+from lendwise.plans import modelling, scoring
 from lendwise.sources.tables import read_table
 from lendwise.spec import ENCODED_FEATURES, OUTCOMES, SCORE_REQUESTS_SCHEMA, Preset
 from lendwise.workspace import fresh_path
@@ -119,7 +121,6 @@ def test_coefficients_by_input_names_selected_candidates(fitted):
 
 
 def test_calibration_bins_cover_every_decided_loan(spark, small_dir):
-    from lendwise.plans import scoring
     bins = scoring.calibration_by_decile(spark, small_dir).collect()
     joined = scoring._predictions_with_outcomes(spark, small_dir).where(F.col("actual").isin(*OUTCOMES)).count()
     assert sum(r["n"] for r in bins) == joined
@@ -143,3 +144,19 @@ def test_streaming_scores_equal_batch_scores(spark, fitted, small_dir):
     batch = model.score(pipeline, requests.distinct(), ["loan_id", "received_at"]).collect()
     assert spark.read.parquet(f"{out}/table").count() == len(batch)
     assert all(streamed[(r["loan_id"], r["received_at"])] == (r["loan_status"], r["probability_y"]) for r in batch)
+
+
+def test_contributions_to_refusals_add_up_to_the_log_odds(spark, fitted, labelled, small_dir):
+    pipeline, _ = fitted
+    requests = versions.latest_by_key(read_table(spark, small_dir, "score_requests"), "loan_id", "received_at")
+    refused = {r["loan_id"]: r["probability_y"] for r in model.score(pipeline, requests, ["loan_id"]).where("loan_status = 'N'").collect()}
+    reasons = defaultdict(list)
+    for row in scoring.explain_refusals(pipeline, requests, labelled).collect():
+        reasons[row["loan_id"]].append(row)
+    assert refused and set(reasons) == set(refused)
+    for loan, rows in reasons.items():
+        rows.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, 10))
+        assert rows == sorted(rows, key=lambda r: (-r["contribution"], r["input"]))
+        odds = rows[0]["baseline"] + sum(r["contribution"] for r in rows)
+        assert odds == pytest.approx(math.log((1 - refused[loan]) / refused[loan]), abs=1e-9)
