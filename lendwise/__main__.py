@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 _MODULES = ["lendwise.plans.profiling", "lendwise.plans.quality", "lendwise.plans.branches",
             "lendwise.plans.outcomes", "lendwise.plans.hypothesis", "lendwise.plans.modelling",
             "lendwise.plans.scoring", "lendwise.plans.monitoring", "lendwise.plans.feed_gate",
-            "lendwise.streaming.runs"]
+            "lendwise.plans.retraining", "lendwise.streaming.runs"]
 
 
 def find_job(name: str):

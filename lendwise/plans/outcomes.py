@@ -79,6 +79,13 @@ def export_decisions_csv(spark: SparkSession, data_dir: str, out_path: str | Non
     return read_csv(spark, out_path, "Loan_ID string, Loan_Status string")
 
 
+def labelled_requests(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each decided loan's last request that had arrived by its current decision, with its outcome."""
+    decisions = current_decisions(outcomes).select("loan_id", "loan_status", "decided_at")
+    in_time = requests.join(decisions, "loan_id").where(F.col("received_at") <= F.col("decided_at"))
+    return versions.latest_by_key(in_time, "loan_id", "received_at").drop("decided_at")
+
+
 def extend_training_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn decided requests into labelled applications and add them to the training history.
 
@@ -89,12 +96,11 @@ def extend_training_history(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     out_dir = out_dir or workspace.stable_path(spark, "extend_training_history", data_dir)
     applications = read_table(spark, data_dir, "loan_applications")
-    decisions = current_decisions(read_table(spark, data_dir, "loan_outcomes")).select("loan_id", "loan_status", "decided_at")
-    decided = read_table(spark, data_dir, "score_requests").join(decisions, "loan_id")
-    in_time = decided.where(F.col("received_at") <= F.col("decided_at"))
-    added = versions.latest_by_key(in_time, "loan_id", "received_at").withColumn("remarks", F.lit(None).cast("string"))
+    requests, outcomes = read_table(spark, data_dir, "score_requests"), read_table(spark, data_dir, "loan_outcomes")
+    added = labelled_requests(requests, outcomes).withColumn("remarks", F.lit(None).cast("string"))
     added.select(*applications.columns).write.mode("overwrite").parquet(f"{out_dir}/added")
-    late = decided.groupBy("loan_id", "decided_at").agg(F.min("received_at").alias("first_received_at"))
+    arrived = requests.groupBy("loan_id").agg(F.min("received_at").alias("first_received_at"))
+    late = arrived.join(current_decisions(outcomes).select("loan_id", "decided_at"), "loan_id")
     late.where("first_received_at > decided_at").write.mode("overwrite").parquet(f"{out_dir}/set_aside")
     added = spark.read.schema(applications.schema).parquet(f"{out_dir}/added")
     applications.unionByName(added).write.mode("overwrite").parquet(f"{out_dir}/history")
