@@ -1,15 +1,13 @@
 """Find licence notices by rare words at matching places.
 
-An index lists where each word stands in the templates below.  For a document the licence
-words that the corpus uses least are looked up; every pair of a place in the text and a place
-in a template votes for the offset between them.  Offsets with enough votes are verified: the
-template's key phrase must stand there, give or take a few words.  Plain phrases are reported
-besides, wherever they stand.
+Every template below is indexed under the word of its key phrase that the corpus uses least.
+All places of these words are looked up in a document; where the whole key phrase stands, the
+template is laid over the text, give or take a few words, and the words in place are counted.
+Plain phrases are reported besides, wherever they stand.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.llm.shipping import cached, map_arrow
-from lendwise.llm.wordscan import blocks, hash_word, position_in, scan_words
+from lendwise.llm.wordscan import Words, blocks, hash_word, position_in, scan_words
 
 #: Phrases that count by themselves, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -38,8 +36,8 @@ TEMPLATES = [
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("public-domain", "this is free and unencumbered software released into the public domain", "into the public domain"),
 ]
-#: Rare words looked up for each document, votes that an offset needs, and how far places may shift.
-RARE_WORDS, VOTES, SHIFT = 8, 2, 2
+#: How far, in words, a template may be shifted against its key phrase.
+SHIFT = 2
 
 
 def _phrase(text: str) -> np.ndarray:
@@ -71,39 +69,34 @@ def word_rarity(docs: DataFrame, text_col: str = "text") -> list[float]:
     return [float(np.log((n.get(-1, 0) + 1) / (n.get(i, 0) + 1))) for i in range(len(VOCABULARY))]
 
 
+def _places(words: Words, row: np.ndarray, phrase: np.ndarray, by: int = 0) -> np.ndarray:
+    """Where a phrase starts in a block, looked up by its word number ``by``; never across rows."""
+    starts = np.flatnonzero(words.hash == phrase[by]) - by
+    starts = starts[(starts >= 0) & (starts + len(phrase) <= len(words.hash))]
+    for j in range(len(phrase)):
+        starts = starts[(words.hash[starts + j] == phrase[j]) & (row[starts + j] == row[starts])]
+    return starts
+
+
 class _Index:
     def __init__(self, rarity: list[float]):
         self.rarity = np.array(rarity)
-        self.postings: dict[int, list[tuple[int, int]]] = {}
-        for t, words in enumerate(_TEMPLATE_WORDS):
-            for place, word in enumerate(position_in(words, VOCABULARY).tolist()):
-                self.postings.setdefault(word, []).append((t, place))
         self.keys = [_phrase(key) for _, _, key in TEMPLATES]
+        self.rarest = [int(self.rarity[position_in(k, VOCABULARY)].argmax()) for k in self.keys]
         self.key_at = [next(i for i in range(len(w)) if np.array_equal(w[i:i + len(k)], k)) for w, k in zip(_TEMPLATE_WORDS, self.keys)]
 
-    def match(self, words: np.ndarray, at: np.ndarray) -> dict[str, float]:
-        """Labels of the templates in one document, each with the share of its template's words that
-        stand in place.  ``at`` numbers the licence words among ``words``, -1 for others."""
-        present = np.unique(at[at >= 0])
-        rare = present[np.argsort(-self.rarity[present], kind="stable")][:RARE_WORDS]
-        votes: Counter[tuple[int, int]] = Counter()
-        for place in np.flatnonzero(np.isin(at, rare)).tolist():
-            for template, expected in self.postings[at[place]]:
-                votes[template, place - expected] += 1
-        labels: dict[str, float] = {}
-        for (template, offset), n in votes.items():
-            if n < VOTES:
-                continue
-            key, start = self.keys[template], offset + self.key_at[template]
-            if not any(s >= 0 and np.array_equal(words[s:s + len(key)], key) for s in range(start - SHIFT, start + SHIFT + 1)):
-                continue
-            whole = _TEMPLATE_WORDS[template]
-            places = np.arange(len(whole)) + offset
-            inside = (places >= 0) & (places < len(words))
-            share = float((words[places[inside]] == whole[inside]).sum() / len(whole))
-            label = TEMPLATES[template][0]
-            labels[label] = max(labels.get(label, 0.0), share)
-        return labels
+    def match(self, words: Words, row: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """For each template its label, the rows of a block where its key phrase stands (once for every
+        place), and the share of the template's words that stand in place there."""
+        for (label, _, _), whole, key, by, key_at in zip(TEMPLATES, _TEMPLATE_WORDS, self.keys, self.rarest, self.key_at):
+            starts = _places(words, row, key, by)
+            in_place = np.zeros((2 * SHIFT + 1, len(starts)), np.int64)
+            for shift in range(-SHIFT, SHIFT + 1):
+                for j, word in enumerate(whole):
+                    at = starts - key_at + shift + j
+                    inside = np.clip(at, 0, len(row) - 1)
+                    in_place[shift + SHIFT] += (at == inside) & (words.hash[inside] == word) & (row[inside] == row[starts])
+            yield label, row[starts], in_place.max(axis=0) / len(whole)
 
 
 def _scanned(batches: Iterator[pa.RecordBatch], rarity: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -116,9 +109,7 @@ def _scanned(batches: Iterator[pa.RecordBatch], rarity: Broadcast) -> Iterator[p
             row = np.repeat(np.arange(n), np.diff(words.first))
             places, labels = [], [set() for _ in range(n)]
             for label, phrase in phrases:
-                starts = np.flatnonzero(words.hash[:len(words.hash) - len(phrase) + 1] == phrase[0]) if len(words.hash) >= len(phrase) else np.zeros(0, int)
-                for j in range(1, len(phrase)):
-                    starts = starts[(words.hash[starts + j] == phrase[j]) & (row[starts + j] == row[starts])]
+                starts = _places(words, row, phrase)
                 places.append(starts)
                 for r in row[starts].tolist():
                     labels[r].add(label)
@@ -132,11 +123,11 @@ def _scanned(batches: Iterator[pa.RecordBatch], rarity: Broadcast) -> Iterator[p
             # Rarer than one document in e: enough of these, or no template can have its votes.
             telling = np.bincount(row[at >= 0][index.rarity[at[at >= 0]] >= 1], minlength=n)
             every, score = [set(x) for x in labels], [1.0 if x else 0.0 for x in labels]
-            for r in np.flatnonzero(telling).tolist():
-                part = slice(words.first[r], words.first[r + 1])
-                matched = index.match(words.hash[part], at[part])
-                every[r] |= set(matched)
-                score[r] = max(score[r], *matched.values(), 0.0) if matched else score[r]
+            for label, rows, shares in index.match(words, row):
+                for r, share in zip(rows.tolist(), shares.tolist()):
+                    if telling[r]:
+                        every[r].add(label)
+                        score[r] = max(score[r], share)
             joined = lambda sets: pa.array([",".join(sorted(x)) for x in sets], pa.string())
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(block.row, n), pa.array(np.diff(words.first)), pa.array(counts), pa.array(first, pa.int64()),

@@ -85,6 +85,12 @@ def test_licence_phrases_and_templates(spark):
     assert all(found[i]["n_words"] == len(WORD.findall(fold(t))) for i, t in enumerate(texts))
 
 
+def test_every_licence_of_a_file_is_found(spark):
+    whole = ". ".join(text for _, text, _ in licence_index.TEMPLATES)
+    found = by_id(licence_index.find_licences(table(spark, [whole, *["plain text"] * 30])))
+    assert found[0]["labels"] == ",".join(sorted({label for label, _, _ in licence_index.TEMPLATES} | {"cc-by", "gpl"}))
+
+
 def test_near_duplicates_form_classes(spark):
     base = [prose(i, 300, 5000) for i in range(12)]
     near = base[0].split()
