@@ -80,9 +80,8 @@ def _places(words: Words, row: np.ndarray, phrase: np.ndarray, by: int = 0) -> n
 
 class _Index:
     def __init__(self, rarity: list[float]):
-        self.rarity = np.array(rarity)
         self.keys = [_phrase(key) for _, _, key in TEMPLATES]
-        self.rarest = [int(self.rarity[position_in(k, VOCABULARY)].argmax()) for k in self.keys]
+        self.rarest = [int(np.array(rarity)[position_in(k, VOCABULARY)].argmax()) for k in self.keys]
         self.key_at = [next(i for i in range(len(w)) if np.array_equal(w[i:i + len(k)], k)) for w, k in zip(_TEMPLATE_WORDS, self.keys)]
 
     def match(self, words: Words, row: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
@@ -119,15 +118,11 @@ def _scanned(batches: Iterator[pa.RecordBatch], rarity: Broadcast) -> Iterator[p
             ends = np.cumsum(counts)
             first = [int(local[e - c]) if c else None for e, c in zip(ends.tolist(), counts.tolist())]
             last = [int(local[e - 1]) if c else None for e, c in zip(ends.tolist(), counts.tolist())]
-            at = position_in(words.hash, VOCABULARY)
-            # Rarer than one document in e: enough of these, or no template can have its votes.
-            telling = np.bincount(row[at >= 0][index.rarity[at[at >= 0]] >= 1], minlength=n)
             every, score = [set(x) for x in labels], [1.0 if x else 0.0 for x in labels]
             for label, rows, shares in index.match(words, row):
                 for r, share in zip(rows.tolist(), shares.tolist()):
-                    if telling[r]:
-                        every[r].add(label)
-                        score[r] = max(score[r], share)
+                    every[r].add(label)
+                    score[r] = max(score[r], share)
             joined = lambda sets: pa.array([",".join(sorted(x)) for x in sets], pa.string())
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(block.row, n), pa.array(np.diff(words.first)), pa.array(counts), pa.array(first, pa.int64()),

@@ -91,6 +91,11 @@ def test_every_licence_of_a_file_is_found(spark):
     assert found[0]["labels"] == ",".join(sorted({label for label, _, _ in licence_index.TEMPLATES} | {"cc-by", "gpl"}))
 
 
+def test_licences_that_most_files_carry_are_found(spark):
+    found = by_id(licence_index.find_licences(table(spark, ["Released under the MIT License"] * 3 + ["plain text"])))
+    assert [found[i]["labels"] for i in range(4)] == ["mit"] * 3 + [""]
+
+
 def test_near_duplicates_form_classes(spark):
     base = [prose(i, 300, 5000) for i in range(12)]
     near = base[0].split()
