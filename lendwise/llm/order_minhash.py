@@ -8,10 +8,10 @@ candidates.  Candidates are aligned: the longest common subsequence of their k-m
 the band of offsets that the threshold leaves open, over the number of k-mers in either text
 must reach the threshold.
 
-Equal texts are one node.  In a band every text is first compared with one centre.  The
-distance of that alignment obeys the triangle inequality, which tells which of the other
-pairs of the band can still reach the threshold; only those are compared, so a large group
-of copies costs a comparison or two for each member.
+Equal texts are one node.  In a band every text is first compared with a few hubs, one after
+the other, which connects most groups.  Then all candidates that are not connected yet are
+compared with each other.  So a large group of copies costs a comparison or two for each
+member, and the classes are those that comparing all candidates would give.
 """
 
 from __future__ import annotations
@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from lendwise.llm.columns import unused
 from lendwise.llm.shipping import map_arrow
 from lendwise.llm.wordscan import blocks, mix, scan_words
-from lendwise.workspace import materialize
+from lendwise.workspace import fresh_path, materialize
 
 K = 5
 SIMILARITY = 0.8
 #: Two texts of similarity 0.8 agree in a band with probability 0.41, so all 16 miss them once in 5,000.
 BANDS, ENTRIES = 16, 2
-#: How many hubs the texts of one band are compared with, one after the other.
+#: How many hubs the texts of one band are compared with before the pairs that are left.
 ROUNDS = 4
 
 
@@ -138,7 +138,9 @@ def alignment(a: np.ndarray, b: np.ndarray, least: float) -> int:
     possibly too small."""
     # At that similarity at most this many k-mers are unmatched in both texts together.
     band = int((len(a) + len(b)) * (1 - least) / (1 + least)) + 1
-    return 0 if abs(len(a) - len(b)) > band else common_in_order(a, b, band)
+    if abs(len(a) - len(b)) > band or np.isin(a, b, invert=True).sum() + np.isin(b, a, invert=True).sum() > band:
+        return 0
+    return common_in_order(a, b, band)
 
 
 def _runs_of(column: pa.Array) -> Iterator[np.ndarray]:
@@ -149,16 +151,16 @@ def _runs_of(column: pa.Array) -> Iterator[np.ndarray]:
         yield from (runs[i:j] for i, j in zip(bounds[:-1], bounds[1:]))
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Shared k-mers and sizes for pairs of texts, a block of texts at a time."""
     for batch in batches:
-        found = [(alignment(a, b, SIMILARITY / 2), len(a), len(b)) for a, b in zip(_runs_of(batch.column(2)), _runs_of(batch.column(3)))]
+        found = [(alignment(a, b, least), len(a), len(b)) for a, b in zip(_runs_of(batch.column(2)), _runs_of(batch.column(3)))]
         numbers = np.array(found, np.int64).reshape(-1, 3)
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, numbers.T.copy())], ["a", "b", "shared", "n_a", "n_b"])
 
 
-def _align(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add ``shared``, ``n_a`` and ``n_b`` to pairs of nodes (a, b).
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those pairs of nodes (a, b) that reach the similarity.
 
     A node with many partners is dealt over as many copies of its text as it has hundreds of
     partners, so no task gets them all.
@@ -170,12 +172,57 @@ def _align(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     dealt = pairs.join(spread, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("copies")).cast("int")).drop("copies")
     both = (dealt.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             .join(left.drop("copies"), ["a", "part"]).select("a", "b", "text_a", "text_b"))
-    return materialize(map_arrow(both, _compared, "a binary, b binary, shared long, n_a long, n_b long"))
+    compared = map_arrow(both, lambda batches: _compared(batches, similarity), "a binary, b binary, shared long, n_a long, n_b long")
+    enough = similarity / (1 + similarity)  # shared k-mers over all k-mers of both texts
+    # Read back from files, the pairs have their true size; Spark's estimates multiply with every join
+    # before a checkpoint, until planning the joins in components() takes minutes.
+    path = fresh_path(pairs.sparkSession, "similar_texts")
+    compared.where(F.col("shared") >= enough * (F.col("n_a") + F.col("n_b")) - 1e-9).select("a", "b").write.parquet(path)
+    return pairs.sparkSession.read.parquet(path)
+
+
+def _listed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every labelled k-mer of every text, with the number of k-mers in the text."""
+    for batch in batches:
+        for block in blocks(batch.column(1)):
+            words = scan_words(block)
+            runs, bounds = kmers(words.hash, words.first)
+            sizes = np.diff(bounds)
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(pa.array(row + block.row)), pa.array(_labelled(runs, bounds).view(np.int64)), pa.array(sizes[row])], ["node", "run", "n"])
+
+
+def _unconnected(held: DataFrame, edges: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of nodes that agree in a band, that ``edges`` do not connect and that can reach
+    the similarity.
+
+    Two texts that reach it share one of the rarest k-mers of both: if they had none in common among
+    the first ``n - similarity * n + 1`` of their ``n``, too few would be left.  So texts that only
+    have a common passage make no pairs.  Nor do texts of one group, however large it is: nodes
+    outside the largest group of a k-mer are paired with the others.
+    """
+    grouped = materialize(held.join(components(edges), "node", "left").select("band", "key", "node", F.coalesce("root", "node").alias("root")))
+    several = grouped.groupBy("band", "key").agg((F.min("root") != F.max("root")).alias("several")).where("several").drop("several")
+    nodes = materialize(grouped.join(several, ["band", "key"]).groupBy("node").agg(F.first("root").alias("root"), F.collect_list("key").alias("keys")))
+    runs = materialize(map_arrow(texts.join(nodes, "node", "left_semi").select("node", "text"), _listed_runs, "node binary, run long, n long"))
+    shared = runs.groupBy("run").agg(F.count("*").alias("times")).where("times > 1")
+    # K-mers that no other text has come first, but lead to no pair.
+    rarest = runs.join(shared, "run").groupBy("node").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("times", "run"))).alias("runs"))
+    room = F.size("runs") - F.ceil(F.col("n") * similarity - 1e-9).cast("int") + 1
+    telling = materialize(rarest.where(room > 0).select("node", "n", F.explode(F.slice("runs", 1, room)["run"]).alias("run")).join(nodes, "node"))
+    groups = telling.groupBy("run", "root").agg(F.count("*").alias("size"))
+    largest = groups.groupBy("run").agg(F.max(F.struct("size", "root"))["root"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    outside = telling.join(largest.drop("groups"), "run").where("root != largest")
+    return outside.alias("a").join(telling.alias("b"), F.expr(
+        "a.run = b.run AND a.root != b.root AND (b.root = a.largest OR a.node < b.node)") & F.arrays_overlap("a.keys", "b.keys")
+        & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * similarity - 1e-9)).select(
+        F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
 
 
 def links(nodes: DataFrame, similarity: float = SIMILARITY, rounds: int = ROUNDS) -> DataFrame:
-    """Pairs (a, b) of distinct texts that reach the similarity, enough of them to connect every
-    group.  ``nodes`` has ``node`` (a binary key of the text) and ``text``, and may repeat rows."""
+    """Pairs (a, b) of distinct texts that reach the similarity, enough of them to connect all that
+    any candidates connect.  ``nodes`` has ``node`` (a binary key of the text) and ``text``, and may repeat rows."""
     banded = materialize(map_arrow(nodes, _sketches, "node binary, bands array<long>").distinct()
                          .select("node", F.posexplode("bands").alias("band", "key")))
     shared = banded.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
@@ -184,14 +231,12 @@ def links(nodes: DataFrame, similarity: float = SIMILARITY, rounds: int = ROUNDS
     weight = held.groupBy("node").agg(F.sum("size").alias("weight"))
     open_ = materialize(held.drop("size").join(weight, "node"))
     texts = materialize(nodes.join(weight.select("node"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")))
-    enough = similarity / (1 + similarity)  # shared k-mers over all k-mers of both texts
     found = None
     for _ in range(rounds):
         hubs = open_.groupBy("band", "key").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
         led = open_.join(hubs, ["band", "key"]).where("node != hub")
         pairs = led.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-        close = materialize(_align(pairs, texts).where(
-            F.col("shared") >= enough * (F.col("n_a") + F.col("n_b")) - 1e-9).select("a", "b"))
+        close = _similar(pairs, texts, similarity)
         found = close if found is None else found.unionByName(close)
         # Texts far from their hub go on among themselves, with the next hub.
         left = led.join(close, (led.hub == close.a) & (led.node == close.b), "left_anti").drop("hub")
@@ -199,7 +244,7 @@ def links(nodes: DataFrame, similarity: float = SIMILARITY, rounds: int = ROUNDS
         open_ = materialize(left.join(several, ["band", "key"]))
         if open_.isEmpty():
             break
-    return found
+    return found.unionByName(_similar(_unconnected(held, found, texts, similarity), texts, similarity))
 
 
 def components(edges: DataFrame) -> DataFrame:

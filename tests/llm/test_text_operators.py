@@ -110,6 +110,29 @@ def test_near_duplicates_form_classes(spark):
     assert order_minhash.one_of_each(table(spark, texts)).count() == len(texts) - 4
 
 
+def test_classes_connect_all_similar_candidates(spark):
+    import numpy as np
+    import pyarrow as pa
+    r, texts = random.Random(5), []
+    for series in range(40):
+        words = prose(series, 300, 5000).split()
+        for revision in range(12):
+            for i in r.sample(range(300), 6):
+                words[i] = f"r{series}x{revision}x{i}"
+            texts.append(" ".join(words))
+    runs = list(order_minhash._runs_of(pa.array(texts)))
+    bands = order_minhash.sketch(np.concatenate(runs), np.cumsum([0, *map(len, runs)]))
+    smallest = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a - a % 12, a):
+            shared = order_minhash.common_in_order(runs[a], runs[b], 300) if (bands[a] == bands[b]).any() else 0
+            if shared >= 0.8 * (len(runs[a]) + len(runs[b]) - shared):
+                low, high = sorted((smallest[a], smallest[b]))
+                smallest = [low if x == high else x for x in smallest]
+    found = by_id(order_minhash.near_duplicate_classes(table(spark, texts)))
+    assert [found[i]["class_id"] for i in range(len(texts))] == smallest
+
+
 def test_alignment_equals_longest_common_subsequence():
     import numpy as np
     r = random.Random(4)
