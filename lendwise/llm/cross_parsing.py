@@ -23,8 +23,10 @@ from lendwise.llm.columns import bucket
 from lendwise.llm.shipping import cached, map_arrow
 from lendwise.llm.wordscan import IN_WORD, LOWER, Block, blocks
 
-#: Reference text of a language, in bytes, and the longest document taken into it, in characters.
+#: Reference text of a language, in bytes, and the most that one document gives to it, in characters.
 REFERENCE_BYTES, LONGEST_SAMPLE = 60_000, 20_000
+#: About how many documents of a language its reference is chosen from.
+SAMPLED = 150
 #: Documents are parsed in pieces of this many bytes; a phrase ends with its piece.
 PIECE = 256
 UNKNOWN = "und"
@@ -129,19 +131,26 @@ def _identified(batches: Iterator[pa.RecordBatch], references: Broadcast) -> Ite
                 pa.array(np.where(known, share, 0.0))], ["id", "lang", "score"])
 
 
+def highest_chosen(n: int) -> int:
+    """The 64-bit hash up to which about SAMPLED of ``n`` documents lie, or all if there are fewer."""
+    return (min(n, SAMPLED) << 64) // n - (1 << 63) - 1
+
+
 def reference_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
-    """About REFERENCE_BYTES of text for each language, from whole documents chosen by a hash of their id."""
+    """About REFERENCE_BYTES of text for each language, from documents chosen by a hash of their id.
+    Long documents give a piece from their middle."""
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     counts = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
     if not counts:
         return {}
-    part = F.pmod(F.xxhash64(F.lit("reference"), F.col(id_col)), F.lit(1_000_000))
+    part = F.xxhash64(F.lit("reference"), F.col(id_col))
     chosen = F.lit(False)
     for lang, n in counts.items():
-        chosen = chosen | ((F.col(lang_col) == lang) & (part < int(1_000_000 * min(1.0, 150 / n))))
-    short = known.where(chosen & (F.length(text_col) <= LONGEST_SAMPLE))
+        chosen = chosen | ((F.col(lang_col) == lang) & (part <= highest_chosen(n)))
+    before = F.greatest(F.lit(0), F.length(text_col) - LONGEST_SAMPLE) / 2
+    pieces = known.where(chosen).select(lang_col, F.substring(text_col, before.cast("int") + 1, F.lit(LONGEST_SAMPLE)).alias("piece"), part.alias("part"))
     texts: dict[str, bytes] = {}
-    for lang, text in short.select(lang_col, text_col).orderBy(part, text_col).collect():
+    for lang, text in pieces.orderBy("part", "piece").select(lang_col, "piece").collect():
         so_far = texts.get(lang, b"")
         if len(so_far) < REFERENCE_BYTES:
             texts[lang] = so_far + text.encode() + b" "

@@ -157,6 +157,19 @@ def test_languages_are_told_apart(spark):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def test_languages_of_long_documents_are_learned(spark):
+    r = random.Random(2)
+    texts = [" ".join(r.choices(("badokilu", "lumodoba", "kimo") if i % 2 else ("stragren", "pfilwotz", "wochtz"), k=3500 if i % 2 else 50)) for i in range(24)]
+    found = by_id(cross_parsing.learn_and_identify(table(spark, texts, lang=["bb", "aa"] * 12)))
+    assert [found[i]["lang_pred"] for i in range(24)] == ["bb", "aa"] * 12
+
+
+def test_reference_documents_are_chosen_at_every_size():
+    for n in (1, 150, 151, 10**6, 10**9, 10**13):
+        chosen = (cross_parsing.highest_chosen(n) + 2**63 + 1) / 2**64 * n
+        assert math.isclose(chosen, min(n, 150), rel_tol=1e-3)
+
+
 def test_byte_model_equals_plain_prediction_by_partial_matching(spark):
     texts = [*ODD[:7], *(prose(i, 30, 50) for i in range(25))]
     found = by_id(ppm.learn_and_score(table(spark, texts)))
