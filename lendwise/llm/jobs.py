@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.llm import (bpe, cross_parsing, decontamination, licence_index, line_windows, order_minhash, ppm,
-                          secret_scan, syncmers, toxicity)
+                          secret_scan, syncmers, threshold_search, toxicity)
 from lendwise.llm.columns import bucket
 from lendwise.sources.tables import table_path
 
@@ -80,3 +80,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         _sha256(F.array_join("items", ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest inner product."""
+    vectors = _table(spark, data_dir, "embeddings")
+    found = threshold_search.highest_products(vectors, vectors.where("vec_id % 20 = 0"))
+    return found.withColumnRenamed("id", "vec_id")
