@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.llm.columns import unused
@@ -197,10 +197,13 @@ def _unconnected(held: DataFrame, edges: DataFrame, texts: DataFrame, similarity
     """Pairs (a, b) of nodes that agree in a band, that ``edges`` do not connect and that can reach
     the similarity.
 
-    Two texts that reach it share one of the rarest k-mers of both: if they had none in common among
-    the first ``n - similarity * n + 1`` of their ``n``, too few would be left.  So texts that only
-    have a common passage make no pairs.  Nor do texts of one group, however large it is: nodes
-    outside the largest group of a k-mer are paired with the others.
+    Two texts that reach it share one of the rarest k-mers of both.  If they had none in common
+    among the first ``n - similarity * n + 1`` of the longer text's ``n``, too few would be left; of
+    the shorter text about half as many must be looked at, because the longer one has at least as
+    many k-mers to match.  So texts that only have a common passage make no pairs, nor do copies
+    that were each changed in their own way and are too far from each other.  Texts of one group,
+    however large it is, make none either: nodes outside the largest group of a k-mer are paired
+    with the others.
     """
     grouped = materialize(held.join(components(edges), "node", "left").select("band", "key", "node", F.coalesce("root", "node").alias("root")))
     several = grouped.groupBy("band", "key").agg((F.min("root") != F.max("root")).alias("several")).where("several").drop("several")
@@ -209,15 +212,26 @@ def _unconnected(held: DataFrame, edges: DataFrame, texts: DataFrame, similarity
     shared = runs.groupBy("run").agg(F.count("*").alias("times")).where("times > 1")
     # K-mers that no other text has come first, but lead to no pair.
     rarest = runs.join(shared, "run").groupBy("node").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("times", "run"))).alias("runs"))
-    room = F.size("runs") - F.ceil(F.col("n") * similarity - 1e-9).cast("int") + 1
-    telling = materialize(rarest.where(room > 0).select("node", "n", F.explode(F.slice("runs", 1, room)["run"]).alias("run")).join(nodes, "node"))
-    groups = telling.groupBy("run", "root").agg(F.count("*").alias("size"))
-    largest = groups.groupBy("run").agg(F.max(F.struct("size", "root"))["root"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    outside = telling.join(largest.drop("groups"), "run").where("root != largest")
-    return outside.alias("a").join(telling.alias("b"), F.expr(
-        "a.run = b.run AND a.root != b.root AND (b.root = a.largest OR a.node < b.node)") & F.arrays_overlap("a.keys", "b.keys")
-        & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * similarity - 1e-9)).select(
-        F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+
+    def looked_at(share: float) -> Column:
+        return F.size("runs") - F.ceil(F.col("n") * share - 1e-9).cast("int") + 1
+
+    telling = rarest.where(looked_at(similarity) > 0).select(
+        "node", "n", looked_at(2 * similarity / (1 + similarity)).alias("first"), F.posexplode(F.slice("runs", 1, looked_at(similarity))["run"]).alias("place", "run"))
+    telling = materialize(telling.select("node", "n", "run", (F.col("place") < F.col("first")).alias("early")).join(nodes, "node"))
+    groups = telling.groupBy("run", "root").agg(F.count("*").alias("size"), F.max("early").alias("early"))
+    largest = groups.groupBy("run").agg(F.max(F.struct("size", "root"))["root"].alias("largest"), F.count("*").alias("groups"),
+                                        F.max("early").alias("early")).where("groups > 1 AND early")
+    placed = materialize(telling.join(largest.select("run", "largest"), "run").withColumn("outside", F.col("root") != F.col("largest")))
+
+    def pairs(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+        return shorter.alias("a").join(longer.alias("b"), F.expr(
+            "a.run = b.run AND a.root != b.root AND struct(a.n, a.node) < struct(b.n, b.node)") & F.arrays_overlap("a.keys", "b.keys")
+            & (F.col("a.n") >= F.col("b.n") * similarity - 1e-9)).select(
+            F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+
+    return pairs(placed.where("early AND outside"), placed).unionByName(
+        pairs(placed.where("early AND NOT outside"), placed.where("outside"))).distinct()
 
 
 def links(nodes: DataFrame, similarity: float = SIMILARITY, rounds: int = ROUNDS) -> DataFrame:
@@ -290,6 +304,14 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """The documents that stand for their classes, with all their columns."""
-    gone = near_duplicate_classes(docs, id_col, text_col, similarity).where(~F.col("keep")).select(F.col(id_col).alias(unused(docs, "gone_id"))).distinct()
-    return docs.join(gone, docs[id_col] == gone[gone.columns[0]], "left_anti")
+    """One document of each class, with all its columns: the one with the smallest id (NULL first).
+
+    Rows are told apart by id and text, so of rows that share an id only the near-duplicates go, and
+    of rows that repeat both one stays.
+    """
+    row, mark = unused(docs, "row"), unused(docs, "mark")
+    marked = docs.withColumn(mark, F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
+    found = near_duplicate_classes(marked.select(F.struct(F.col(id_col).alias("id"), F.col(mark).alias("mark")).alias(row), text_col), row, text_col, similarity)
+    gone = found.where(~F.col("keep")).select(F.col(row)["id"].alias("gone_id"), F.col(row)["mark"].alias("gone_mark")).distinct()
+    left = marked.join(gone, marked[id_col].eqNullSafe(gone["gone_id"]) & (marked[mark] == gone["gone_mark"]), "left_anti")
+    return left.dropDuplicates([id_col, mark]).drop(mark)
