@@ -27,8 +27,8 @@ from lendwise.llm.shipping import cached, map_arrow
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: How the byte-level vocabularies split a text into words before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Words that a process remembers with their ids, and the longest of them.
-REMEMBERED, LONGEST = 400_000, 200
+#: Words and pairs of tokens that a process remembers, about 60 MB, and the longest of the words.
+REMEMBERED, REMEMBERED_PAIRS, LONGEST = 100_000, 250_000, 50
 
 
 def _byte_letters() -> dict[str, int]:
@@ -104,7 +104,7 @@ class Encoder:
         """Ids of one word, without any split."""
         data = word.encode().decode("latin-1")
         known = self._fits
-        if len(known) > 1_000_000:
+        if len(known) > REMEMBERED_PAIRS:
             known.clear()
         size, last = self._size, [-1] * len(data)
         for end, token in self._automaton.iter(data):

@@ -35,6 +35,12 @@ def bucket(column: Column, remainder_of: int) -> Column:
     return F.crc32(F.coalesce(column.cast("string"), F.lit("")).cast("binary")) % remainder_of
 
 
+def chosen(column: Column, wanted: int, total: int, purpose: str) -> Column:
+    """True for about ``wanted`` of ``total`` different values, or all if there are fewer, by a hash
+    that differs for each ``purpose``."""
+    return F.xxhash64(F.lit(purpose), column) <= (min(max(total, 1), wanted) << 64) // max(total, 1) - (1 << 63) - 1
+
+
 def number_array(values: Iterable[float | int], kind: str) -> Column:
     """A constant array column; Spark folds it into one literal when it plans the query."""
     return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")

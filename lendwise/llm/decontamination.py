@@ -17,9 +17,12 @@ from lendwise.llm.columns import WORD_GAP, let, number_array, unused, words
 from lendwise.workspace import materialize
 
 WINDOW = 10
-#: Up to this many benchmark windows, their bitmap and the windows themselves go to every task
-#: (a few hundred bytes each); beyond it the same steps run as shuffled joins, without a bitmap.
+#: Up to this many benchmark windows go to every task (a few hundred bytes each); beyond it the
+#: places that pass the bitmap are shuffled to them.
 MAX_BROADCAST_WINDOWS = 200_000
+#: Bits of the bitmap that every task holds.  With more windows than it has room for, more places
+#: pass it in vain, but none is missed.
+MAX_BITS = 1 << 26
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -42,16 +45,25 @@ def _word_hashes(folded: Column) -> Column:
     return F.transform(folded, lambda w: F.xxhash64(w))
 
 
-def _bitmap(windows: DataFrame, size: int) -> tuple[Column, int]:
-    """A bitmap over the probes of the windows of one size: two bits set for each, in 128 or more."""
-    probes = [r[0] for r in windows.where(F.col("size") == size).select(
-        let(_word_hashes(F.split(F.lower("gram"), " ")), lambda h: _probe(h, F.lit(0), size))).collect()]
-    bits = 1 << max(6, (128 * len(probes) - 1).bit_length())
+def _folded_words(text: Column) -> Column:
+    """The words of a text with all letters lower-cased.  The small sigma at the end of a word is the
+    same as elsewhere: which one a capital becomes depends on its neighbours."""
+    return F.array_remove(F.split(F.replace(F.lower(text), F.lit("\u03c2"), F.lit("\u03c3")), WORD_GAP), "")
+
+
+def _bitmap(windows: DataFrame, size: int, count: int) -> tuple[Column, int]:
+    """A bitmap over the probes of the ``count`` windows of one size: two bits set for each, in 128 or
+    more while there is room."""
+    bits = min(1 << max(6, (128 * count - 1).bit_length()), MAX_BITS)
+    probe = let(_word_hashes(_folded_words(F.col("gram"))), lambda h: _probe(h, F.lit(0), size))
+    places = windows.where(F.col("size") == size).select(probe.alias("p")).select(F.explode(F.array(
+        F.col("p").bitwiseAND(F.lit(bits - 1)), F.shiftright("p", 32).bitwiseAND(F.lit(bits - 1)))).alias("at"))
+    set_bits = places.groupBy(F.shiftright("at", 6).alias("cell")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(at & 63 AS INT))")).alias("value"))
     cells = [0] * (bits // 64)
-    for p in probes:
-        for at in (p & (bits - 1), (p >> 32) & (bits - 1)):
-            cells[at >> 6] |= 1 << (at & 63)
-    return number_array((c - (1 << 64) if c >> 63 else c for c in cells), "bigint"), bits
+    for cell, value in set_bits.collect():
+        cells[cell] = value
+    return number_array(cells, "bigint"), bits
 
 
 def _set_bit(bitmap: Column, at: Column) -> Column:
@@ -68,13 +80,11 @@ def scan(docs: DataFrame, windows: DataFrame, id_col: str = "doc_id", text_col:
     # Folding all letters finds a superset of the places and keeps the words' numbers; the exact
     # words decide afterwards.
     read = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), text.alias("text"),
-                       F.array_remove(F.split(F.lower(text), WORD_GAP), "").alias("folded"))
+                       _folded_words(text).alias("folded"))
 
     def places(h: Column, size: int) -> Column:
         last = F.size(h) - size
-        if not small:
-            return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-        bitmap, bits = _bitmap(windows, size)
+        bitmap, bits = _bitmap(windows, size, counts[size])
         mask = F.lit(bits - 1)
         return F.filter(F.array_compact(F.transform(F.transform(h, lambda x, i: _probe(h, i, size)), lambda p, i: F.when(
             _set_bit(bitmap, p.bitwiseAND(mask)) & _set_bit(bitmap, F.shiftright(p, 32).bitwiseAND(mask)), i))), lambda i: i <= last)

@@ -15,7 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwise.llm.columns import bucket, let, number_array
+from lendwise.llm.columns import chosen, let, number_array
+from lendwise.workspace import materialize
 
 ASSIGN = r"""(?=[PpSsTtAa])(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
@@ -27,26 +28,36 @@ MODEL_KIND = "random"
 TOKEN = r"[A-Za-z0-9+/_=-]{16,}"
 #: Documents that the two models learn from, at most; they are chosen by a hash of their id.
 TRAINING_DOCUMENTS = 10_000
+#: Models fitted after the first, and how many pairs the overall frequency of a character stands for.
+REFITS, BACKOFF = 1, 50
 #: Natural logarithm of how many times likelier the random model must make a token.
 MIN_RATIO = 10.0
+#: Matches whose places are added up together.
+STRETCH = 64
 _SPAN = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 
 
 def spans_of(text: Column, pattern: str, kind: str) -> Column:
     """Leftmost non-overlapping matches as array<struct<kind, start, end, value>>, in characters.
-    The texts between matches give their positions."""
-    whole = f"({pattern})"
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPAN).alias("spans"))
 
-    def step(gaps: Column, found: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, lambda acc, i: let(
-            acc["at"] + F.length(F.get(gaps, i)), lambda s: let(s + F.length(F.get(found, i)), lambda e: F.struct(
-                e.alias("at"), F.concat(acc["spans"], F.array(F.struct(
-                    F.lit(kind).alias("kind"), s.alias("start"), e.alias("end"), F.get(found, i).alias("value")))).alias("spans")))),
-            lambda acc: acc["spans"])
+    The texts between matches give their positions.  They are added up within stretches of matches
+    and from stretch to stretch, so the work grows in proportion to the number of matches.
+    """
+    def ends(sizes: Column) -> Column:
+        return F.aggregate(sizes, F.array().cast("array<bigint>"), lambda acc, n: F.concat(
+            acc, F.array(F.coalesce(F.get(acc, F.size(acc) - 1), F.lit(0)) + n)))
+
+    def spans(gaps: Column, found: Column) -> Column:
+        stretches = F.transform(F.sequence(F.lit(0), F.size(found) - 1, F.lit(STRETCH)), lambda first: let(ends(F.transform(
+            F.sequence(first, F.least(first + STRETCH, F.size(found)) - 1), lambda i: F.length(F.get(gaps, i)) + F.length(F.get(found, i)))),
+            lambda stops: F.struct(first.alias("first"), stops.alias("stops"))))
+        return let(stretches, lambda parts: let(ends(F.transform(parts, lambda p: F.element_at(p["stops"], -1))), lambda before: F.flatten(
+            F.transform(parts, lambda p, n: let(F.coalesce(F.get(before, n - 1), F.lit(0)), lambda at: F.transform(p["stops"], lambda stop, i: let(
+                F.get(found, p["first"] + i), lambda value: F.struct(
+                    F.lit(kind).alias("kind"), (at + stop - F.length(value)).alias("start"), (at + stop).alias("end"), value.alias("value")))))))))
 
-    return let(F.regexp_extract_all(text, F.lit(whole), F.lit(1)), lambda found: F.when(F.size(found) > 0, let(
-        F.split(text, pattern), lambda gaps: step(gaps, found))).otherwise(F.array().cast(_SPAN)))
+    return let(F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1)), lambda found: F.when(F.size(found) > 0, let(
+        F.split(text, pattern), lambda gaps: spans(gaps, found))).otherwise(F.array().cast(_SPAN)))
 
 
 def pattern_spans(text: Column) -> Column:
@@ -70,11 +81,12 @@ def random_string_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Log-likelihood ratio of every character pair, random over ordinary, as 128 x 128 values.
 
     Learned from at most about ``TRAINING_DOCUMENTS`` documents; without samples of random
-    strings, every letter and digit follows any other with equal probability.
+    strings, every letter and digit follows any other with equal probability.  Random strings that
+    no pattern labels are among the ordinary ones at first; what a model does not find clearly
+    ordinary is left out of the next.
     """
     total = docs.count()
-    share = min(1.0, TRAINING_DOCUMENTS / max(total, 1))
-    sample = docs.where(bucket(F.col(id_col), 1_000_000) < int(share * 1_000_000)) if share < 1 else docs
+    sample = docs.where(chosen(F.coalesce(F.col(id_col).cast("string"), F.lit("")), TRAINING_DOCUMENTS, total, "secrets"))
     text = F.coalesce(F.col(text_col), F.lit(""))
     read = sample.select(text.alias("text"), pattern_spans(text).alias("known"))
     value = F.regexp_extract(F.col("s.value"), ASSIGN, 2)
@@ -83,15 +95,31 @@ def random_string_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     known = F.transform("known", lambda s: s["value"])
     ordinary = read.select(F.explode(F.regexp_extract_all("text", F.lit(r"([A-Za-z0-9+/_=-]{10,})"), F.lit(1))).alias("token"), known.alias("known")).where(
         ~F.exists("known", lambda v: F.contains(v, F.col("token")) | F.contains(F.col("token"), v))).select("token", F.lit(False).alias("random"))
-    pairs = secret.unionByName(ordinary).select("random", F.explode(_bigrams(F.col("token"))).alias("pair"))
+    tokens = materialize(secret.unionByName(ordinary))
+    model = _ratios(tokens)
+    for _ in range(REFITS):
+        model = _ratios(tokens.where(F.col("random") | (randomness(F.col("token"), model) < -MIN_RATIO)))
+    return model
+
+
+def _ratios(tokens: DataFrame) -> list[float]:
+    """The logarithms for all pairs, from tokens marked as random or not."""
+    pairs = tokens.select("random", F.explode(_bigrams(F.col("token"))).alias("pair"))
     counts = {(r["random"], r["pair"]): r["count"] for r in pairs.groupBy("random", "pair").count().collect()}
     letters = [c for c in range(128) if chr(c).isalnum() or chr(c) in "+/_=-"]
+    probability = {}
+    for kind in (True, False):
+        seen = {b: sum(counts.get((kind, a * 128 + b), 0) for a in letters) for b in letters}
+        total = sum(seen.values()) + 0.5 * len(letters)
+        for a in letters:
+            after = sum(counts.get((kind, a * 128 + b), 0) for b in letters)
+            for b in letters:
+                share = (seen[b] + 0.5) / total  # what follows a rare character is told by all others
+                probability[kind, a, b] = (counts.get((kind, a * 128 + b), 0) + BACKOFF * share) / (after + BACKOFF)
     table = [0.0] * (128 * 128)
     for a in letters:
-        totals = {kind: sum(counts.get((kind, a * 128 + b), 0) for b in letters) for kind in (True, False)}
         for b in letters:
-            p = {kind: (counts.get((kind, a * 128 + b), 0) + 0.5) / (totals[kind] + 0.5 * len(letters)) for kind in (True, False)}
-            table[a * 128 + b] = round(math.log(p[True] / p[False]), 4)
+            table[a * 128 + b] = round(math.log(probability[True, a, b] / probability[False, a, b]), 4)
     return table
 
 

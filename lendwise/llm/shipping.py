@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import zipfile
 from collections.abc import Callable, Iterator
@@ -49,8 +50,11 @@ def _run(function: Callable, owner: str, batches: Iterator[pa.RecordBatch]) -> I
 
 def release_others(owner: str) -> None:
     """Forget what ``cached`` built for modules other than ``owner``."""
-    for key in [k for k in _BUILT if k[0] != owner]:
+    others = [k for k in _BUILT if k[0] != owner]
+    for key in others:
         del _BUILT[key]
+    if others:
+        gc.collect()  # models whose parts refer to each other stay in memory until then
 
 
 def cached(build: Callable, shared: Broadcast) -> object:

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwise.llm.columns import bucket
+from lendwise.llm.columns import bucket, chosen
 from lendwise.llm.shipping import map_arrow
 from lendwise.llm.wordscan import Block, blocks, position_in, scan_words
 
@@ -195,9 +195,8 @@ def learn_and_score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """Scores of all documents, learned from labelled ones outside the held-out fifth (crc32 of the id
     modulo 5 is 0).  Ids with several labels count as toxic if one of them says so."""
     usable = labels.where(F.col(toxic_col).isNotNull() & (bucket(F.col(id_col), 5) != 0)).groupBy(id_col).agg(F.max(toxic_col).alias("known_toxic"))
-    share = min(1.0, LABELLED_DOCUMENTS / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64(F.lit("labelled"), F.col(id_col)), F.lit(1_000_000)) < int(share * 1_000_000))
+    used = usable.where(chosen(F.col(id_col), LABELLED_DOCUMENTS, usable.count(), "labelled"))
     # About LABELLED_DOCUMENTS ids at every size, so they go to the texts and no text is shuffled.
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        F.broadcast(chosen.select(F.col(id_col).alias("known_id"), "known_toxic")), F.col("known_id") == F.col("id"))
+        F.broadcast(used.select(F.col(id_col).alias("known_id"), "known_toxic")), F.col("known_id") == F.col("id"))
     return score(docs, learn(labelled, "text", "known_toxic"), id_col, text_col)

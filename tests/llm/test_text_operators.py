@@ -77,6 +77,25 @@ def test_secret_spans_equal_python_matches(spark):
         assert got == sorted(want, key=lambda s: (s[1], secret_scan.KINDS.index(s[0])))
 
 
+def test_unlabelled_random_strings_are_found(spark):
+    # Made-up credentials: random letters and digits, one labelled and one bare in every text.
+    r, letters = random.Random(8), "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    parts = ["get", "user", "account", "Balance", "monthly", "Report", "index", "value", "config", "Handler", "table2", "v3"]
+    names = ["_".join(r.choices(parts, k=4)) for _ in range(500)]
+    bare = ["".join(r.choices(letters, k=24)) for _ in names]
+    texts = [f"token={''.join(r.choices(letters, k=24))} {name} {b}" for name, b in zip(names, bare)]
+    found = by_id(secret_scan.find_secrets(table(spark, texts)))
+    values = [{s["value"] for s in found[i]["spans"] if s["kind"] == secret_scan.MODEL_KIND} for i in range(500)]
+    assert sum(b in v for b, v in zip(bare, values)) > 450
+    assert not any(name in v for name, v in zip(names, values))
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    text = " ".join(f"identifier_number_{i}" for i in range(100_000)) + " password=abcdef1"
+    spans = by_id(secret_scan.find_secrets(table(spark, [text])))[0]["spans"]
+    assert [(s["kind"], s["end"]) for s in spans] == [("assign", len(text))]
+
+
 def test_licence_phrases_and_templates(spark):
     texts = [*ODD, "All RIGHTS, reserved. cc-by all rights reserved", "x Licensed under the Apache License, Version 2.0. y", "cc", *["plain text"] * 30]
     found = by_id(licence_index.find_licences(table(spark, texts)))
@@ -219,9 +238,12 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert found[i]["decoded_sha256"] == hashlib.sha256((t or "").encode()).hexdigest()
 
 
-def test_benchmark_words_equal_brute_force(spark):
-    items = [prose(90, 25), prose(91, 10), "Only Four Words Here", "ÉCOLE 12", None, "", prose(90, 25)]
-    texts = [*ODD, prose(1, 50) + " " + prose(90, 25).upper() + " " + prose(2, 20), "so only, four WORDS here; " * 3, prose(91, 9), prose(5, 80)]
+@pytest.mark.parametrize("limits", [{}, {"MAX_BROADCAST_WINDOWS": 0, "MAX_BITS": 64}])
+def test_benchmark_words_equal_brute_force(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(decontamination, name, value)
+    items = [prose(90, 25), prose(91, 10), "Only Four Words Here", "ÉCOLE 12", None, "", prose(90, 25), "Ο Β Γ Σ"]
+    texts = [*ODD, "Ο.Β.Γ.Σ.", prose(1, 50) + " " + prose(90, 25).upper() + " " + prose(2, 20), "so only, four WORDS here; " * 3, prose(91, 9), prose(5, 80)]
     found = by_id(decontamination.contamination(table(spark, texts), table(spark, items).withColumnRenamed("doc_id", "item_id")))
     windows = defaultdict(set)
     for i, t in enumerate(items):
