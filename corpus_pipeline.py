@@ -8,6 +8,7 @@ executor never reaches beyond one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendwise.llm import bpe, cross_parsing, decontamination, line_windows, order_minhash
 from lendwise.llm.columns import unused
@@ -16,10 +17,16 @@ from lendwise.workspace import fresh_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language: NULL texts and texts without letters."""
-    found = cross_parsing.learn_and_identify(docs).where(f"lang_pred = '{cross_parsing.UNKNOWN}'")
-    gone = found.select(found["doc_id"].alias(unused(docs, "unknown_id"))).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone[gone.columns[0]]), "left_anti")
+    """Drop documents without a language: NULL texts and texts without letters.
+
+    Rows are told apart by id and text, so a document stays if another one with its id goes.
+    """
+    row = unused(docs, "row")
+    mark = F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
+    marked = docs.withColumn(row, F.concat_ws("|", mark, F.col("doc_id").cast("string")))
+    found = cross_parsing.identify(marked, cross_parsing.reference_texts(docs), id_col=row)
+    gone = found.where(F.col("lang_pred") == cross_parsing.UNKNOWN).select(row).distinct()
+    return marked.join(gone, row, "left_anti").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
