@@ -67,9 +67,11 @@ def preset_fill_sql(preset: Preset = PRESET) -> dict[str, str]:
     """
     out: dict[str, str] = {}
     for name, value in preset.text_fill.items():
-        out[name] = f"coalesce({name}, '{value}')"
+        text = value.replace("\\", "\\\\").replace("'", "\\'")
+        out[name] = f"coalesce({name}, '{text}')"
     out["credit_history"] = f"coalesce(CAST(credit_history AS DOUBLE), {float(preset.credit_history_fill)!r})"
-    out["loan_amount_term"] = f"coalesce(loan_amount_term, {int(preset.term_fill)})"
+    term = preset.term_fill
+    out["loan_amount_term"] = f"coalesce(loan_amount_term, {int(term) if term == int(term) else f'{term!r}D'})"
     for name, value in preset.income_fill.items():
         out[name] = f"coalesce(CAST({name} AS DOUBLE), {float(value)!r})"
     return out

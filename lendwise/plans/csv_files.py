@@ -17,7 +17,8 @@ from lendwise import workspace
 from lendwise.operators import independence, model
 from lendwise.plans.modelling import tune_and_grade, write_holdout
 from lendwise.sources.csv_io import APPLICATION_CSV_HEADERS, read_application_csv, write_csv
-from lendwise.spec import PRESET, TESTED_LEVELS, Preset
+from lendwise.sources.damaged_csv import take_in
+from lendwise.spec import PRESET, SCORE_REQUESTS_SCHEMA, TESTED_LEVELS, Preset
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +52,12 @@ def predict_from_csv(spark: SparkSession, labelled_path: str, pending_path: str,
     return report
 
 
+def take_in_requests(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Take in deliveries of loans awaiting a decision, whose files may hold damaged records."""
+    schema = with_csv_headers(spark.createDataFrame([], SCORE_REQUESTS_SCHEMA)).schema
+    return take_in(spark, folder, out_dir or workspace.fresh_path(spark, "damaged_csv_intake"), schema)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="lendwise.plans.csv_files", description="Predict loan outcomes from CSV files.")
     parser.add_argument("labelled", help="CSV file or folder of decided loans, with Loan_Status")

@@ -154,6 +154,43 @@ def start_scoring(stream: DataFrame, fitted: PipelineModel, out_path: str, check
     return _writer(scored, checkpoint, trigger, "append").format("parquet").option("path", out_path).start()
 
 
+def start_decision_watch(requests: DataFrame, outcomes: DataFrame, log_path: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Follow requests and decisions as one stream and log the earliest of each for every loan.
+
+    A micro-batch writes one row for each loan in it to its own ``batch_id=<n>`` folder, which a
+    repeated attempt replaces.  Earliest instants only ever move back, so the log gives the same
+    answer in whatever order rows arrive, and no state has to be kept for open loans.
+    """
+    never = F.lit(None).cast("timestamp")
+    changes = requests.select("loan_id", "received_at", never.alias("decided_at")).unionByName(
+        outcomes.select("loan_id", never.alias("received_at"), "decided_at"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("loan_id").agg(F.min("received_at").alias("first_received_at"), F.min("decided_at").alias("first_decided_at"),
+                                      F.max("decided_at").alias("last_decided_at"))
+         .write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}"))
+
+    return _writer(changes, checkpoint, trigger, "append").foreachBatch(write).start()
+
+
+def overdue_requests(spark: SparkSession, log_path: str, days: int = 30) -> DataFrame:
+    """Loans without a decision within ``days`` of their first request, as far as the log of
+    ``start_decision_watch`` goes.
+
+    A loan is listed once a decision on any loan is as late as its deadline, and is gone from the
+    list when a decision that was in time arrives after all.  ``decided_at`` is a decision that came
+    too late.
+    """
+    seen = read_batches(spark, log_path)
+    now = seen.agg(F.unix_micros(F.max("last_decided_at"))).first()[0]
+    loans = seen.groupBy("loan_id").agg(F.min("first_received_at").alias("first_received_at"), F.min("first_decided_at").alias("decided_at"))
+    deadline = F.col("first_received_at") + F.expr(f"INTERVAL '{24 * days}' HOUR")
+    return loans.withColumn("deadline", deadline).where(
+        (F.unix_micros("deadline") <= F.lit(now)) & (F.col("decided_at").isNull() | (F.col("decided_at") > F.col("deadline")))).select(
+        "loan_id", "first_received_at", "deadline", "decided_at")
+
+
 def await_completion(query: StreamingQuery) -> None:
     """Wait for a query (typically ``availableNow``) to stop, raising its failure if any."""
     query.awaitTermination()

@@ -83,3 +83,11 @@ def streaming_score_job(spark: SparkSession, data_dir: str, model_path: str | No
     out, ckpt = _paths(spark, "streaming_score_job")
     jobs.await_completion(jobs.start_scoring(stream_table(spark, data_dir, "score_requests"), fitted, out, ckpt))
     return spark.read.parquet(out)
+
+
+def streaming_overdue_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans that got no decision within 30 days, from both feeds as they arrive."""
+    log, ckpt = _paths(spark, "streaming_overdue_requests")
+    jobs.await_completion(jobs.start_decision_watch(stream_table(spark, data_dir, "score_requests"),
+                                                    stream_table(spark, data_dir, "loan_outcomes"), log, ckpt))
+    return jobs.overdue_requests(spark, log)

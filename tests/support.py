@@ -11,7 +11,7 @@ TABLES = ["loan_applications", "score_requests", "loan_outcomes", "branches"]
 JOB_MODULES = ["lendwise.plans.profiling", "lendwise.plans.quality", "lendwise.plans.branches",
                "lendwise.plans.outcomes", "lendwise.plans.hypothesis", "lendwise.plans.modelling",
                "lendwise.plans.scoring", "lendwise.plans.monitoring", "lendwise.plans.feed_gate",
-               "lendwise.plans.retraining", "lendwise.streaming.runs"]
+               "lendwise.plans.retraining", "lendwise.plans.model_audit", "lendwise.streaming.runs"]
 
 
 def job(name):

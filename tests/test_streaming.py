@@ -10,9 +10,10 @@ from lendwise.operators.merge import read_merged
 from lendwise.plans.outcomes import current_decisions
 from lendwise.sources.tables import read_table, stream_folder
 from lendwise.spec import LOAN_OUTCOMES_SCHEMA, TESTED_LEVELS
+from lendwise.statements import job_sql
 from lendwise.streaming import jobs
 from lendwise.workspace import fresh_path
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, duck
 
 
 def _landing(spark, df, parts, arrival_col=None):
@@ -104,3 +105,41 @@ def test_approval_rate_by_branch_restart(spark, apps, odd_dir):
         F.count(F.lit(1)), F.count_if(F.col("loan_status").isin("Y", "N")), F.count_if(F.col("loan_status") == "Y"))
     got = spark.read.parquet(f"{base}/out").select("branch_id", "channel", "n_rows", "n_labelled", "n_approved")
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_overdue_requests_in_any_order_and_with_stops(spark, odd_dir):
+    requests = read_table(spark, odd_dir, "score_requests").select("loan_id", "received_at")
+    outcomes = read_table(spark, odd_dir, "loan_outcomes").select("loan_id", "decided_at")
+    never = F.lit(None).cast("timestamp")
+    both = requests.withColumn("decided_at", never).unionByName(outcomes.withColumn("received_at", never)).orderBy(F.rand(3))
+
+    def start(stream, base, ckpt):
+        return jobs.start_decision_watch(stream.where("received_at IS NOT NULL").select("loan_id", "received_at"),
+                                         stream.where("decided_at IS NOT NULL").select("loan_id", "decided_at"), f"{base}/log", ckpt)
+
+    base = _run_in_two_stops(spark, both, 4, start)
+    expected = duck(odd_dir).execute(job_sql("streaming_overdue_requests")).fetchall()
+    assert len(expected) > 10
+    assert_same_rows(jobs.overdue_requests(spark, f"{base}/log").collect(), expected)
+
+
+def test_a_timely_decision_that_arrives_late_withdraws_its_loan(spark):
+    base = fresh_path(spark, "test_watch")
+
+    def arrive(name, *rows):
+        column = "received_at" if name == "requests" else "decided_at"
+        df = spark.createDataFrame(rows, "loan_id string, at string").select("loan_id", F.to_timestamp("at").alias(column))
+        df.write.mode("append").parquet(f"{base}/{name}")
+
+    def listed():
+        streams = [stream_folder(spark, f"{base}/{name}", spark.read.parquet(f"{base}/{name}").schema) for name in ("requests", "outcomes")]
+        jobs.await_completion(jobs.start_decision_watch(*streams, f"{base}/log", f"{base}/checkpoint"))
+        return [r["loan_id"] for r in jobs.overdue_requests(spark, f"{base}/log").orderBy("loan_id").collect()]
+
+    arrive("requests", ("a", "2024-01-01"), ("b", "2024-01-01"), ("c", "2024-03-01"))
+    arrive("outcomes", ("other", "2024-01-30"))
+    assert listed() == []
+    arrive("outcomes", ("other", "2024-02-15"))
+    assert listed() == ["a", "b"]
+    arrive("outcomes", ("a", "2024-01-20"), ("b", "2024-02-20"))
+    assert listed() == ["b"]
