@@ -1,19 +1,24 @@
-"""Models on other questions and of other rows: which requests need manual review, and which past
-decisions contradict the general pattern."""
+"""Models on other questions and of other rows: which requests need manual review, which past
+decisions contradict the general pattern, and which inputs the loan model can do without."""
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise import workspace
+from lendwise.functions.columns import utc_date
 from lendwise.operators import described_model, encoding, model
+from lendwise.operators.auc_comparison import compare_auc
 from lendwise.operators.described_model import TableDescription
 from lendwise.operators.learned_fill import LearnedFill
 from lendwise.operators.splitting import fold_of
@@ -99,3 +104,44 @@ def history_audit_job(spark: SparkSession, data_dir: str, run_dir: str | None =
     worth a second look."""
     latest = latest_by_key(read_table(spark, data_dir, "loan_applications").drop("remarks"), "loan_id", "received_at")
     return audit_history(latest, run_dir or workspace.fresh_path(spark, "history_audit_job"))
+
+
+#: The column behind each of the model's ten inputs.
+INPUT_COLUMNS = dict(zip([*TEXT_CATEGORIES, "credit_history", "loan_amount_term", "applicant_income", "coapplicant_income"],
+                         [*model.CANDIDATE_COLUMNS, *model.INCOME_INPUTS]))
+
+
+def input_necessity(train: DataFrame, later: DataFrame, reg_param: float = 0.01, elastic_net_param: float = 0.1, parallelism: int = 4) -> list[dict]:
+    """Refit the model without each of its inputs in turn and compare how the models rank ``later`` loans."""
+    labels = encoding.label_order(train)
+    encoder = Pipeline(stages=model.encoding_stages(labels)).fit(train)
+    inputs = list(INPUT_COLUMNS.values())
+    encoded = encoder.transform(train).select("label", *inputs).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(left_out: str | None):
+        assembler = VectorAssembler(inputCols=[c for c in inputs if c != left_out], outputCol="features")
+        rows = assembler.transform(encoded).select("label", "features")
+        return assembler, model.classifier(PRESET, reg_param, elastic_net_param, max_iter=300).fit(rows)
+
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            fitted = dict(zip(["full", *INPUT_COLUMNS], pool.map(fit, [None, *inputs])))
+    finally:
+        encoded.unpersist()
+    graded = encoder.transform(later).select("loan_id", (F.col(LABEL) == "Y").alias("positive"), *inputs)
+    sign = 1 if labels[1] == "Y" else -1
+    for name, (assembler, classifier) in fitted.items():  # all in one pass over the loans
+        raw = vector_to_array("rawPrediction")[1] * sign
+        graded = classifier.transform(assembler.transform(graded)).withColumn(f"score {name}", raw).drop(
+            "features", "rawPrediction", "probability", "prediction")
+    return compare_auc(graded, "loan_id", "positive", "score full", [f"score {name}" for name in INPUT_COLUMNS])
+
+
+def input_necessity_job(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """How much worse the model ranks loans received from ``cutoff`` (UTC) on when it has to do without
+    one of its inputs, gender and marital status among them."""
+    latest = latest_by_key(read_table(spark, data_dir, "loan_applications").drop("remarks"), "loan_id", "received_at").where(F.col(LABEL).isin(*OUTCOMES))
+    early = utc_date(F.col("received_at"), spark) < F.lit(cutoff)
+    found = input_necessity(latest.where(early), latest.where(~early))
+    rows = [(r["score"].removeprefix("score "), r["n"], r["auc"], r["auc_other"], r["difference"], r["standard_error"], r["p_value"]) for r in found]
+    return spark.createDataFrame(rows, "input string, n_eval bigint, auc_full double, auc_without double, auc_loss double, standard_error double, p_value double")

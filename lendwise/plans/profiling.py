@@ -7,12 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.functions.columns import join_null_safe, preset_fill_columns
+from lendwise.functions.columns import join_null_safe, preset_fill_columns, utc_date
 from lendwise.operators import profile, statistics
+from lendwise.operators.daily_profile import profile_by_month, store_daily_summaries
 from lendwise.operators.ranking import exact_percentiles
-from lendwise.sources.tables import read_table
+from lendwise.sources.tables import read_table, table_path
 from lendwise.spec import (APPLICATION_FIELDS, LABEL, MEASURES, MONEY_MEASURES, PRESET,
                            TEXT_CATEGORIES)
+from lendwise.workspace import fresh_path
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +37,29 @@ def exploration_filled(df: DataFrame) -> DataFrame:
 
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column positions, names and types the labelled table is read with."""
-    return profile.schema_report(spark, applications(spark, data_dir))
+    """Column positions, names and types of the stored labelled table; fails if they are not those it
+    is read with."""
+    stored = spark.read.parquet(table_path(data_dir, "loan_applications"))
+    declared = applications(spark, data_dir)
+    found, wanted = ([(f.name, f.dataType.simpleString()) for f in df.schema.fields] for df in (stored, declared))
+    if found != wanted:
+        differing = sorted(set(found) ^ set(wanted)) or "their order"
+        raise ValueError(f"the stored columns of loan_applications differ from the declared ones: {differing}")
+    return profile.schema_report(spark, stored)
+
+
+def incremental_profile_job(spark: SparkSession, data_dir: str, summaries: str | None = None) -> DataFrame:
+    """The profile of the growing labelled table at the end of each month, from one stored summary per
+    day of arrival.
+
+    ``summaries`` is the folder of a profile to go on with; days that are in the table again replace
+    their summaries there.
+    """
+    summaries = summaries or fresh_path(spark, "incremental_profile_job")
+    rows = applications(spark, data_dir)
+    arrived = rows.select(*APPLICATION_COLUMNS, utc_date(F.col("received_at"), spark).alias("arrived"))
+    store_daily_summaries(arrived, "arrived", APPLICATION_COLUMNS, summaries)
+    return profile_by_month(spark, summaries)
 
 
 def preview_applications(spark: SparkSession, data_dir: str) -> DataFrame:
