@@ -197,13 +197,12 @@ def _unconnected(held: DataFrame, edges: DataFrame, texts: DataFrame, similarity
     """Pairs (a, b) of nodes that agree in a band, that ``edges`` do not connect and that can reach
     the similarity.
 
-    Two texts that reach it share one of the rarest k-mers of both.  If they had none in common
-    among the first ``n - similarity * n + 1`` of the longer text's ``n``, too few would be left; of
-    the shorter text about half as many must be looked at, because the longer one has at least as
-    many k-mers to match.  So texts that only have a common passage make no pairs, nor do copies
-    that were each changed in their own way and are too far from each other.  Texts of one group,
-    however large it is, make none either: nodes outside the largest group of a k-mer are paired
-    with the others.
+    Two texts that reach it share one of the rarest k-mers of both: were there none in common among
+    the first ``n - shared + 1`` of each text's ``n``, fewer than the ``shared`` k-mers that their
+    sizes call for would be left.  So texts that only have a common passage make no pairs, nor do
+    copies that were each changed in their own way and are too far from each other.  Texts of one
+    group, however large it is, make none either: nodes outside the largest group of a k-mer are
+    paired with the others.
     """
     grouped = materialize(held.join(components(edges), "node", "left").select("band", "key", "node", F.coalesce("root", "node").alias("root")))
     several = grouped.groupBy("band", "key").agg((F.min("root") != F.max("root")).alias("several")).where("several").drop("several")
@@ -212,26 +211,31 @@ def _unconnected(held: DataFrame, edges: DataFrame, texts: DataFrame, similarity
     shared = runs.groupBy("run").agg(F.count("*").alias("times")).where("times > 1")
     # K-mers that no other text has come first, but lead to no pair.
     rarest = runs.join(shared, "run").groupBy("node").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("times", "run"))).alias("runs"))
+    enough = similarity / (1 + similarity)  # shared k-mers over all k-mers of both texts
 
-    def looked_at(share: float) -> Column:
-        return F.size("runs") - F.ceil(F.col("n") * share - 1e-9).cast("int") + 1
+    def looked_at(n: Column, other: Column) -> Column:
+        """How many of a text's ``n`` k-mers are looked at for a partner that has ``other``."""
+        return n - F.ceil((n + other) * enough - 1e-9) + 1
 
-    telling = rarest.where(looked_at(similarity) > 0).select(
-        "node", "n", looked_at(2 * similarity / (1 + similarity)).alias("first"), F.posexplode(F.slice("runs", 1, looked_at(similarity))["run"]).alias("place", "run"))
-    telling = materialize(telling.select("node", "n", "run", (F.col("place") < F.col("first")).alias("early")).join(nodes, "node"))
-    groups = telling.groupBy("run", "root").agg(F.count("*").alias("size"), F.max("early").alias("early"))
-    largest = groups.groupBy("run").agg(F.max(F.struct("size", "root"))["root"].alias("largest"), F.count("*").alias("groups"),
-                                        F.max("early").alias("early")).where("groups > 1 AND early")
-    placed = materialize(telling.join(largest.select("run", "largest"), "run").withColumn("outside", F.col("root") != F.col("largest")))
+    alone = F.col("n") - F.size("runs")
+    told = rarest.select("node", "n", alone.alias("alone"), F.slice("runs", 1, F.greatest(looked_at(F.col("n"), F.col("n") * similarity) - alone, F.lit(0)).cast("int"))["run"].alias("runs"))
+    telling = materialize(told.select("node", "n", "alone", F.posexplode("runs").alias("at", "run")).withColumn("place", F.col("alone") + F.col("at")).drop("alone", "at").join(nodes, "node"))
+    groups = telling.groupBy("run", "root").agg(F.count("*").alias("size"), F.min("n").alias("least"))
+    largest = groups.groupBy("run").agg(F.max(F.struct("size", "root"))["root"].alias("largest"), F.count("*").alias("groups"), F.min("least").alias("least")).where("groups > 1")
+    # The shortest text with the k-mer bounds how many k-mers have to be looked at.
+    useful = F.col("place") < looked_at(F.col("n"), F.greatest(F.col("least"), F.col("n") * similarity))
+    placed = materialize(telling.join(largest.drop("groups"), "run").where(useful).withColumn("outside", F.col("root") != F.col("largest")).drop("largest", "least"))
+    short = F.col("place") < looked_at(F.col("n"), F.col("n"))
 
     def pairs(shorter: DataFrame, longer: DataFrame) -> DataFrame:
-        return shorter.alias("a").join(longer.alias("b"), F.expr(
-            "a.run = b.run AND a.root != b.root AND struct(a.n, a.node) < struct(b.n, b.node)") & F.arrays_overlap("a.keys", "b.keys")
-            & (F.col("a.n") >= F.col("b.n") * similarity - 1e-9)).select(
+        a, b = F.col("a.n"), F.col("b.n")
+        return shorter.alias("a").join(longer.alias("b"), F.expr("a.run = b.run AND a.root != b.root AND struct(a.n, a.node) < struct(b.n, b.node)")
+                                       & (F.col("a.place") < looked_at(a, b)) & (F.col("b.place") < looked_at(b, a)) & (a >= b * similarity - 1e-9)
+                                       & F.arrays_overlap("a.keys", "b.keys")).select(
             F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
 
-    return pairs(placed.where("early AND outside"), placed).unionByName(
-        pairs(placed.where("early AND NOT outside"), placed.where("outside"))).distinct()
+    return pairs(placed.where(short & F.col("outside")), placed).unionByName(
+        pairs(placed.where(short & ~F.col("outside")), placed.where("outside"))).distinct()
 
 
 def links(nodes: DataFrame, similarity: float = SIMILARITY, rounds: int = ROUNDS) -> DataFrame:

@@ -152,6 +152,29 @@ def test_classes_connect_all_similar_candidates(spark):
     assert [found[i]["class_id"] for i in range(len(texts))] == smallest
 
 
+def test_similar_texts_are_found_among_all_pairs(spark):
+    import numpy as np
+    import pyarrow as pa
+    r, texts = random.Random(6), []
+    for group in range(30):
+        base = prose(1000 + group, 150, 5000).split()
+        for _ in range(8):
+            words = [w for w in base if r.random() > 0.004]
+            for _ in range(r.randrange(4)):
+                words[r.randrange(len(words))] = f"n{r.randrange(10**9)}"
+            texts.append(" ".join(words))
+    runs = list(order_minhash._runs_of(pa.array(texts)))
+    similar = []
+    for a in range(len(texts)):
+        for b in range(a - a % 8, a):
+            shared = order_minhash.common_in_order(runs[a], runs[b], 200)
+            if shared >= 0.8 * (len(runs[a]) + len(runs[b]) - shared):
+                similar.append((a, b))
+    found = by_id(order_minhash.near_duplicate_classes(table(spark, texts)))
+    together = [found[a]["class_id"] == found[b]["class_id"] for a, b in similar]
+    assert len(similar) > 100 and np.mean(together) >= 0.99
+
+
 def test_alignment_equals_longest_common_subsequence():
     import numpy as np
     r = random.Random(4)
