@@ -50,11 +50,14 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeats and multi-version loans per incoming table."""
-    # A loan and its arrival (or decision) time fix the row, so these two columns tell copies apart.
-    times = {"loan_applications": "received_at", "score_requests": "received_at", "loan_outcomes": "decided_at"}
-    parts = [versions.duplicate_audit(read_table(spark, data_dir, name).select("loan_id", time), "loan_id", name)
-             for name, time in times.items()]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    def audit(name: str) -> DataFrame:
+        rows = read_table(spark, data_dir, name)
+        # A hash of all columns stands for the row, which may hold long remarks.  NULL hashes like no
+        # value at all, so which columns are NULL is hashed too.
+        missing = F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in rows.columns))
+        return versions.duplicate_audit(rows.select("loan_id", F.xxhash64(*rows.columns, missing).alias("row")), "loan_id", name)
+
+    return audit("loan_applications").unionByName(audit("score_requests")).unionByName(audit("loan_outcomes"))
 
 
 def ingest(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path: str) -> dict:

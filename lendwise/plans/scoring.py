@@ -31,10 +31,11 @@ def batch_score_job(spark: SparkSession, data_dir: str, model_path: str | None =
                     out_path: str | None = None) -> DataFrame:
     """Load a saved model and score the latest version of every pending loan.
 
-    Writes the predictions as a table keyed by loan_id and returns them.
+    Writes the predictions as a table keyed by loan_id, in a new folder unless ``out_path`` names
+    one, and returns them.
     """
     fitted = PipelineModel.load(model_path or saved_model_path(spark, data_dir))
-    out_path = out_path or workspace.stable_path(spark, "batch_score_job", data_dir, model_path or "")
+    out_path = out_path or workspace.fresh_path(spark, "batch_score_job")
     requests = read_table(spark, data_dir, "score_requests")
     latest = versions.latest_by_key(requests, "loan_id", "received_at")
     scored = model.score(fitted, latest, ["loan_id", "received_at"])
