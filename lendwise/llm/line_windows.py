@@ -40,8 +40,9 @@ def _windows(text: Column, size: int) -> Column:
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = WINDOW) -> DataFrame:
     """Lines to remove: ``id``, ``text_hash`` and ``covered``, a sorted array of line numbers from
     0.  Only documents that lose lines have a row."""
-    windows = materialize(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.explode(
-        _windows(F.col(text_col), size)).alias("w")).select("id", "text_hash", "w.*"))
+    # Hashed before windows become rows, so that each text is hashed once and not for every window.
+    hashed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), _windows(F.col(text_col), size).alias("all"))
+    windows = materialize(hashed.select("id", "text_hash", F.explode("all").alias("w")).select("id", "text_hash", "w.*"))
     place = F.struct("id", "text_hash", "at")
     # Counted before they are joined: only windows that repeat go on, each as one row.
     repeated = materialize(windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -64,8 +65,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     names = {c: unused(docs, f"repeat_{c}") for c in found.columns}
     found = found.select(*(F.col(c).alias(n) for c, n in names.items()))
     covered = F.col(names["covered"])
-    kept = F.when(covered.isNull(), docs[text_col]).otherwise(F.array_join(F.filter(
-        F.split(docs[text_col], "\n"), lambda line, i: ~F.array_contains(covered, i)), "\n"))
+    kept = F.when(covered.isNull(), docs[text_col]).otherwise(let(F.split(docs[text_col], "\n"), lambda lines: F.array_join(
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered), lambda i: F.get(lines, i)), "\n")))
     joined = docs.join(found, docs[id_col].eqNullSafe(found[names["id"]])
                        & (F.xxhash64(docs[text_col]) == found[names["text_hash"]]), "left")
     out = [kept.alias(c) if c == text_col else docs[c] for c in docs.columns]

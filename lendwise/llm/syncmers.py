@@ -5,6 +5,7 @@ shorter runs of ``s`` words; the k-mer is kept if the one with the smallest hash
 first or its last.  Whether a k-mer is kept depends on its own words alone, so a passage
 keeps the same anchors wherever it stands, and an edit changes only the anchors that
 overlap it.  The sequence is padded at both ends, so texts of one word have anchors too.
+In scripts that put no blanks between words every character is a word.
 
 Everything is built from Spark SQL functions.
 """
@@ -20,6 +21,8 @@ from lendwise.llm.columns import let, number_array, unused
 
 K, S = 5, 2
 _GAP = r"[^\p{L}\p{M}\p{N}]+"
+#: Letters of scripts written without blanks between words.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
 
 
 def anchors(text: Column, k: int = K, s: int = S) -> Column:
@@ -28,7 +31,9 @@ def anchors(text: Column, k: int = K, s: int = S) -> Column:
     without letters and digits has no anchors."""
     if not 1 <= s < k:
         raise ValueError("the inner length s must be at least 1 and below k")
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _GAP), "")
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    spaced = F.when(lower.rlike(_UNSPACED), F.regexp_replace(lower, rf"({_UNSPACED}\p{{M}}*)", " $1 ")).otherwise(lower)
+    words = F.array_remove(F.split(spaced, _GAP), "")
     pad = F.array_repeat(F.lit(0).cast("long"), k - 1)
     edge = k - s
     # Starts of the s-word runs whose hashes stand for the whole k-mer: together they cover it.

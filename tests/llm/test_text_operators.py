@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -56,6 +57,21 @@ def test_fingerprints_compare_with_edits_and_next(spark):
     assert found[15]["near_edited"] > 0.25 > found[15]["near_next"]
 
 
+def test_half_replaced_texts_without_blanks_are_half_alike(spark):
+    r = random.Random(7)
+    texts = ["".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(400)) for _ in range(3)]
+    for row in by_id(syncmers.compare_with_edits(table(spark, texts))).values():
+        assert row["near_edited"] == pytest.approx(0.5, abs=0.12) and row["near_next"] < 0.05
+
+
+def test_repeated_lines_of_long_texts_go_in_seconds(spark):
+    text = "\n".join(f"line {i}" for i in range(100_000))
+    started = time.monotonic()
+    found = by_id(line_windows.without_repeats(table(spark, [text, text + "\nend", "\n".join(["same"] * 100_000)]), removed_col="gone"))
+    assert time.monotonic() - started < 60
+    assert [found[i]["text"] for i in range(3)] == [text, "end", "same"]
+
+
 def test_repeated_line_windows_go_once_seen(spark):
     passage = "one\ntwo\nthree\nfour"
     texts = [f"a\n{passage}\nb", f"c\n{passage}\nd", "one\ntwo", "one\ntwo", f"{passage}\nq\n{passage}", None, "", "\n\n\n\n", "\n\n\n"]
