@@ -4,8 +4,11 @@ The model predicts every byte from the ORDER bytes before it.  Where a context n
 byte, it pays for an escape and the next shorter context decides, without the bytes that the
 longer one could have named (symbol exclusion).  A context escapes as often as it has seen
 different bytes.  Every shorter context has seen whatever a longer one has, so what is left
-after an escape depends on the longer context alone; it is worked out once for each context,
-and texts are scored by looking up arrays.
+after an escape depends on the longer context alone and is worked out once for each context.
+
+The model keeps every context of the corpus.  Tasks know the probabilities of frequent byte
+strings; those of all others are worked out where strings with equal endings meet, and reach
+their documents through a join.
 """
 
 from __future__ import annotations
@@ -19,14 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.llm.columns import bucket
-from lendwise.llm.shipping import cached, map_arrow
+from lendwise.llm.shipping import map_arrow
 from lendwise.llm.wordscan import LOWER, Block, blocks, position_in, scan_words
 from lendwise.workspace import fresh_path
 
 ORDER = 4
-#: Contexts with their bytes that are rarer than one in this many are left to shorter contexts, at
-#: every size of the corpus; so no order of the model has more entries than this.
-MAX_ENTRIES = 1_000_000
+#: Bytes with their contexts that are at least as frequent as one in this many are known to every
+#: task; there can't be more of them.  The probabilities of all others come through a join.
+MAX_ENTRIES = 2_000_000
+#: Byte strings worked out together; more only where that many share their context's last two bytes.
+CHUNK = 1_000_000
 #: Words at least as frequent as one in this many are known to every task; there can't be more of them.
 #: The counts of all others reach their documents through a join.
 MAX_FREQUENT = 3_000_000
@@ -117,29 +122,68 @@ class Model:
         return out
 
 
-def _model(arrays: dict) -> tuple[Model, np.ndarray, np.ndarray]:
-    return Model(arrays["orders"]), arrays["words"], arrays["word_counts"]
+def _probabilities(batches: Iterator[pa.RecordBatch], shared: Broadcast, chunk: int) -> Iterator[pa.RecordBatch]:
+    """Logarithms for the wanted codes (those with count 0) among all codes of the corpus, sorted by
+    the last two bytes of their contexts.  All longer contexts that a code can escape to have the
+    same ending; ``shared`` holds the counts of the two shortest orders."""
+    def finish(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        orders, known = list(shared.value), counts > 0
+        for order in range(len(orders), ORDER + 1):
+            codes, which = np.unique(keys[known] & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+            orders.append((codes, np.bincount(which, counts[known], len(codes))))
+        wanted = np.unique(keys[~known])
+        return pa.RecordBatch.from_arrays([pa.array(wanted), pa.array(Model(orders).log10(wanted))], ["key", "log"])
+
+    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for more_keys, more_counts in _gathered(batches, chunk):
+        keys, counts = np.append(keys, more_keys), np.append(counts, more_counts)
+        ending = keys >> 8 & 0xFFFF
+        whole = int(np.searchsorted(ending, ending[-1]))  # the last ending may go on
+        if whole:
+            yield finish(keys[:whole], counts[:whole])
+            keys, counts = keys[whole:], counts[whole:]
+    if len(keys):
+        yield finish(keys, counts)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], chunk: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Two columns in pieces of at least ``chunk`` rows, the last apart."""
+    held, rows = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            rows += batch.num_rows
+        if rows >= chunk:
+            yield tuple(np.concatenate([b.column(i).to_numpy() for b in held]) for i in (0, 1))
+            held, rows = [], 0
+    if held:
+        yield tuple(np.concatenate([b.column(i).to_numpy() for b in held]) for i in (0, 1))
+
+
+def _lists(values: np.ndarray, row: np.ndarray, n: int) -> pa.Array:
+    """Values of each row, in the order of rows, as lists."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.bincount(row, minlength=n))).astype(np.int32)), pa.array(values))
 
 
 def _scored(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    model, frequent, counts = cached(_model, shared)
-    logs = np.log10(np.append(counts, 0) + 0.5)
+    frequent_codes, code_logs, frequent, counts = shared.value
+    code_logs, logs = np.append(code_logs, 0.0), np.log10(np.append(counts, 0) + 0.5)
     for batch in batches:
         for block in blocks(batch.column(1)):
             n = len(block.offsets) - 1
             codes, row = context_codes(block)
             distinct, which = np.unique(codes, return_inverse=True)
-            score = np.bincount(row, model.log10(distinct)[which], n).astype(float)
+            code_at = position_in(distinct, frequent_codes)[which]
+            score = np.bincount(row, code_logs[code_at], n).astype(float)  # 0 for the rare ones, at -1
             words = scan_words(block, _IN_TOKEN)
             word_row = np.repeat(np.arange(n), np.diff(words.first))
             at = position_in(words.hash.view(np.int64), frequent)
             known = at >= 0
-            rare = words.hash.view(np.int64)[~known]
-            bounds = np.concatenate([[0], np.cumsum(np.bincount(word_row[~known], minlength=n))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(block.row, n), pa.array(np.diff(words.first) + 1), pa.array(np.bincount(word_row[known], minlength=n)),
                 pa.array(np.bincount(word_row[known], logs[at[known]], n).astype(float)), pa.array(score),
-                pa.ListArray.from_arrays(pa.array(bounds), pa.array(rare))], ["id", "n_tokens", "n_known", "base", "score", "rare"])
+                _lists(words.hash.view(np.int64)[~known], word_row[~known], n), _lists(codes[code_at < 0], row[code_at < 0], n)],
+                ["id", "n_tokens", "n_known", "base", "score", "rare", "rare_codes"])
 
 
 def count_corpus(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -157,6 +201,18 @@ def _arrays(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], counts[order]
 
 
+def _rare_codes(codes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``key`` and ``log``: the logarithm of each wanted code's probability, given all counts."""
+    # At most 256 and 65,536 entries.
+    shortest = [_arrays(codes.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1)).alias("key")).agg(F.sum("n").alias("n")))
+                for order in (0, 1)]
+    shared = codes.sparkSession.sparkContext.broadcast(shortest)
+    ending = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))
+    together = codes.union(wanted.select("key", F.lit(0).cast("long"))).repartition(ending).sortWithinPartitions(ending)
+    chunk = CHUNK
+    return map_arrow(together, lambda batches: _probabilities(batches, shared, chunk), "key long, log double")
+
+
 def score(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text with the counts of a training corpus (``count_corpus``).
 
@@ -170,25 +226,30 @@ def score(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text_col:
     totals = counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()
     total, distinct = {r["kind"]: r["n"] for r in totals}, {r["kind"]: r["distinct"] for r in totals}
     n_all, vocabulary = total.get(0, 0), distinct.get(0, 0)
-    orders = []
-    for order in range(ORDER + 1):
-        shorter = codes.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1)).alias("key")).agg(F.sum("n").alias("n"))
-        orders.append(_arrays(shorter.where(F.col("n") >= total.get(1, 0) / MAX_ENTRIES)))
+    whole = codes.groupBy(F.shiftright("key", 8).alias("context")).agg((F.sum("n") + F.count("*")).alias("whole"))
+    frequent_codes = _arrays(codes.where(F.col("n") >= total.get(1, 0) / MAX_ENTRIES).join(
+        whole, F.shiftright("key", 8) == F.col("context")).select("key", F.log10("n") - F.log10("whole")))
     least = n_all / MAX_FREQUENT
     frequent, frequent_counts = _arrays(words.where((F.col("n") >= least) & (F.col("key") != _END)))
-    shared = docs.sparkSession.sparkContext.broadcast({"orders": orders, "words": frequent, "word_counts": frequent_counts})
+    shared = docs.sparkSession.sparkContext.broadcast((*frequent_codes, frequent, frequent_counts))
     read = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = read.schema["id"].dataType.simpleString()
     path = fresh_path(docs.sparkSession, "text_scores")
     map_arrow(read, lambda batches: _scored(batches, shared),
-              f"id {kind}, n_tokens long, n_known long, base double, score double, rare array<long>").withColumn(
-        "row", F.xxhash64("id", "score", "base", "n_tokens", "rare")).write.parquet(path)
+              f"id {kind}, n_tokens long, n_known long, base double, score double, rare array<long>, rare_codes array<long>").withColumn(
+        "row", F.xxhash64("id", "score", "base", "n_tokens", "rare", "rare_codes")).write.parquet(path)
     scored = docs.sparkSession.read.parquet(path)
-    # Rare words only: each stands in few places, so none makes a large group.
-    found = (scored.dropDuplicates(["id", "row"]).select("id", "row", F.explode("rare").alias("key"))
-             .groupBy("id", "row", "key").agg(F.count("*").alias("times"))
-             .join(words.where((F.col("n") < least) & (F.col("key") != _END)), "key")
-             .groupBy("id", "row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * (F.log10(F.col("n") + 0.5) - F.log10(F.lit(0.5)))).alias("gain")))
+    priced = _rare_codes(codes, scored.select(F.explode("rare_codes").alias("key")).distinct())
+    gains = words.where((F.col("n") < least) & (F.col("key") != _END)).select(
+        F.lit(0).alias("kind"), "key", (F.log10(F.col("n") + 0.5) - F.log10(F.lit(0.5))).alias("gain")).union(priced.select(F.lit(1), "key", "log"))
+    # Rare words and byte strings only: each stands in few places, so none makes a large group.
+    entries = F.concat(*(F.transform(name, lambda key: F.struct(F.lit(kind).alias("kind"), key.alias("key")))
+                         for kind, name in enumerate(("rare", "rare_codes"))))
+    word, gain = F.col("kind") == 0, F.col("times") * F.col("gain")
+    found = (scored.dropDuplicates(["id", "row"]).select("id", "row", F.explode(entries).alias("e"))
+             .groupBy("id", "row", "e.kind", "e.key").agg(F.count("*").alias("times")).join(gains, ["kind", "key"])
+             .groupBy("id", "row").agg(F.sum(F.when(word, F.col("times"))).alias("more"), F.sum(F.when(word, gain)).alias("gain"),
+                                       F.sum(F.when(~word, gain)).alias("code_gain")))
     ends = words.where(F.col("key") == _END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     joined = scored.alias("s").join(found.alias("f"), F.expr("s.id <=> f.id AND s.row = f.row"), "left")
     known = F.col("n_known") + F.coalesce("more", F.lit(0)) + (1 if ends else 0)
@@ -196,7 +257,7 @@ def score(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text_col:
     return joined.select(
         F.col("s.id").alias(id_col), "n_tokens", known.alias("n_known"), F.lit(n_all).cast("long").alias("train_tokens"),
         (F.col("base") + unknown + F.coalesce("gain", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(n_all + 0.5 * (vocabulary + 1)))).alias("base_score"),
-        "score")
+        (F.col("score") + F.coalesce("code_gain", F.lit(0.0))).alias("score"))
 
 
 def learn_and_score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -228,9 +228,15 @@ def test_reference_documents_are_chosen_at_every_size():
         assert math.isclose(chosen, min(n, 150), rel_tol=1e-3)
 
 
-def test_byte_model_equals_plain_prediction_by_partial_matching(spark):
+@pytest.mark.parametrize("limits", [{}, {"MAX_ENTRIES": 10, "MAX_FREQUENT": 10, "CHUNK": 50}])
+def test_byte_model_equals_plain_prediction_by_partial_matching(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(ppm, name, value)
+    if limits:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
     texts = [*ODD[:7], *(prose(i, 30, 50) for i in range(25))]
     found = by_id(ppm.learn_and_score(table(spark, texts)))
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     learned = [t for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 5 != 1]
     seen = defaultdict(Counter)
     for t in learned:
