@@ -1,8 +1,11 @@
 """Find licence notices by rare words at matching places.
 
-Every template below is indexed under the word of its key phrase that the corpus uses least.
-All places of these words are looked up in a document; where the whole key phrase stands, the
-template is laid over the text, give or take a few words, and the words in place are counted.
+Licence passages are indexed by their rarest words, as the corpus uses them, with the places of
+these words.  Every such word of a document votes for the places where a passage would have to
+start.  Where two votes agree, the passage is laid over the text: it counts if the words in place
+make up most of its weight (rare words weigh more) and its mandatory phrase stands unchanged.
+The index holds so many words of a passage that no passage which counts can go without two votes.
+
 Plain phrases are reported besides, wherever they stand.
 """
 
@@ -16,36 +19,23 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendwise.llm.licence_texts import PASSAGES
 from lendwise.llm.shipping import cached, map_arrow
-from lendwise.llm.wordscan import Words, blocks, hash_word, position_in, scan_words
+from lendwise.llm.wordscan import Block, Words, blocks, position_in, scan_words
 
 #: Phrases that count by themselves, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Openings and short notices of common licences: label, text, and the phrase that must be there.
-TEMPLATES = [
-    ("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
-    ("apache-2.0", "you may not use this file except in compliance with the license", "except in compliance with the license"),
-    ("mit", "released under the mit license", "mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "free of charge to any person"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
-    ("gpl", "licensed under the gnu general public license version", "gnu general public license"),
-    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license", "gnu general public license"),
-    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee"),
-    ("cc-by", "this work is licensed under a creative commons attribution", "creative commons attribution"),
-    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    ("public-domain", "this is free and unencumbered software released into the public domain", "into the public domain"),
-]
-#: How far, in words, a template may be shifted against its key phrase.
-SHIFT = 2
+#: Share of a passage's weight that must stand in place.
+MIN_SHARE = 0.7
 
 
 def _phrase(text: str) -> np.ndarray:
-    return np.array([hash_word(w) for w in text.split()], np.uint64)
+    data = np.frombuffer(text.encode(), np.uint8)
+    return scan_words(Block(0, data, np.array([0, len(data)]))).hash
 
 
-_TEMPLATE_WORDS = [_phrase(text) for _, text, _ in TEMPLATES]
-VOCABULARY = np.unique(np.concatenate(_TEMPLATE_WORDS))
+_PASSAGE_WORDS = [_phrase(text) for _, text, _ in PASSAGES]
+VOCABULARY = np.unique(np.concatenate(_PASSAGE_WORDS))
 
 
 def _documents_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,44 +52,73 @@ def _documents_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(found))), pa.array(np.append(rows, found))], ["word", "n"])
 
 
-def word_rarity(docs: DataFrame, text_col: str = "text") -> list[float]:
-    """Inverse document frequency over all texts for each word of VOCABULARY."""
+def word_weights(docs: DataFrame, text_col: str = "text") -> list[float]:
+    """1 and the inverse document frequency over all texts, for each word of VOCABULARY."""
     counted = map_arrow(docs.select(text_col), _documents_with, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     n = {r["word"]: r["n"] for r in counted.collect()}
-    return [float(np.log((n.get(-1, 0) + 1) / (n.get(i, 0) + 1))) for i in range(len(VOCABULARY))]
+    return [1 + float(np.log((n.get(-1, 0) + 1) / (n.get(i, 0) + 1))) for i in range(len(VOCABULARY))]
 
 
-def _places(words: Words, row: np.ndarray, phrase: np.ndarray, by: int = 0) -> np.ndarray:
-    """Where a phrase starts in a block, looked up by its word number ``by``; never across rows."""
-    starts = np.flatnonzero(words.hash == phrase[by]) - by
-    starts = starts[(starts >= 0) & (starts + len(phrase) <= len(words.hash))]
+def _places(words: Words, row: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """Where a phrase starts in a block; never across rows."""
+    starts = np.flatnonzero(words.hash == phrase[0])
+    starts = starts[starts + len(phrase) <= len(words.hash)]
     for j in range(len(phrase)):
         starts = starts[(words.hash[starts + j] == phrase[j]) & (row[starts + j] == row[starts])]
     return starts
 
 
 class _Index:
-    def __init__(self, rarity: list[float]):
-        self.keys = [_phrase(key) for _, _, key in TEMPLATES]
-        self.rarest = [int(np.array(rarity)[position_in(k, VOCABULARY)].argmax()) for k in self.keys]
-        self.key_at = [next(i for i in range(len(w)) if np.array_equal(w[i:i + len(k)], k)) for w, k in zip(_TEMPLATE_WORDS, self.keys)]
+    def __init__(self, weights: list[float]):
+        self.weights = [np.array(weights)[position_in(words, VOCABULARY)] for words in _PASSAGE_WORDS]
+        self.keys = []
+        postings = []
+        for number, (words, weight, (_, _, key)) in enumerate(zip(_PASSAGE_WORDS, self.weights, PASSAGES)):
+            key = _phrase(key)
+            first = next(i for i in range(len(words)) if np.array_equal(words[i:i + len(key)], key))
+            self.keys.append(range(first, first + len(key)))
+            rarest = np.argsort(-weight, kind="stable")
+            # Without its heaviest word, the index still outweighs all that may be out of place.
+            beyond = np.cumsum(weight[rarest]) - weight[rarest[0]] > (1 - MIN_SHARE) * weight.sum() + 1e-9
+            postings += [(int(words[i]), number, int(i)) for i in rarest[:int(beyond.argmax()) + 1]]
+        postings.sort()
+        self.words, self.first = np.unique(np.array([p[0] for p in postings], np.uint64), return_index=True)
+        self.first = np.append(self.first, len(postings))
+        self.passage, self.place = (np.array([p[i] for p in postings]) for i in (1, 2))
+
+    def candidates(self, words: Words, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passage, start and row wherever at least two words of the index agree.  A start may lie
+        before its row, if the text begins within the passage."""
+        entry = position_in(words.hash, self.words)
+        at = np.flatnonzero(entry >= 0)
+        times = np.diff(self.first)[entry[at]]
+        posting = np.repeat(self.first[entry[at]] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        at = np.repeat(at, times)
+        votes = np.stack([self.passage[posting], at - self.place[posting], row[at]])
+        votes = votes[:, np.lexsort(votes)]
+        same = (votes[:, 1:] == votes[:, :-1]).all(axis=0)
+        return tuple(votes[:, 1:][:, same & ~np.append(False, same[:-1])])
 
     def match(self, words: Words, row: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-        """For each template its label, the rows of a block where its key phrase stands (once for every
-        place), and the share of the template's words that stand in place there."""
-        for (label, _, _), whole, key, by, key_at in zip(TEMPLATES, _TEMPLATE_WORDS, self.keys, self.rarest, self.key_at):
-            starts = _places(words, row, key, by)
-            in_place = np.zeros((2 * SHIFT + 1, len(starts)), np.int64)
-            for shift in range(-SHIFT, SHIFT + 1):
-                for j, word in enumerate(whole):
-                    at = starts - key_at + shift + j
-                    inside = np.clip(at, 0, len(row) - 1)
-                    in_place[shift + SHIFT] += (at == inside) & (words.hash[inside] == word) & (row[inside] == row[starts])
-            yield label, row[starts], in_place.max(axis=0) / len(whole)
-
-
-def _scanned(batches: Iterator[pa.RecordBatch], rarity: Broadcast) -> Iterator[pa.RecordBatch]:
-    index = cached(_Index, rarity)
+        """For each passage found its label, the rows of a block where it counts (once for every place),
+        and the share of its weight that stands in place there."""
+        passages, all_starts, rows = self.candidates(words, row)
+        for number in np.unique(passages).tolist():
+            starts, its_row = all_starts[passages == number], rows[passages == number]
+            missing, unchanged = np.zeros(len(starts)), np.ones(len(starts), bool)
+            for j, (word, weight) in enumerate(zip(_PASSAGE_WORDS[number], self.weights[number])):
+                at = np.clip(starts + j, 0, len(row) - 1)
+                stands = (at == starts + j) & (words.hash[at] == word) & (row[at] == its_row)
+                missing += ~stands * weight
+                if j in self.keys[number]:
+                    unchanged &= stands
+            share = 1 - missing / self.weights[number].sum()
+            counts = unchanged & (share >= MIN_SHARE - 1e-9)
+            yield PASSAGES[number][0], its_row[counts], share[counts]
+
+
+def _scanned(batches: Iterator[pa.RecordBatch], weights: Broadcast) -> Iterator[pa.RecordBatch]:
+    index = cached(_Index, weights)
     phrases = [(label, _phrase(text)) for text, label in PHRASES.items()]
     for batch in batches:
         for block in blocks(batch.column(1)):
@@ -135,11 +154,11 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     One row per document: its id, ``n_words``, ``n_base`` (places of the plain phrases),
     ``first_word`` and ``last_word`` (their first and last place, words from 0, else NULL),
-    ``base_labels``, ``labels`` (those and the templates', sorted and comma-joined) and ``score``
-    (1 for a plain phrase, else the largest share of a template's words in place, else 0).  NULL
+    ``base_labels``, ``labels`` (those and the passages', sorted and comma-joined) and ``score``
+    (1 for a plain phrase, else the largest share of a passage's weight in place, else 0).  NULL
     and empty texts have no words; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(word_rarity(docs, text_col))
+    shared = docs.sparkSession.sparkContext.broadcast(word_weights(docs, text_col))
     read = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return map_arrow(read, lambda batches: _scanned(batches, shared), (
         f"id {read.schema['id'].dataType.simpleString()}, n_words long, n_base long, first_word long, last_word long, "

@@ -120,10 +120,50 @@ def test_licence_phrases_and_templates(spark):
     assert all(found[i]["n_words"] == len(WORD.findall(fold(t))) for i, t in enumerate(texts))
 
 
+def test_sentences_with_licence_words_get_no_label(spark):
+    texts = ["The novel passed into the public domain last year.", "Entry is open with or without fee waivers.",
+             "The gym is free of charge to any person over 60.", "He sold source and binary forms.", "The MIT License is short."]
+    assert {r["labels"] for r in licence_index.find_licences(table(spark, texts)).collect()} == {""}
+
+
+def test_licence_labels_equal_brute_force(spark):
+    r, texts = random.Random(11), list(ODD)
+    for _ in range(150):  # passages with words changed, cut off or left out
+        words = []
+        for _, passage, _ in r.sample(licence_index.PASSAGES, 2):
+            own = WORD.findall(fold(passage))
+            for i in r.sample(range(len(own)), r.randrange(len(own) // 2)):
+                own[i] = r.choice(["the", "software", "license", "other"])
+            words += prose(r.random(), 3).split() + own[r.choice([0, 0, 1, 4]):]
+        texts.append(" ".join(words))
+    split = [WORD.findall(fold(t)) for t in texts]
+    used = Counter(w for words in split for w in set(words))
+    weight = lambda w: 1 + math.log((len(texts) + 1) / (used[w] + 1))
+    phrases = [(label, text.split()) for text, label in licence_index.PHRASES.items()]
+    passages = [(label, WORD.findall(fold(text)), WORD.findall(fold(key))) for label, text, key in licence_index.PASSAGES]
+    found = by_id(licence_index.find_licences(table(spark, texts)))
+    for i, words in enumerate(split):
+        places = [(at, label) for label, p in phrases for at in range(len(words)) if words[at:at + len(p)] == p]
+        labels = {label for _, label in places}
+        score = float(bool(labels))
+        for label, passage, key in passages:
+            key_at = next(k for k in range(len(passage)) if passage[k:k + len(key)] == key)
+            whole = sum(map(weight, passage))
+            for at in range(len(words)):
+                if words[at:at + len(key)] == key:
+                    start = at - key_at
+                    share = sum(weight(w) for j, w in enumerate(passage) if 0 <= start + j < len(words) and words[start + j] == w) / whole
+                    if share >= licence_index.MIN_SHARE:
+                        labels.add(label)
+                        score = max(score, share)
+        assert (found[i]["n_base"], found[i]["labels"]) == (len(places), ",".join(sorted(labels)))
+        assert found[i]["score"] == pytest.approx(score)
+
+
 def test_every_licence_of_a_file_is_found(spark):
-    whole = ". ".join(text for _, text, _ in licence_index.TEMPLATES)
+    whole = ". ".join(text for _, text, _ in licence_index.PASSAGES)
     found = by_id(licence_index.find_licences(table(spark, [whole, *["plain text"] * 30])))
-    assert found[0]["labels"] == ",".join(sorted({label for label, _, _ in licence_index.TEMPLATES} | {"cc-by", "gpl"}))
+    assert found[0]["labels"] == ",".join(sorted({label for label, _, _ in licence_index.PASSAGES} | {"cc-by", "gpl"}))
 
 
 def test_licences_that_most_files_carry_are_found(spark):
