@@ -21,8 +21,10 @@ from lendwise.llm.columns import let, number_array, unused
 
 K, S = 5, 2
 _GAP = r"[^\p{L}\p{M}\p{N}]+"
-#: Letters of scripts written without blanks between words.
-_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+#: Scripts written without blanks between words: Thai to Tibetan, Myanmar, Khmer, Kana, and Han.
+_UNSPACED = r"[\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
+#: Holds all of them; a single range is quicker to look for in texts that have none.
+_BEYOND_LATIN = r"[\x{E00}-\x{3FFFF}]"
 
 
 def anchors(text: Column, k: int = K, s: int = S) -> Column:
@@ -32,7 +34,7 @@ def anchors(text: Column, k: int = K, s: int = S) -> Column:
     if not 1 <= s < k:
         raise ValueError("the inner length s must be at least 1 and below k")
     lower = F.lower(F.coalesce(text, F.lit("")))
-    spaced = F.when(lower.rlike(_UNSPACED), F.regexp_replace(lower, rf"({_UNSPACED}\p{{M}}*)", " $1 ")).otherwise(lower)
+    spaced = F.when(lower.rlike(_BEYOND_LATIN), F.regexp_replace(lower, rf"({_UNSPACED}\p{{M}}*)", " $1 ")).otherwise(lower)
     words = F.array_remove(F.split(spaced, _GAP), "")
     pad = F.array_repeat(F.lit(0).cast("long"), k - 1)
     edge = k - s
