@@ -109,12 +109,6 @@ def scan_words(block: Block, in_word: np.ndarray = IN_WORD) -> Words:
     return Words(start, end, hashed, np.searchsorted(start, block.offsets), total)
 
 
-def hash_word(word: str) -> int:
-    """The hash that ``scan_words`` gives a word."""
-    data = np.frombuffer(word.encode(), np.uint8)
-    return int(scan_words(Block(0, data, np.array([0, len(data)]))).hash[0])
-
-
 def position_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     """Where each value stands in a sorted array, or -1."""
     if not len(ordered):
