@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 #: A step that changes no coefficient of the scaled features by more ends a fit: the error after a
 #: Newton step is about the square of the step.
-TOLERANCE = 1e-5
+TOLERANCE = 1e-6
 #: Scores that are sorted together when models are graded.
 SCORES_PER_RANGE = 1_000_000
 

@@ -10,8 +10,6 @@ from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from lendwise.operators import described_model, encoding, model
 from lendwise.operators.auc_comparison import compare_auc
 from lendwise.operators.described_model import TableDescription
 from lendwise.operators.learned_fill import LearnedFill
+from lendwise.operators.logistic_grid import Penalty, fit_grid
 from lendwise.operators.splitting import fold_of
 from lendwise.operators.versions import latest_by_key
 from lendwise.plans.branches import branch_list
@@ -111,29 +110,26 @@ INPUT_COLUMNS = dict(zip([*TEXT_CATEGORIES, "credit_history", "loan_amount_term"
                          [*model.CANDIDATE_COLUMNS, *model.INCOME_INPUTS]))
 
 
-def input_necessity(train: DataFrame, later: DataFrame, reg_param: float = 0.01, elastic_net_param: float = 0.1, parallelism: int = 4) -> list[dict]:
-    """Refit the model without each of its inputs in turn and compare how the models rank ``later`` loans."""
+def input_necessity(train: DataFrame, later: DataFrame, reg_param: float = 0.01, elastic_net_param: float = 0.1) -> list[dict]:
+    """Refit the model without each of its inputs in turn and compare how the models rank ``later`` loans.
+
+    All models are fitted in the same passes over the encoded loans of ``train``.
+    """
     labels = encoding.label_order(train)
     encoder = Pipeline(stages=model.encoding_stages(labels)).fit(train)
     inputs = list(INPUT_COLUMNS.values())
-    encoded = encoder.transform(train).select("label", *inputs).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def fit(left_out: str | None):
-        assembler = VectorAssembler(inputCols=[c for c in inputs if c != left_out], outputCol="features")
-        rows = assembler.transform(encoded).select("label", "features")
-        return assembler, model.classifier(PRESET, reg_param, elastic_net_param, max_iter=300).fit(rows)
-
+    features = F.array(*(F.col(c).cast("double") for c in inputs)).alias("features")
+    encoded = encoder.transform(train).select(F.col("label").cast("double").alias("label"), features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            fitted = dict(zip(["full", *INPUT_COLUMNS], pool.map(fit, [None, *inputs])))
+        left_out = [(), *((j,) for j in range(len(inputs)))]
+        fitted = fit_grid(encoded, [Penalty(reg_param, elastic_net_param, places) for places in left_out], max_passes=300)
     finally:
         encoded.unpersist()
     graded = encoder.transform(later).select("loan_id", (F.col(LABEL) == "Y").alias("positive"), *inputs)
     sign = 1 if labels[1] == "Y" else -1
-    for name, (assembler, classifier) in fitted.items():  # all in one pass over the loans
-        raw = vector_to_array("rawPrediction")[1] * sign
-        graded = classifier.transform(assembler.transform(graded)).withColumn(f"score {name}", raw).drop(
-            "features", "rawPrediction", "probability", "prediction")
+    scores = {f"score {name}": sum((F.lit(sign * float(w)) * F.col(c) for w, c in zip(weights, inputs)), F.lit(sign * float(intercept)))
+              for name, (intercept, *weights) in zip(["full", *INPUT_COLUMNS], fitted)}
+    graded = graded.select("loan_id", "positive", *(score.alias(name) for name, score in scores.items()))
     return compare_auc(graded, "loan_id", "positive", "score full", [f"score {name}" for name in INPUT_COLUMNS])
 
 
@@ -141,7 +137,11 @@ def input_necessity_job(spark: SparkSession, data_dir: str, cutoff: dt.date = dt
     """How much worse the model ranks loans received from ``cutoff`` (UTC) on when it has to do without
     one of its inputs, gender and marital status among them."""
     latest = latest_by_key(read_table(spark, data_dir, "loan_applications").drop("remarks"), "loan_id", "received_at").where(F.col(LABEL).isin(*OUTCOMES))
+    latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
     early = utc_date(F.col("received_at"), spark) < F.lit(cutoff)
-    found = input_necessity(latest.where(early), latest.where(~early))
+    try:
+        found = input_necessity(latest.where(early), latest.where(~early))
+    finally:
+        latest.unpersist()
     rows = [(r["score"].removeprefix("score "), r["n"], r["auc"], r["auc_other"], r["difference"], r["standard_error"], r["p_value"]) for r in found]
     return spark.createDataFrame(rows, "input string, n_eval bigint, auc_full double, auc_without double, auc_loss double, standard_error double, p_value double")

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from lendwise.operators import described_model, model
+from lendwise.operators import described_model, logistic_grid, model
 from lendwise.operators.statistics import fill_values
 from lendwise.operators.versions import latest_by_key
 from lendwise.plans import model_audit
@@ -69,3 +69,13 @@ def test_graded_fold_changes_nothing_in_its_model(spark, small_dir):
     for i, row in first.items():
         assert math.isclose(row["probability_y"], again[i], rel_tol=1e-9)
         assert math.isclose(row["surprise"], -math.log(again[i] if row["loan_status"] == "Y" else 1 - again[i]), rel_tol=1e-6)
+
+
+def test_all_models_without_an_input_are_fitted_in_the_same_passes(spark, small_dir, monkeypatch):
+    passes = []
+    sums = logistic_grid._sums
+    monkeypatch.setattr(logistic_grid, "_sums", lambda *a: passes.append(1) or sums(*a))
+    latest = latest_by_key(read_table(spark, small_dir, "loan_applications"), "loan_id", "received_at").where(F.col("loan_status").isin("Y", "N"))
+    found = {r["score"]: r for r in model_audit.input_necessity(latest, latest)}
+    assert len(found) == 10 and len(passes) <= 12
+    assert max(found.values(), key=lambda r: r["difference"])["score"] == "score credit_history"
