@@ -7,6 +7,7 @@ covers, followed by an unpivot of the single result row into one row per column.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,23 +104,23 @@ def column_roles(df: DataFrame, max_levels: int = 10) -> DataFrame:
     ``categorical`` up to ``max_levels`` distinct non-NULL values, otherwise
     ``continuous`` for integral columns, ``temporal`` for dates and timestamps
     and ``text`` for strings.  Advice only: a table spec has the last word.
+
+    Each column is read and counted by itself, so a task holds the distinct
+    values of one column and not combinations of all.
     """
-    fields = df.schema.fields
-    wide = df.agg(*[F.count_distinct(f.name).alias(f"n_distinct__{f.name}") for f in fields])
-    structs = []
-    for f in fields:
-        n = F.col(f"n_distinct__{f.name}").cast("bigint")
+    parts = []
+    for f in df.schema.fields:
         if isinstance(f.dataType, _NUMERIC):
             other = "continuous"
         elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType, T.DateType)):
             other = "temporal"
         else:
             other = "text"
-        structs.append(F.struct(
-            F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-            n.alias("n_distinct"),
+        n = F.col("n_distinct")
+        parts.append(df.agg(F.count_distinct(f.name).cast("bigint").alias("n_distinct")).select(
+            F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), n,
             F.when(n <= F.lit(max_levels), F.lit("categorical")).otherwise(F.lit(other)).alias("role")))
-    return wide.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")
+    return reduce(DataFrame.unionAll, parts)
 
 
 def approx_distinct_levels(df: DataFrame, rsd: float = 0.025) -> DataFrame:
