@@ -8,7 +8,7 @@ folder back with the table's schema gives exactly the rows that were written.
 Writers refuse an existing folder so an export never replaces another one.
 
 Reading uses multi-line parsing, so each part file is parsed by one task; a
-large export is therefore written as many part files, one per partition.
+large export is therefore written as many part files of bounded length.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # occurs in the text this library writes out from tables of applications.
 _EMPTY_MARK = "\u0000empty\u0000"
 
+#: Rows of a part file at most, so that one task can read it however large the export is.
+ROWS_PER_FILE = 250_000
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -37,9 +40,10 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int = ROWS_PER_FILE) -> str:
     """Write ``df`` as headed CSV part files into ``path``; fail if it exists by default."""
-    df.write.mode(mode).options(**_COMMON, nullValue="", emptyValue='""', lineSep="\n").csv(path)
+    df.write.mode(mode).options(**_COMMON, nullValue="", emptyValue='""', lineSep="\n",
+                                  maxRecordsPerFile=str(rows_per_file)).csv(path)
     return path
 
 
