@@ -60,6 +60,16 @@ def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit("loan_applications").unionByName(audit("score_requests")).unionByName(audit("loan_outcomes"))
 
 
+def counted_rows(raw: DataFrame) -> DataFrame:
+    """Each distinct row once, with the number of its ``_copies``, so that counting the rows read
+    needs no second scan.
+
+    Rows are dealt to tasks before they are combined: few are repeats, and a task would otherwise
+    hold nearly all rows of its part of the files in memory.
+    """
+    return raw.repartition(*raw.columns).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def ingest(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path: str) -> dict:
     """Validate and normalise raw labelled rows, writing a clean and a quarantine table.
 
@@ -67,9 +77,7 @@ def ingest(spark: SparkSession, raw: DataFrame, clean_path: str, quarantine_path
     ``received_at``) all stay.  Both tables are replaced, so a rerun on the same
     input leaves them unchanged.  Returns the counts read, kept and rejected.
     """
-    # One aggregation removes exact repeats and counts them, so the rows read
-    # need no second scan of the input.
-    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = counted_rows(raw)
     tagged = distinct.withColumn("reject_reason", quality.reject_reasons(distinct))
     tagged = tagged.persist()
     try:
