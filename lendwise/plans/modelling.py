@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lendwise import __version__, spec, workspace
 from lendwise.functions import columns
-from lendwise.operators import cleaning, encoding, logistic_grid, model, splitting, versions
+from lendwise.operators import cleaning, coded_rows, encoding, logistic_grid, model, splitting, versions
 from lendwise.operators.ranking import roc_auc
 from lendwise.operators.splitting import fold_of, split_side
 from lendwise.sources.csv_io import write_csv
@@ -165,7 +165,7 @@ def data_version(spark: SparkSession, data_dir: str) -> str:
 
 def model_code_version() -> str:
     """A digest of the code that defines the model, so a changed model is never reused."""
-    parts = [inspect.getsource(m) for m in (spec, columns, model, logistic_grid, encoding, splitting)]
+    parts = [inspect.getsource(m) for m in (spec, columns, model, coded_rows, logistic_grid, encoding, splitting)]
     parts += [inspect.getsource(f) for f in (tune_and_grade, run_modelling_job)]
     return hashlib.sha256("\x1f".join(parts).encode("utf-8")).hexdigest()[:16]
 
