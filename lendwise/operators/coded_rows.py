@@ -78,7 +78,7 @@ def code_rows(rows: DataFrame, fold: str, levels: dict[str, Sequence[str]], meas
 
     def block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held).combine_chunks()
-        codes = [table.column(fold).to_numpy()]
+        codes = [pc.fill_null(table.column(fold), -1).to_numpy()]  # becomes the greatest code
         for name, known in levels.items():
             column = table.column(name)
             places = pc.index_in(column, value_set=pa.array(known, column.type))
@@ -102,9 +102,9 @@ def code_rows(rows: DataFrame, fold: str, levels: dict[str, Sequence[str]], meas
     return columns.mapInArrow(code, "n int, codes binary, measures binary")
 
 
-def fold_reader(fold: int, held_out: bool, inputs: Sequence[tuple[int, np.ndarray | None]], n_levels: int) -> Callable:
+def fold_reader(fold: int | None, held_out: bool, inputs: Sequence[tuple[int, np.ndarray | None]], n_levels: int) -> Callable:
     """Read the blocks of ``code_rows`` as features and labels: the rows of ``fold`` if ``held_out``, else
-    all others.
+    those of all other folds.  Without a ``fold``, all rows are read, also those that belong to none.
 
     An input is the place of a coded column and the number of each of its codes, or the place of a
     measure and None.  The first coded column after the fold is the label.
@@ -116,10 +116,24 @@ def fold_reader(fold: int, held_out: bool, inputs: Sequence[tuple[int, np.ndarra
             n, codes = n.as_py(), codes.as_buffer()
             codes = np.frombuffer(codes, f"u{codes.size // (n * (1 + n_levels))}").reshape(-1, n)
             measures = np.frombuffer(measures.as_buffer()).reshape(-1, n)
-            rows = np.flatnonzero((codes[0] == fold) == held_out)
+            if fold is None:
+                rows = np.arange(n)
+            else:
+                rows = np.flatnonzero(codes[0] == fold if held_out else (codes[0] != fold) & (codes[0] != np.iinfo(codes.dtype).max))
             for start in range(0, len(rows), at_once):
                 part = rows[start:start + at_once]
                 yield (np.array([measures[j][part] if numbers is None else numbers[codes[j][part]] for j, numbers in inputs]),
                        codes[1][part].astype(float))
 
     return read
+
+
+def unpack_rows(blocks: DataFrame, read: Callable) -> DataFrame:
+    """The blocks of ``code_rows`` as one row each again: ``label`` and ``features`` as ``read`` gives them."""
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for x, y in read(batch):
+                ends = np.arange(len(y) + 1, dtype=np.int32) * np.int32(len(x))
+                yield pa.record_batch({"label": y, "features": pa.ListArray.from_arrays(ends, x.T.ravel())})
+
+    return blocks.mapInArrow(unpack, "label double, features array<double>")

@@ -159,8 +159,10 @@ def data_version(spark: SparkSession, data_dir: str) -> str:
     """A fingerprint of the rows that the model learns from, whatever their order: a corrected
     value changes it, new applications awaiting a decision don't."""
     rows = read_table(spark, data_dir, "loan_applications").drop(*NOT_LEARNED)
-    total = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).alias("sum")).first()
-    return f"{total['n']}:{total['sum']}"
+    digest = F.xxhash64(*rows.columns)
+    # Sums of a third of the digits each stay within a long, which is much faster to add than a decimal.
+    thirds = [F.sum(F.shiftrightunsigned(digest, shift).bitwiseAND(F.lit(0x3FFFFF))) for shift in (0, 22, 44)]
+    return ":".join(str(value) for value in rows.agg(F.count(F.lit(1)), *thirds).first())
 
 
 def model_code_version() -> str:
@@ -180,22 +182,19 @@ def tune_and_grade(labelled: DataFrame, preset: Preset = PRESET, parallelism: in
                    concurrent_folds: int = 2) -> tuple[PipelineModel, list[tuple[float, float, float, bool]], dict]:
     """Tune on the training side of ``labelled``, refit there with the winner and grade the rest.
 
-    ``parallelism`` and ``concurrent_folds`` bound the folds whose encoded rows are cached and
-    worked on together.
+    ``parallelism`` and ``concurrent_folds`` bound the folds that are worked on together.  Tuning and
+    the last fit read the same coded rows.
 
     Returns the fitted pipeline, the metrics of every grid point and a report.
     """
     labelled = labelled.where(F.col(LABEL).isin(*OUTCOMES)).drop(*NOT_LEARNED)
     labels = encoding.label_order(labelled)
     tagged = with_split(labelled, preset)
-    train = tagged.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     validation = tagged.where(F.col("split") == "validation")
-    try:
-        tuning = model.tune(train, "fold", labels, preset, parallelism, concurrent_folds)
-        fitted = model.fit_pipeline(train, labels, *tuning.best, preset=preset)
-        n_train = train.count()
-    finally:
-        train.unpersist()
+    with model.coded(tagged.where(F.col("split") == "train"), labels, preset) as train:
+        tuning = model.tune_coded(train, preset, parallelism, concurrent_folds)
+        fitted = model.fit_coded(train, labels, *tuning.best, preset=preset)
+        n_train = train.cells.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     graded = fitted.transform(validation).select(vector_to_array("rawPrediction")[1].alias("score"), "label")
     holdout = roc_auc(graded, "score", F.col("label") == 1.0).first()
     return fitted, tuning.metrics, {
@@ -255,11 +254,7 @@ def training_rows(spark: SparkSession, data_dir: str, preset: Preset = PRESET) -
 def fit_again(spark: SparkSession, data_dir: str, preset: Preset = PRESET) -> PipelineModel:
     """Fit the tuned model anew on the training side, without tuning it again; nothing is saved."""
     params = model.chosen_params(PipelineModel.load(f"{ensure_run(spark, data_dir)}/model"))
-    train = training_rows(spark, data_dir, preset).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return model.fit_pipeline(train, encoding.label_order(_labelled(spark, data_dir)), *params, preset=preset)
-    finally:
-        train.unpersist()
+    return model.fit_pipeline(training_rows(spark, data_dir, preset), encoding.label_order(_labelled(spark, data_dir)), *params, preset=preset)
 
 
 def train_tune_score_job(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
