@@ -18,7 +18,7 @@ from lendwise.plans.modelling import ensure_run, fit_again, training_rows
 from lendwise.plans.outcomes import current_decisions
 from lendwise.sources.csv_io import read_csv, write_csv
 from lendwise.sources.tables import read_table
-from lendwise.spec import LOAN_APPLICATIONS_SCHEMA, OUTCOMES, PRESET
+from lendwise.spec import APPLICATION_FIELDS, LOAN_APPLICATIONS_SCHEMA, OUTCOMES, PRESET
 from lendwise.workspace import materialize
 
 
@@ -69,23 +69,18 @@ def upsert_predictions(spark: SparkSession, data_dir: str, table_path: str | Non
 
     Batches are the rows received in one UTC ``day`` or ``month``; the final
     table does not depend on batch size or order, and replaying a batch
-    changes nothing.  Every merge writes the table anew, so larger batches are
-    cheaper.
+    changes nothing.
     """
     fitted = PipelineModel.load(model_path or saved_model_path(spark, data_dir))
     table_path = table_path or workspace.fresh_path(spark, "upsert_predictions")
-    requests = read_table(spark, data_dir, "score_requests")
+    requests = read_table(spark, data_dir, "score_requests").select("loan_id", "received_at", *APPLICATION_FIELDS)
     day = utc_date(F.col("received_at"), spark)
     unit = F.trunc(day, "month") if batch_unit == "month" else day
     tagged = requests.withColumn("_batch", unit).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for (batch,) in tagged.select("_batch").distinct().orderBy("_batch").collect():
             rows = tagged.where(F.col("_batch") == F.lit(batch)).drop("_batch")
-            scored = model.score(fitted, rows, ["loan_id", "received_at"]).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                merge_latest(spark, table_path, scored, "loan_id", "received_at")
-            finally:
-                scored.unpersist()
+            merge_latest(spark, table_path, model.score(fitted, rows, ["loan_id", "received_at"]), "loan_id", "received_at")
     finally:
         tagged.unpersist()
     return read_merged(spark, table_path).select("loan_id", "received_at", "loan_status", "probability_y")

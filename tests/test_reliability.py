@@ -45,6 +45,17 @@ def test_a_merge_that_stops_half_way_loses_nothing(spark):
     assert {(r["loan_id"], r["score"]) for r in merge.read_merged(spark, path).collect()} == {("a", 0.1), ("b", 0.3), ("c", 0.4)}
 
 
+def test_many_merges_seldom_write_the_same_rows_again(spark):
+    path, written = workspace.fresh_path(spark, "test_merge_many"), 0
+    for n in range(1, 14):
+        batch = spark.range(10 * n, 10 * n + 15).select("id", F.lit(n).alias("version"))  # 5 ids return in the next batch
+        merge.merge_latest(spark, path, batch, "id", "version")
+        written += spark.read.parquet(f"{path}/v{n}").count()
+    assert written <= 13 * 15 * 3  # 1,235 if every merge wrote the whole table
+    found = sorted(tuple(r) for r in merge.read_merged(spark, path).collect())
+    assert found == [(i, min(i // 10, 13)) for i in range(10, 145)]
+
+
 def test_a_version_that_cannot_be_read_stops_the_merge(spark):
     path = workspace.fresh_path(spark, "test_merge_broken")
     batch = spark.createDataFrame([("a", 1)], "loan_id string, received_at int")
