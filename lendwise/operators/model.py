@@ -118,7 +118,9 @@ def coded(train: DataFrame, labels: Sequence[str], preset: Preset = PRESET, fold
         train = train.withColumn(fold_col, F.lit(None).cast("int"))
     clean = SQLTransformer(statement=cleaning_statement(preset)).transform(train)
     clean = clean.withColumn("term_bucket", term_bucket(F.col(f"{FILLED}loan_amount_term"), preset.term_splits))
-    cells = clean.groupBy(fold_col, LABEL, *_TEXTS, *_NUMBERS).agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    cells = clean.groupBy(fold_col, LABEL, *_TEXTS, *_NUMBERS).agg(F.count(F.lit(1)).alias("n"))
+    # Every fold reads the counts a few times; more parts than cores would only add tasks.
+    cells = cells.coalesce(train.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
     known = {c: sorted(r["level"] for r in rows) for c, rows in level_counts(cells, _TEXTS).items()}
     blocks = code_rows(clean, fold_col, {LABEL: list(labels)} | known, _MEASURES).persist(StorageLevel.MEMORY_AND_DISK)
     try:

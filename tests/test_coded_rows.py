@@ -72,3 +72,14 @@ def test_rows_without_a_fold_are_fitted_but_not_tuned_on(spark):
     sizes = {(fold, held_out): [r["features"][0] for r in unpack_rows(blocks, fold_reader(fold, held_out, [(0, None)], 1)).collect()]
              for fold, held_out in ((None, False), (0, False), (0, True))}
     assert sizes == {(None, False): [1.0, 2.0, 3.0], (0, False): [2.0], (0, True): [1.0]}
+
+
+def test_counts_are_kept_in_no_more_parts_than_cores(spark, labelled):
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        with model.coded(labelled, encoding.label_order(labelled)) as rows:
+            assert rows.cells.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+            assert rows.cells.groupBy().sum("n").first()[0] == labelled.count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
