@@ -12,6 +12,7 @@ import hashlib
 import inspect
 import logging
 import math
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -28,7 +29,7 @@ from lendwise.operators.ranking import roc_auc
 from lendwise.operators.splitting import fold_of, split_side
 from lendwise.sources.csv_io import write_csv
 from lendwise.sources.tables import read_table
-from lendwise.spec import ENCODED_FEATURES, LABEL, OUTCOMES, PRESET, TEXT_CATEGORIES, Preset
+from lendwise.spec import APPLICATION_FIELDS, ENCODED_FEATURES, LABEL, OUTCOMES, PRESET, TEXT_CATEGORIES, Preset
 
 log = logging.getLogger(__name__)
 
@@ -202,6 +203,15 @@ def tune_and_grade(labelled: DataFrame, preset: Preset = PRESET, parallelism: in
         "reg_param": tuning.best[0], "elastic_net_param": tuning.best[1], "positive_class": labels[1]}
 
 
+def latest_requests(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The latest version of every loan awaiting a decision, with the model's raw inputs and ``keep``.
+
+    Other columns, free text among them, would be sorted and sent along with each row for nothing.
+    """
+    columns = dict.fromkeys(["loan_id", "received_at", *APPLICATION_FIELDS, *keep])
+    return versions.latest_by_key(read_table(spark, data_dir, "score_requests").select(*columns), "loan_id", "received_at")
+
+
 def write_holdout(spark: SparkSession, report: dict, path: str) -> None:
     """Keep the hold-out AUC and the chosen parameters of ``tune_and_grade`` as a table of one row."""
     row = tuple(report[c] for c in ("n_train", "n_validation", "auc", "reg_param", "elastic_net_param"))
@@ -219,7 +229,6 @@ def run_modelling_job(spark: SparkSession, data_dir: str, run_dir: str, csv_path
     latest version); and the submission CSV to ``csv_path``, which must not exist.
     """
     apps = read_table(spark, data_dir, "loan_applications")
-    requests = read_table(spark, data_dir, "score_requests")
     if csv_path and workspace.path_kind(spark, csv_path):
         raise FileExistsError(f"{csv_path} exists")
     fitted, metrics, report = tune_and_grade(apps, preset, parallelism, concurrent_folds)
@@ -227,8 +236,7 @@ def run_modelling_job(spark: SparkSession, data_dir: str, run_dir: str, csv_path
     spark.createDataFrame(metrics, "reg_param double, elastic_net_param double, mean_auc double, "
                                    "is_best boolean").write.mode("overwrite").parquet(f"{run_dir}/grid_metrics")
     write_holdout(spark, report, f"{run_dir}/holdout")
-    latest = versions.latest_by_key(requests, "loan_id", "received_at")
-    predictions = model.score(fitted, latest, ["loan_id", "received_at"])
+    predictions = model.score(fitted, latest_requests(spark, data_dir), ["loan_id", "received_at"])
     predictions.write.mode("overwrite").parquet(f"{run_dir}/predictions")
     if csv_path:
         write_csv(spark.read.parquet(f"{run_dir}/predictions").select("loan_id", "loan_status"), csv_path)

@@ -3,6 +3,8 @@ monitoring against late decisions, and CSV round trips."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -11,10 +13,10 @@ from pyspark.sql import functions as F
 
 from lendwise import workspace
 from lendwise.functions.columns import utc_date
-from lendwise.operators import model, versions
+from lendwise.operators import model
 from lendwise.operators.merge import merge_latest, read_merged
 from lendwise.operators.ranking import roc_auc
-from lendwise.plans.modelling import ensure_run, fit_again, training_rows
+from lendwise.plans.modelling import ensure_run, fit_again, latest_requests, training_rows
 from lendwise.plans.outcomes import current_decisions
 from lendwise.sources.csv_io import read_csv, write_csv
 from lendwise.sources.tables import read_table
@@ -28,18 +30,16 @@ def saved_model_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def batch_score_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                    out_path: str | None = None) -> DataFrame:
+                    out_path: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Load a saved model and score the latest version of every pending loan.
 
     Writes the predictions as a table keyed by loan_id, in a new folder unless ``out_path`` names
-    one, and returns them.
+    one, and returns them.  ``keep`` adds columns of the scored rows.
     """
     fitted = PipelineModel.load(model_path or saved_model_path(spark, data_dir))
     out_path = out_path or workspace.fresh_path(spark, "batch_score_job")
-    requests = read_table(spark, data_dir, "score_requests")
-    latest = versions.latest_by_key(requests, "loan_id", "received_at")
-    scored = model.score(fitted, latest, ["loan_id", "received_at"])
-    scored.select("loan_id", "loan_status", "probability_y", "received_at").write.mode("overwrite").parquet(out_path)
+    scored = model.score(fitted, latest_requests(spark, data_dir, keep), ["loan_id", "received_at", *keep])
+    scored.select("loan_id", "loan_status", "probability_y", "received_at", *keep).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -173,5 +173,4 @@ def explain_refusals(fitted: PipelineModel, rows: DataFrame, train: DataFrame, k
 def decline_reasons(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Why the deployed model refuses a pending loan, as notices to refused applicants need it."""
     fitted = PipelineModel.load(model_path or saved_model_path(spark, data_dir))
-    latest = versions.latest_by_key(read_table(spark, data_dir, "score_requests"), "loan_id", "received_at")
-    return explain_refusals(fitted, latest, training_rows(spark, data_dir))
+    return explain_refusals(fitted, latest_requests(spark, data_dir), training_rows(spark, data_dir))

@@ -4,7 +4,8 @@ import math
 
 import pytest
 
-from lendwise.plans import feed_gate, monitoring
+from lendwise.operators import versions
+from lendwise.plans import feed_gate, modelling, monitoring, scoring
 from lendwise.plans.outcomes import extend_training_history
 from lendwise.sources.tables import read_table
 
@@ -75,3 +76,12 @@ def test_gate_fails_on_a_missing_column_after_writing_its_report(spark, small_di
     with pytest.raises(ValueError, match="loan_outcomes.decision_source"):
         feed_gate.feed_quality_gate(spark, str(tmp_path / "in"), str(tmp_path / "report"))
     assert spark.read.parquet(str(tmp_path / "report")).where("NOT type_ok").count() == 1
+
+
+def test_scored_rows_bring_their_own_columns_and_no_free_text(spark, small_dir):
+    assert "remarks" not in modelling.latest_requests(spark, small_dir).columns
+    latest = versions.latest_by_key(read_table(spark, small_dir, "score_requests"), "loan_id", "received_at")
+    scored = scoring.batch_score_job(spark, small_dir, keep=["branch_id", "gender"])
+    columns = ["loan_id", "received_at", "branch_id", "gender"]
+    assert scored.count() == latest.count() > 0
+    assert scored.select(*columns).exceptAll(latest.select(*columns)).isEmpty()
