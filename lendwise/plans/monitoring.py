@@ -49,9 +49,8 @@ def pending_backlog_daily(spark: SparkSession, data_dir: str, old_hours: int = 3
 
 def _scored_requests(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
     """The deployed model's prediction for every pending loan, with columns of the row it scored."""
-    requests = read_table(spark, data_dir, "score_requests").select("loan_id", "received_at", *columns)
-    predicted = batch_score_job(spark, data_dir).select("loan_id", F.col(LABEL).alias("predicted"))
-    return versions.latest_by_key(requests, "loan_id", "received_at").join(predicted, "loan_id")
+    scored = batch_score_job(spark, data_dir, keep=columns).where(F.col("loan_id").isNotNull())
+    return scored.select("loan_id", "received_at", *columns, F.col(LABEL).alias("predicted"))
 
 
 def outcome_drift(loans: DataFrame, group: str) -> DataFrame:
